@@ -1,0 +1,29 @@
+"""Joins against dimension-sized tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the table turns out to be large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when it is proven small.
+
+    Above the limit the join falls back to a shuffle join, where adaptive query
+    execution splits skewed keys (one hot terminal or card holder).
+    """
+    if fits_broadcast(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)
