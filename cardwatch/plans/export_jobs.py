@@ -59,3 +59,35 @@ def run_kafka_json_sink(spark: SparkSession, tables_dir: str, topic: Topic | Non
 
     decoded = published.select("key", F.from_json("value", WIRE_SCHEMA).alias("m"))
     return decoded.select(F.col("key").alias("msg_key"), *[F.col(f"m.{n}").alias(n) for n in WIRE_FIELDS])
+
+
+# Reference SQL (DuckDB): what each export reads back.
+EPOCH_MILLIS_SQL = "SELECT trx_id, epoch_ms(trx_datetime) AS trx_datetime_ms FROM training_history"
+
+MASKED_COLUMNS_SQL = """
+SELECT trx_id AS V0, trx_datetime AS V1, client_id AS V2, terminal_id AS V3, trx_amount AS V4,
+       trx_seconds AS V5, is_fraud AS V6, on_night AS V7
+FROM training_history
+"""
+
+UNMASKED_COLUMNS_SQL = """
+SELECT trx_id AS TRX_ID, trx_datetime AS TRX_DATETIME, client_id AS CLIENT_ID, terminal_id AS TERMINAL_ID,
+       trx_amount AS TRX_AMOUNT, trx_seconds AS TRX_SECONDS, is_fraud AS IS_FRAUD, on_night AS ON_NIGHT
+FROM training_history
+"""
+
+WIRE_ROWS_SQL = """
+SELECT trx_id AS TRX_ID, epoch_ms(trx_datetime) AS TRX_DATETIME, client_id AS CLIENT_ID, terminal_id AS TERMINAL_ID,
+       trx_amount AS TRX_AMOUNT, trx_seconds AS TRX_SECONDS, is_fraud AS IS_FRAUD, on_night AS ON_NIGHT
+FROM training_history
+"""
+
+MASKED_WIRE_ROWS_SQL = """
+SELECT trx_id AS V0, epoch_ms(trx_datetime) AS V1, client_id AS V2, terminal_id AS V3, trx_amount AS V4,
+       trx_seconds AS V5, is_fraud AS V6, on_night AS V7
+FROM training_history
+"""
+
+PUBLISHED_MESSAGES_SQL = f"""
+SELECT CAST(NULL AS VARCHAR) AS msg_key, * FROM ({WIRE_ROWS_SQL})
+"""

@@ -72,3 +72,37 @@ def run_daily_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+
+# Reference SQL (DuckDB) for the rules whose result does not depend on the picks.
+TERMINAL_WINDOW_PAYMENTS_SQL = """
+SELECT DISTINCT p.payment_id, p.client_id, p.terminal_id, p.trx_amount, p.trx_seconds, p.trx_days
+FROM payments p
+WHERE EXISTS (SELECT 1 FROM terminal_watch w
+              WHERE w.terminal_id = p.terminal_id AND w.watch_day <= p.trx_days AND p.trx_days < w.watch_day + 28)
+"""
+
+CLIENT_WINDOW_POOL_SQL = """
+SELECT p.payment_id, w.watch_day, p.client_id, p.trx_days, p.trx_amount
+FROM (SELECT DISTINCT * FROM payments) p
+JOIN (SELECT DISTINCT watch_day, client_id FROM client_watch) w
+  ON p.client_id = w.client_id AND w.watch_day <= p.trx_days AND p.trx_days < w.watch_day + 14
+"""
+
+HIGH_AMOUNT_LABELS_SQL = """
+SELECT DISTINCT payment_id, trx_amount,
+       CAST(COALESCE(trx_amount > 300, false) AS INTEGER) AS is_fraud,
+       CAST(COALESCE(trx_amount > 300, false) AS INTEGER) AS fraud_scenario
+FROM payments
+"""
+
+TERMINAL_RULE_LABELS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments),
+s AS (
+  SELECT payment_id,
+         CASE WHEN EXISTS (SELECT 1 FROM terminal_watch w WHERE w.terminal_id = p.terminal_id
+                             AND w.watch_day <= p.trx_days AND p.trx_days < w.watch_day + 28) THEN 2
+              WHEN p.trx_amount > 300 THEN 1 ELSE 0 END AS fraud_scenario
+  FROM p)
+SELECT payment_id, CAST(fraud_scenario > 0 AS INTEGER) AS is_fraud, fraud_scenario FROM s
+"""

@@ -95,3 +95,64 @@ def run_day_second_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.select("event_id", seconds.alias("trx_seconds"), days.alias("trx_days"))
 
 
+
+
+# Reference SQL (DuckDB, tables registered as views) stating what the jobs return.
+VALID_PAYMENTS_SQL = """
+SELECT DISTINCT payment_id, client_id, terminal_id, trx_amount, trx_seconds, trx_days
+FROM payments
+WHERE trx_seconds - 86400 * trx_days > 0 AND trx_seconds - 86400 * trx_days < 86400
+"""
+
+NIGHT_FLAG_SQL = """
+SELECT DISTINCT payment_id, trx_seconds,
+       CAST(((trx_seconds % 86400) + 86400) % 86400 < 25200 AS INTEGER) AS on_night
+FROM payments
+"""
+
+OFFSET_TO_DATETIME_SQL = """
+SELECT DISTINCT payment_id, trx_seconds,
+       make_timestamp(CAST(epoch_us(TIMESTAMP '2024-07-02 00:00:00') + CAST(trx_seconds AS BIGINT) * 1000000 AS BIGINT)) AS trx_datetime
+FROM payments
+"""
+
+ROUNDED_AMOUNT_SQL = """
+SELECT DISTINCT payment_id, round_even(trx_amount, 2) AS trx_amount FROM payments
+"""
+
+PAYMENT_DISTANCE_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, client_id, terminal_id FROM payments)
+SELECT p.payment_id,
+       sqrt((c.x_client_coordinate - t.x_terminal_coordinate) * (c.x_client_coordinate - t.x_terminal_coordinate)
+          + (c.y_client_coordinate - t.y_terminal_coordinate) * (c.y_client_coordinate - t.y_terminal_coordinate)) AS distance
+FROM p LEFT JOIN cardholders c ON p.client_id = c.client_id LEFT JOIN terminals t ON p.terminal_id = t.terminal_id
+"""
+
+CHRONOLOGICAL_POSITION_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, trx_seconds FROM payments)
+SELECT payment_id, trx_seconds, row_number() OVER (ORDER BY trx_seconds, payment_id) - 1 AS sort_pos FROM p
+"""
+
+TRANSACTION_IDS_SQL = f"""
+WITH v AS ({VALID_PAYMENTS_SQL})
+SELECT payment_id,
+       row_number() OVER (ORDER BY trx_seconds, client_id NULLS FIRST, terminal_id NULLS FIRST,
+                                   trx_amount NULLS FIRST, payment_id) - 1 AS trx_id
+FROM v
+"""
+
+MAX_DAY_SQL = "SELECT CAST(max(trx_days) AS INTEGER) AS max_day FROM payments"
+
+CLIENT_PROFILE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments)
+SELECT client_id, avg(trx_amount) AS average_amount, stddev_samp(trx_amount) AS amount_std_dev,
+       count(*) / ((SELECT max(trx_days) FROM p) + 1.0) AS avg_transactions_per_day
+FROM p GROUP BY client_id
+"""
+
+EVENT_OFFSETS_SQL = """
+SELECT event_id,
+       date_diff('second', TIMESTAMP '2024-01-01 00:00:00', ts) AS trx_seconds,
+       CAST(floor(date_diff('second', TIMESTAMP '2024-01-01 00:00:00', ts) / 86400) AS INTEGER) AS trx_days
+FROM events
+"""

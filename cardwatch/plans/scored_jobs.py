@@ -71,3 +71,49 @@ def run_keyed_upsert(spark: SparkSession, tables_dir: str, target: str | None =
         "trx_id", "batch_id", "trx_datetime", "client_id", "terminal_id", "trx_amount", "trx_seconds",
         "on_night", "ingest_ts", "prediction",
     )
+
+
+# Reference SQL (DuckDB): current documents are each key's write with the highest sequence.
+CURRENT_DOCUMENTS_SQL = """
+SELECT * FROM scored_docs QUALIFY row_number() OVER (PARTITION BY trx_id ORDER BY doc_seq DESC) = 1
+"""
+
+FLAGGED_SHARE_BY_CLIENT_SQL = f"""
+SELECT client_id, avg(prediction) AS avg_prediction FROM ({CURRENT_DOCUMENTS_SQL}) GROUP BY client_id
+"""
+
+MAX_AMOUNT_BY_CLIENT_SQL = f"""
+SELECT client_id, max(trx_amount) AS max_amount FROM ({CURRENT_DOCUMENTS_SQL}) GROUP BY client_id
+"""
+
+AVG_AMOUNT_BY_TERMINAL_SQL = f"""
+SELECT terminal_id, avg(trx_amount) AS avg_amount FROM ({CURRENT_DOCUMENTS_SQL}) GROUP BY terminal_id
+"""
+
+NIGHT_COUNT_BY_CLIENT_SQL = f"""
+SELECT client_id, count(*) FILTER (WHERE on_night = 1) AS night_count FROM ({CURRENT_DOCUMENTS_SQL}) GROUP BY client_id
+"""
+
+DASHBOARD_PANELS_SQL = f"""
+WITH cur AS ({CURRENT_DOCUMENTS_SQL})
+SELECT '1' AS panel, client_id AS group_id, avg(prediction) AS value FROM cur GROUP BY client_id
+UNION ALL SELECT '2', client_id, max(trx_amount) FROM cur GROUP BY client_id
+UNION ALL SELECT '3', terminal_id, avg(trx_amount) FROM cur GROUP BY terminal_id
+UNION ALL SELECT '4', client_id, CAST(count(*) FILTER (WHERE on_night = 1) AS DOUBLE) FROM cur GROUP BY client_id
+"""
+
+PANEL_FIELDS_SQL = f"""
+SELECT trx_id, client_id, terminal_id, trx_amount, on_night, prediction FROM ({CURRENT_DOCUMENTS_SQL})
+"""
+
+PANEL_ONE_ROWS_SQL = f"""
+SELECT trx_id, client_id, terminal_id, trx_amount, on_night, prediction FROM ({CURRENT_DOCUMENTS_SQL})
+ORDER BY trx_id LIMIT 500
+"""
+
+FIRST_WRITES_SQL = "SELECT * FROM scored_docs ORDER BY doc_seq LIMIT 20"
+
+KEYED_CURRENT_ROWS_SQL = f"""
+SELECT trx_id, batch_id, trx_datetime, client_id, terminal_id, trx_amount, trx_seconds, on_night, ingest_ts, prediction
+FROM ({CURRENT_DOCUMENTS_SQL})
+"""

@@ -115,3 +115,59 @@ def typed_csv_lines(lines: DataFrame) -> DataFrame:
     return cleaned.where(F.col("__clean") != "").select(
         "source", "line_no", *typed_from_text_fields(csv_text_fields(F.col("__clean")))
     )
+
+
+def csv_landing_to_topic(
+    spark: SparkSession,
+    root: str,
+    topic,
+    out_dir: str,
+    checkpoint: str,
+    preview_rows: int = 20,
+    until_caught_up: bool = True,
+):
+    """Publish every typed line of landed CSV files as one JSON message.
+
+    Per micro-batch (the batch is read once and persisted):
+
+    * lines with a null ``TRX_ID`` or ``TRX_AMOUNT`` go to ``out_dir/quarantine``;
+    * the rest are published to ``topic`` as unkeyed JSON objects of the eight
+      fields (nulls omitted) and recorded with ``(source, line_no, value)`` in
+      ``out_dir/published``;
+    * every fully read file is logged with its line count in ``out_dir/completed``;
+    * the first rows are shown on standard output.
+
+    Each output is written to the partition of its batch id, so a retried
+    batch replaces its own output; the checkpoint keeps restarts from
+    publishing a line twice.
+    """
+    from cardwatch.schemas import WIRE_FIELDS
+    from cardwatch.sources.topic import publish
+
+    lines = numbered_line_stream(spark, root, "*.csv")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        batch = batch.persist()
+        try:
+            batch.groupBy("source").agg(F.count(F.lit(1)).alias("n_lines")).write.mode("overwrite").parquet(
+                f"{out_dir}/completed/batch_id={batch_id}"
+            )
+            typed = typed_csv_lines(batch)
+            ok = F.col("TRX_ID").isNotNull() & F.col("TRX_AMOUNT").isNotNull()
+            batch.join(typed.where(~ok).select("source", "line_no"), ["source", "line_no"]).write.mode(
+                "overwrite"
+            ).parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+            messages = typed.where(ok).select(
+                "source", "line_no", F.to_json(F.struct(*WIRE_FIELDS)).alias("value")
+            ).persist()
+            messages.write.mode("overwrite").parquet(f"{out_dir}/published/batch_id={batch_id}")
+            publish(messages.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary")), topic)
+            messages.show(preview_rows, truncate=False)
+            messages.unpersist()
+        finally:
+            batch.unpersist()
+
+    run(lines.writeStream.foreachBatch(write), checkpoint, until_caught_up)
+    return spark.read.parquet(f"{out_dir}/published").select("source", "line_no", "value")

@@ -118,3 +118,25 @@ def score_to_index(
 def read_index(spark: SparkSession, index: KeyedTable) -> DataFrame:
     """The current scored row per transaction, in the index layout."""
     return index.current().select(*SCORED_OUTPUT)
+
+
+# Layout of landed message files: one JSON object per line.
+LANDED_MESSAGE_SCHEMA = "msg_offset bigint, broker_ts timestamp, value string"
+
+
+def landed_message_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """Stream of message records from JSON-Lines delivery files below ``landing``."""
+    return spark.readStream.option("recursiveFileLookup", True).schema(LANDED_MESSAGE_SCHEMA).json(landing)
+
+
+def daily_incremental_run(
+    spark: SparkSession, landing: str, model: PipelineModel, index: KeyedTable, quarantine: str, checkpoint: str
+) -> DataFrame:
+    """Process every delivery file not processed yet, then stop.
+
+    The checkpoint remembers processed files, so a second run adds nothing and
+    a run with no new file changes nothing; re-sent transactions replace their
+    earlier rows in the keyed index (newest message offset wins).
+    """
+    score_to_index(landed_message_stream(spark, landing), model, index, quarantine, checkpoint, until_caught_up=True)
+    return read_index(spark, index)
