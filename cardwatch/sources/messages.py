@@ -27,8 +27,10 @@ def decode_message(messages: DataFrame, keep: list[str] | None = None, value: st
     """
     keep = keep if keep is not None else ["msg_offset"]
     text = F.col(value).cast("string")
-    decoded = F.when(is_json_object(text), F.from_json(text, MESSAGE_SCHEMA))
-    return messages.select(
+    # decode once into a column, then read its fields
+    staged = messages.select(*keep, F.when(is_json_object(text), F.from_json(text, MESSAGE_SCHEMA)).alias("__msg"))
+    decoded = F.col("__msg")
+    return staged.select(
         *keep,
         *[decoded[n].alias(n) for n in WIRE_FIELDS],
         decoded["@timestamp"].alias("at_timestamp"),

@@ -59,13 +59,21 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
-def typed_record(text: Column) -> list[Column]:
-    """Type one record: JSON object by names, anything else as a CSV line."""
-    parsed = F.from_json(text, TEXT_RECORD_SCHEMA)
-    from_json_fields = json_record_fields(parsed)
-    from_csv_fields = csv_text_fields(clean_line(text))
-    obj = is_json_object(text)
-    return [
-        F.when(obj, lenient(j, name)).otherwise(lenient(c, name)).alias(name)
-        for j, c, name in zip(from_json_fields, from_csv_fields, WIRE_FIELDS)
+def typed_records(df, text: str):
+    """Type the record in column ``text``: a JSON object by names, anything else as a CSV line.
+
+    The JSON parse is materialised once as a column before the fields are read.
+    """
+    c = F.col(text)
+    staged = df.select(
+        "*",
+        F.when(is_json_object(c), F.from_json(c, TEXT_RECORD_SCHEMA)).alias("__obj"),
+        F.split(clean_line(c), ",", -1).alias("__csv"),
+    )
+    from_json_fields = json_record_fields(F.col("__obj"))
+    from_csv_fields = [F.nullif(F.get(F.col("__csv"), i), F.lit("")) for i in range(len(WIRE_FIELDS))]
+    typed = [
+        F.when(F.col("__obj").isNotNull(), lenient(j, name)).otherwise(lenient(t, name)).alias(name)
+        for j, t, name in zip(from_json_fields, from_csv_fields, WIRE_FIELDS)
     ]
+    return staged.select(*df.columns, *typed)

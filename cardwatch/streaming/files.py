@@ -45,12 +45,12 @@ def numbered_line_stream(spark: SparkSession, root: str, glob: str | None = None
     Line numbers need the file's order, so each file is read whole and split;
     use it for delivery-sized files.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True).option("wholetext", True)
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    raw = reader.text(root)
+    raw = reader.text(root, wholetext=True)
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     return raw.select(
         _relative_source(root).alias("source"), F.posexplode(F.split(body, r"\r?\n", -1)).alias("__pos", "line")
