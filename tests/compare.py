@@ -15,14 +15,16 @@ TABLES = [
 ]
 
 
-def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v):
@@ -54,28 +56,22 @@ def _norm(v):
     return v
 
 
-def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in df[columns].itertuples(index=False, name=None)]
+def normalised(data: list[tuple]) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in data]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
-    cols = sdf.columns
-    data = [tuple(r) for r in sdf.collect()]
-    pdf = pd.DataFrame.from_records(data, columns=cols) if data else pd.DataFrame(columns=cols)
-    return cols, rows(pdf, cols)
-
-
 def mismatch(sdf, tables_dir: str, sql: str) -> str | None:
     """None when equal as multisets (floats to 9 significant digits), else a short report."""
-    cols, got = spark_rows(sdf)
-    ref = duckdb_frame(tables_dir, sql)
-    lower = {c.lower(): c for c in ref.columns}
+    cols = sdf.columns
+    got = normalised([tuple(r) for r in sdf.collect()])
+    ref_cols, ref_data = duckdb_rows(tables_dir, sql)
+    lower = {c.lower(): i for i, c in enumerate(ref_cols)}
     missing = [c for c in cols if c.lower() not in lower]
     if missing:
         return f"columns missing from reference: {missing}"
-    ref = ref.rename(columns={lower[c.lower()]: c for c in cols})
-    want = rows(ref, cols)
+    order = [lower[c.lower()] for c in cols]
+    want = normalised([tuple(r[i] for i in order) for r in ref_data])
     if got == want:
         return None
     gs, ws = set(got), set(want)
