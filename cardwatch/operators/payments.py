@@ -51,8 +51,8 @@ def repair_negative_amount(payments: DataFrame, cardholders: DataFrame) -> DataF
     repaired_value = unit_hash(F.col("payment_id"), F.lit("repair")) * F.lit(2.0) * F.col("__avg")
     return (
         joined.withColumn("trx_amount_in", F.col("trx_amount"))
-        .withColumn("trx_amount", F.when(negative, repaired_value).otherwise(F.col("trx_amount")))
         .withColumn("repaired", F.coalesce(negative, F.lit(False)))
+        .withColumn("trx_amount", F.when(F.col("repaired"), repaired_value).otherwise(F.col("trx_amount")))
         .drop("__avg")
     )
 

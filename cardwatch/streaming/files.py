@@ -68,7 +68,7 @@ def csv_file_stream(
     lines = line_stream(spark, root, "*.csv", max_files).withColumnRenamed("value", "line")
     typed = non_blank_csv_lines(lines)
     run(typed.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.parquet(sink)
+    return spark.read.schema(typed.schema).parquet(sink)
 
 
 def completed_files(spark: SparkSession, root: str, log: str, checkpoint: str, glob: str | None = None) -> DataFrame:
@@ -86,18 +86,28 @@ def completed_files(spark: SparkSession, root: str, log: str, checkpoint: str, g
     return _read_log(spark, log, ["source", "n_lines"])
 
 
-def _read_log(spark: SparkSession, path: str, cols: list[str]) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*cols)
-    except Exception:
-        return spark.createDataFrame([], "source string, n_lines bigint").select(*cols)
+def _read_log(spark: SparkSession, path: str, cols: list[str], schema: str = "source string, n_lines bigint") -> DataFrame:
+    """Read a batch-partitioned log; an empty frame with ``schema`` when nothing was written yet."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema).select(*cols)
+    return spark.read.parquet(path).select(*cols)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def text_lines_source(spark: SparkSession, root: str, sink: str, checkpoint: str) -> DataFrame:
-    """Turn every line of the text files below ``root`` into a message ``value``."""
-    lines = line_stream(spark, root).select("value")
+    """Turn every line of the text files below ``root`` into a message ``value``.
+
+    Files are read whole and split, because the line reader drops a byte-order
+    mark at the start of a file and the lines must pass through unchanged.
+    """
+    lines = numbered_line_stream(spark, root).select(F.col("line").alias("value"))
     run(lines.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.parquet(sink)
+    return spark.read.schema(lines.schema).parquet(sink)
 
 
 def text_lines_sink(messages: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -170,4 +180,4 @@ def csv_landing_to_topic(
             batch.unpersist()
 
     run(lines.writeStream.foreachBatch(write), checkpoint, until_caught_up)
-    return spark.read.parquet(f"{out_dir}/published").select("source", "line_no", "value")
+    return _read_log(spark, f"{out_dir}/published", ["source", "line_no", "value"], "source string, line_no bigint, value string")

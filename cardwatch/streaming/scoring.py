@@ -66,7 +66,7 @@ def stream_score(messages: DataFrame, model: PipelineModel, sink: str, checkpoin
     decoded = decode_message(messages, keep=["msg_offset"])
     scored = score_decoded(decoded, model, keep=["msg_offset"])
     run(scored.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return messages.sparkSession.read.parquet(sink)
+    return messages.sparkSession.read.schema(scored.schema).parquet(sink)
 
 
 def microbatch_upsert(decoded: DataFrame, table: KeyedTable, checkpoint: str, until_caught_up: bool = True):
