@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest number of rows a side may have to be broadcast to every task.  Callers
+# project the side to the few columns the join needs, so this bounds its size.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
@@ -22,7 +23,10 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_row
     """Join ``big`` to ``small``, broadcasting ``small`` only when it is proven small.
 
     Above the limit the join falls back to a shuffle join, where adaptive query
-    execution splits skewed keys (one hot terminal or card holder).
+    execution splits skewed keys (one hot terminal or card holder).  Use it for
+    dimension tables and watchlists, whose size check is a cheap scan; for sides
+    derived by heavy computation let adaptive execution decide from measured
+    shuffle sizes instead of computing them twice.
     """
     if fits_broadcast(small, max_rows):
         small = F.broadcast(small)

@@ -95,17 +95,20 @@ def with_pick_counts(
     pool = client_window_join(payments.select("payment_id", "client_id", "trx_days"), client_watch, days)
     picks = exact_fraction_sample(pool.select("watch_day", "payment_id"), divisor)
     counts = picks.groupBy("payment_id").agg(F.count(F.lit(1)).cast("int").alias("n_picks"))
-    out = join_small(payments, counts, "payment_id", "left")
+    # the pick table grows with the data: adaptive execution chooses the join from its measured size
+    out = payments.join(counts, "payment_id", "left")
     return out.withColumn("n_picks", F.coalesce(F.col("n_picks"), F.lit(0)))
 
 
 def label_compromised_client(payments: DataFrame, factor: float = COMPROMISED_FACTOR) -> DataFrame:
     """Rule 3 on rows carrying ``n_picks``: amount times ``factor ** n_picks``, scenario 3."""
     hit = (F.col("n_picks") > 0).cast("int")
-    return (
-        payments.withColumn("trx_amount", F.col("trx_amount") * F.pow(F.lit(float(factor)), F.col("n_picks")))
-        .withColumn("is_fraud", hit)
-        .withColumn("fraud_scenario", hit * F.lit(3))
+    return payments.withColumns(
+        {
+            "trx_amount": F.col("trx_amount") * F.pow(F.lit(float(factor)), F.col("n_picks")),
+            "is_fraud": hit,
+            "fraud_scenario": hit * F.lit(3),
+        }
     )
 
 
@@ -133,9 +136,12 @@ def rule_flags(
     """Add the three rule hits ``r1, r2, r3`` and ``n_picks``, amounts untouched."""
     flagged = with_terminal_flag(payments, terminal_watch, terminal_days)
     flagged = with_pick_counts(flagged, client_watch, client_days, divisor)
-    return flagged.withColumn(
-        "r1", F.coalesce(F.col("trx_amount") > F.lit(float(threshold)), F.lit(False))
-    ).withColumn("r3", F.col("n_picks") > 0)
+    return flagged.withColumns(
+        {
+            "r1": F.coalesce(F.col("trx_amount") > F.lit(float(threshold)), F.lit(False)),
+            "r3": F.col("n_picks") > 0,
+        }
+    )
 
 
 def apply_labels(flagged: DataFrame, factor: float = COMPROMISED_FACTOR) -> DataFrame:
@@ -144,10 +150,12 @@ def apply_labels(flagged: DataFrame, factor: float = COMPROMISED_FACTOR) -> Data
     Rule 1 sees the amount before rule 3 inflates it.
     """
     scenario = F.when(F.col("r3"), 3).when(F.col("r2"), 2).when(F.col("r1"), 1).otherwise(0)
-    return (
-        flagged.withColumn("fraud_scenario", scenario)
-        .withColumn("is_fraud", (F.col("fraud_scenario") > 0).cast("int"))
-        .withColumn("trx_amount", F.col("trx_amount") * F.pow(F.lit(float(factor)), F.col("n_picks")))
+    return flagged.withColumns(
+        {
+            "fraud_scenario": scenario,
+            "is_fraud": (F.col("r1") | F.col("r2") | F.col("r3")).cast("int"),
+            "trx_amount": F.col("trx_amount") * F.pow(F.lit(float(factor)), F.col("n_picks")),
+        }
     )
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import join_small
 
 _PID = "__part"
 _POS = "__pos"
@@ -49,6 +48,19 @@ def sequential_ids(df: DataFrame, order_cols: list, id_col: str) -> DataFrame:
     return numbered.withColumn(id_col, (F.col("__offset") + local).cast("long")).drop(_PID, _POS, "__offset")
 
 
+def sequential_ids_by_key(df: DataFrame, key: str, order: list[str], id_col: str) -> DataFrame:
+    """Like :func:`sequential_ids` for wide rows with a unique ``key``.
+
+    Only ``key`` and the ``order`` columns are sorted and checkpointed; the ids
+    are joined back on ``key``.  When ``df`` is already partitioned by ``key``
+    only the narrow id table moves.  Order is ascending by ``order`` then
+    ``key``.
+    """
+    narrow = df.select(key, *[c for c in order if c != key])
+    ids = sequential_ids(narrow, [F.col(c).asc() for c in order if c != key] + [F.col(key).asc()], id_col)
+    return df.join(ids.select(key, id_col), key)
+
+
 def rank_within_groups(
     df: DataFrame, group_cols: list[str], order_cols: list, rank_col: str, size_col: str | None = None
 ) -> DataFrame:
@@ -65,7 +77,8 @@ def rank_within_groups(
     for g in group_cols:
         c = numbered[g].eqNullSafe(starts[f"__r_{g}"])
         cond = c if cond is None else cond & c
-    joined = join_small(numbered, starts, cond)
+    # one row per group; adaptive execution broadcasts it when its measured size is small
+    joined = numbered.join(starts, cond)
     out = joined.withColumn(rank_col, F.col("__gid") - F.col("__gstart"))
     if size_col:
         out = out.withColumn(size_col, F.col("__gsize"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.amounts import round_amount, unit_hash
 from cardwatch.functions.time import DATASET_ORIGIN, SECONDS_PER_DAY, night_flag, offset_to_datetime
 from cardwatch.operators.joins import join_small
-from cardwatch.operators.numbering import sequential_ids
+from cardwatch.operators.numbering import sequential_ids, sequential_ids_by_key
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
@@ -47,13 +47,19 @@ def repair_negative_amount(payments: DataFrame, cardholders: DataFrame) -> DataF
     """
     profiles = cardholders.select("client_id", F.col("average_amount").alias("__avg"))
     joined = join_small(payments, profiles, "client_id", "left")
-    negative = F.col("trx_amount") < 0
-    repaired_value = unit_hash(F.col("payment_id"), F.lit("repair")) * F.lit(2.0) * F.col("__avg")
-    return (
-        joined.withColumn("trx_amount_in", F.col("trx_amount"))
-        .withColumn("repaired", F.coalesce(negative, F.lit(False)))
-        .withColumn("trx_amount", F.when(F.col("repaired"), repaired_value).otherwise(F.col("trx_amount")))
-        .drop("__avg")
+    return repair_with_average(joined, "__avg").drop("__avg")
+
+
+def repair_with_average(payments: DataFrame, average: str) -> DataFrame:
+    """The repair of :func:`repair_negative_amount` on rows already carrying the payer's average."""
+    negative = F.coalesce(F.col("trx_amount") < 0, F.lit(False))
+    repaired_value = unit_hash(F.col("payment_id"), F.lit("repair")) * F.lit(2.0) * F.col(average)
+    return payments.withColumns(
+        {
+            "trx_amount_in": F.col("trx_amount"),
+            "repaired": negative,
+            "trx_amount": F.when(negative, repaired_value).otherwise(F.col("trx_amount")),
+        }
     )
 
 
@@ -65,7 +71,7 @@ def round_amounts(payments: DataFrame, column: str = "trx_amount") -> DataFrame:
 def with_event_time(payments: DataFrame, origin: datetime = DATASET_ORIGIN) -> DataFrame:
     """Add ``trx_datetime = origin + trx_seconds`` and the ``on_night`` flag."""
     ts = offset_to_datetime("trx_seconds", origin)
-    return payments.withColumn("trx_datetime", ts).withColumn("on_night", night_flag("trx_datetime"))
+    return payments.withColumns({"trx_datetime": ts, "on_night": night_flag(ts)})
 
 
 def chronological_sort(payments: DataFrame) -> DataFrame:
@@ -93,6 +99,11 @@ def assign_transaction_ids(payments: DataFrame, order: list | None = None) -> Da
     return sequential_ids(payments, order or chronological_order(), "trx_id")
 
 
+def assign_chronological_ids(payments: DataFrame) -> DataFrame:
+    """Add ``trx_id`` in ``(trx_seconds, payment_id)`` order, sorting only those two columns."""
+    return sequential_ids_by_key(payments, "payment_id", ["trx_seconds"], "trx_id")
+
+
 def max_day(payments: DataFrame) -> DataFrame:
     """One row: the largest ``trx_days``, which bounds the daily watchlist draws."""
     return payments.agg(F.max("trx_days").cast("int").alias("max_day"))

@@ -17,6 +17,7 @@ from cardwatch.functions.geometry import euclidean_distance
 from cardwatch.operators.joins import join_small
 
 DEFAULT_RADIUS = 5.0
+_HOLDER_COLUMNS = ("x_client_coordinate", "y_client_coordinate", "average_amount")
 
 
 def _cell(coord: str, radius: float):
@@ -72,8 +73,11 @@ def near_terminals(cardholders: DataFrame, terminals: DataFrame, radius: float =
 
 
 def with_positions(payments: DataFrame, cardholders: DataFrame, terminals: DataFrame, how: str = "left") -> DataFrame:
-    """Attach payer home and terminal coordinates to each payment."""
-    homes = cardholders.select("client_id", "x_client_coordinate", "y_client_coordinate")
+    """Attach payer home and terminal coordinates to each payment.
+
+    ``cardholders`` may carry more profile columns; they come along with the home.
+    """
+    homes = cardholders.select("client_id", *[c for c in cardholders.columns if c != "client_id" and c in _HOLDER_COLUMNS])
     spots = terminals.select("terminal_id", "x_terminal_coordinate", "y_terminal_coordinate")
     return join_small(join_small(payments, spots, "terminal_id", how), homes, "client_id", how)
 

@@ -13,6 +13,7 @@ from cardwatch.schemas import WIRE_FIELDS
 from cardwatch.session import fresh_folder
 from cardwatch.sources.files import append_csv_archive, read_csv_archive
 from cardwatch.sources.landed import landed_records, split_typable
+from cardwatch.sources.parallel import spread
 from cardwatch.sources.topic import Topic, publish_json, read_published
 
 TYPED_COLUMNS = ["source", "record_no", *WIRE_FIELDS, "ingest_ts"]
@@ -26,11 +27,15 @@ def ingest_landed_deliveries(lines: DataFrame, out_dir: str, clock: Column | Non
     landing folder) below ``out_dir``; returns the paths.  Records are parsed
     once: the typed table is written first and the archive is made from it.
     """
-    records = with_ingest_time(landed_records(lines), clock)
+    # parse once: both the typed rows and the quarantine read the persisted records
+    records = with_ingest_time(landed_records(lines), clock).persist()
     typed, bad = split_typable(records)
     paths = {k: f"{out_dir}/{k}" for k in ("typed", "quarantine", "archive")}
-    typed.select(*TYPED_COLUMNS).write.mode("overwrite").parquet(paths["typed"])
-    bad.write.mode("overwrite").parquet(paths["quarantine"])
+    try:
+        typed.select(*TYPED_COLUMNS).write.mode("overwrite").parquet(paths["typed"])
+        bad.write.mode("overwrite").parquet(paths["quarantine"])
+    finally:
+        records.unpersist()
     spark = lines.sparkSession
     append_csv_archive(spark.read.parquet(paths["typed"]), paths["archive"])
     return paths
@@ -39,7 +44,7 @@ def ingest_landed_deliveries(lines: DataFrame, out_dir: str, clock: Column | Non
 def run_ingest_landed_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows of every landed delivery, read back from the written table."""
     out_dir = out_dir or fresh_folder(spark, "ingest")
-    paths = ingest_landed_deliveries(table(spark, tables_dir, "landed_lines"), out_dir)
+    paths = ingest_landed_deliveries(spread(table(spark, tables_dir, "landed_lines")), out_dir)
     return spark.read.parquet(paths["typed"])
 
 
@@ -87,6 +92,6 @@ def multi_sink_fanout(typed: DataFrame, archive: str, topic: Topic) -> DataFrame
 def run_multi_sink_fanout(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest landed deliveries, then fan the typed rows out to archive, topic and stdout."""
     out_dir = out_dir or fresh_folder(spark, "fanout")
-    paths = ingest_landed_deliveries(table(spark, tables_dir, "landed_lines"), f"{out_dir}/ingest")
+    paths = ingest_landed_deliveries(spread(table(spark, tables_dir, "landed_lines")), f"{out_dir}/ingest")
     typed = spark.read.parquet(paths["typed"])
     return multi_sink_fanout(typed, f"{out_dir}/archive", Topic(folder=f"{out_dir}/topic"))

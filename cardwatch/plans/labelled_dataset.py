@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from cardwatch.functions.time import DATASET_ORIGIN
 from cardwatch.operators import labels as L
 from cardwatch.operators import payments as P
-from cardwatch.operators.spatial import DEFAULT_RADIUS, reachable_transactions
+from cardwatch.functions.geometry import euclidean_distance
+from cardwatch.operators.spatial import DEFAULT_RADIUS, with_positions
 from cardwatch.plans.tables import table
 from cardwatch.schemas import PAYMENT_COLUMNS
 from cardwatch.session import fresh_folder
@@ -43,11 +44,16 @@ def labelled_transactions(
 ) -> DataFrame:
     """Clean, filter and label payments; rows carry the rule flags ``r1..r3``."""
     valid = P.distinct_payments(P.valid_time_filter(payments.select(*PAYMENT_COLUMNS)))
-    repaired = P.round_amounts(P.repair_negative_amount(valid, cardholders).drop("trx_amount_in", "repaired"))
-    reachable = reachable_transactions(repaired, cardholders, terminals, radius)
+    # one lookup of the payer (profile and home) and the terminal serves both repair and reach
+    homes = cardholders.select("client_id", "average_amount", "x_client_coordinate", "y_client_coordinate")
+    located = with_positions(valid, homes, terminals, "inner")
+    repaired = P.round_amounts(P.repair_with_average(located, "average_amount"))
+    dist = euclidean_distance("x_client_coordinate", "y_client_coordinate", "x_terminal_coordinate", "y_terminal_coordinate")
+    reachable = repaired.where(dist < F.lit(float(radius))).select(*PAYMENT_COLUMNS)
     flagged = L.rule_flags(reachable, terminal_watch, client_watch)
     labelled = L.apply_labels(flagged)
-    return P.with_event_time(labelled, DATASET_ORIGIN).withColumn("is_fraud", F.col("is_fraud").cast("double"))
+    timed = P.with_event_time(labelled, DATASET_ORIGIN)
+    return timed.withColumns({"is_fraud": F.col("is_fraud").cast("double")})
 
 
 def build_labelled_dataset(
@@ -68,7 +74,7 @@ def build_labelled_dataset(
     spark = payments.sparkSession
     paths = {k: f"{out_dir}/{k}" for k in ("labelled", "training_csv", "export_json", "rule_counts")}
     flagged = labelled_transactions(payments, cardholders, terminals, terminal_watch, client_watch)
-    numbered = P.assign_transaction_ids(flagged, [F.col("trx_seconds").asc(), F.col("payment_id").asc()])
+    numbered = P.assign_chronological_ids(flagged)
     numbered.select(*LABELLED_COLUMNS, "r1", "r2", "r3").write.mode("overwrite").parquet(paths["labelled"])
 
     stored = spark.read.parquet(paths["labelled"])

@@ -27,8 +27,9 @@ def decode_message(messages: DataFrame, keep: list[str] | None = None, value: st
     """
     keep = keep if keep is not None else ["msg_offset"]
     text = F.col(value).cast("string")
-    # decode once into a column, then read its fields
-    staged = messages.select(*keep, F.when(is_json_object(text), F.from_json(text, MESSAGE_SCHEMA)).alias("__msg"))
+    # decode once into a column, then read its fields; non-objects (arrays,
+    # scalars, junk) decode to all nulls
+    staged = messages.select(*keep, F.from_json(text, MESSAGE_SCHEMA).alias("__msg"))
     decoded = F.col("__msg")
     return staged.select(
         *keep,
@@ -47,9 +48,11 @@ def with_quarantine_reason(decoded: DataFrame, features: list[str] | None = None
     missing_feature = F.lit(False)
     for f in features:
         missing_feature = missing_feature | F.col(f).isNull()
+    # the object test parses the body again, so it only runs for rows without a key
+    no_key = F.col("TRX_ID").isNull()
     reason = (
-        F.when(~is_json_object(F.col(value).cast("string")), F.lit("undecodable"))
-        .when(F.col("TRX_ID").isNull(), F.lit("missing_key"))
+        F.when(no_key & ~is_json_object(F.col(value).cast("string")), F.lit("undecodable"))
+        .when(no_key, F.lit("missing_key"))
         .when(missing_feature, F.lit("missing_feature"))
     )
     return decoded.withColumn("reason", reason)
