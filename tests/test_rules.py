@@ -4,7 +4,6 @@ import itertools
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from cardwatch.operators import labels as L
 from cardwatch.operators import payments as P
