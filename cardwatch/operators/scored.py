@@ -2,14 +2,14 @@
 
 The index is a change log: a transaction may be written several times and only
 its newest write (highest sequence number) is current.  Every report first
-reduces the log to current documents - with a map-side partial aggregation, not
-a sort of the whole log - and applies filters only afterwards, so an outdated
-version can never pass a filter.
+reduces the log to current documents - one shuffle by key, with the per-key
+top-1 also applied before the shuffle - and applies filters only afterwards,
+so an outdated version can never pass a filter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PANEL_FIELDS = ["client_id", "terminal_id", "trx_amount", "on_night", "prediction"]
@@ -17,10 +17,13 @@ PANEL_ROW_CAPS = {"1": 500, "2": 100, "3": 100, "4": 100}
 
 
 def current_documents(log: DataFrame, key: str = "trx_id", order: str = "doc_seq") -> DataFrame:
-    """The newest write of every key: all columns of its row with the highest ``order``."""
-    others = [c for c in log.columns if c != key]
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("__doc"))
-    return latest.select(key, *[F.col("__doc")[c].alias(c) for c in others])
+    """The newest write of every key: all columns of its row with the highest ``order``.
+
+    Planned as one shuffle by key with a per-key top-1 applied before the
+    shuffle as well, and columns the caller never reads are pruned at the scan.
+    """
+    newest_first = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return log.withColumn("__rank", F.row_number().over(newest_first)).where(F.col("__rank") == 1).drop("__rank")
 
 
 def dashboard_filter(current: DataFrame, predicate: Column | None = None, fields: list[str] | None = None) -> DataFrame:
