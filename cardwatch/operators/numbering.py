@@ -92,6 +92,7 @@ def running_sum_within(
     value_col: str,
     out_col: str,
     block_size: int = 1 << 16,
+    first_value_col: str | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the running sum of ``value_col`` per ``part_col`` in ``order_col`` order.
 
@@ -99,23 +100,27 @@ def running_sum_within(
     position (such as a line number).  Rows are cut into blocks of
     ``block_size`` positions; each block sums locally, a small table of block
     totals supplies what earlier blocks contributed, so one huge partition
-    (a single very long file) is spread over many tasks.
+    (a single very long file) is spread over many tasks.  With
+    ``first_value_col`` the value at the partition's first position is added
+    too, from the same small table.
     """
     block = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
     with_block = df.withColumn("__blk", block)
-    totals = with_block.groupBy(part_col, "__blk").agg(F.sum(value_col).alias("__blk_total"))
+    totals = with_block.groupBy(part_col, "__blk").agg(
+        F.sum(value_col).alias("__blk_total"), F.min_by(F.col(value_col), F.col(order_col)).alias("__blk_first")
+    )
+    blocks = Window.partitionBy(part_col).orderBy("__blk")
     before = totals.select(
         part_col,
         "__blk",
-        F.coalesce(
-            F.sum("__blk_total").over(
-                Window.partitionBy(part_col).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__before"),
+        F.coalesce(F.sum("__blk_total").over(blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
+        F.first("__blk_first").over(blocks.rowsBetween(Window.unboundedPreceding, 0)).alias("__first"),
     )
     joined = with_block.join(before, [part_col, "__blk"])
     local = F.sum(value_col).over(
         Window.partitionBy(part_col, "__blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     )
-    return joined.withColumn(out_col, F.col("__before") + local).drop("__blk", "__before")
+    out = joined.withColumn(out_col, F.col("__before") + local)
+    if first_value_col:
+        out = out.withColumnRenamed("__first", first_value_col)
+    return out.drop("__blk", "__before", "__first")

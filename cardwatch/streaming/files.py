@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.session import local_path
+from cardwatch.session import local_path, path_exists
 from cardwatch.sources.landed import non_blank_csv_lines
 from cardwatch.sources.records import clean_line, csv_text_fields, typed_from_text_fields
 from cardwatch.streaming.runner import run
@@ -88,17 +88,11 @@ def completed_files(spark: SparkSession, root: str, log: str, checkpoint: str, g
 
 def _read_log(spark: SparkSession, path: str, cols: list[str], schema: str = "source string, n_lines bigint") -> DataFrame:
     """Read a batch-partitioned log; an empty frame with ``schema`` when nothing was written yet."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema).select(*cols)
     return spark.read.parquet(path).select(*cols)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def text_lines_source(spark: SparkSession, root: str, sink: str, checkpoint: str) -> DataFrame:
     """Turn every line of the text files below ``root`` into a message ``value``.
 

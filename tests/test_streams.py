@@ -84,6 +84,10 @@ def test_keyed_upsert_newest_wins_and_retries(spark, workdir):
     table.write_batch(spark.createDataFrame([(8, 4, None)], schema), 2)
     got = {r.TRX_ID: r.amount for r in table.current().collect()}
     assert got == {7: 20.0, 8: None}
+    assert table.compact() == 2
+    table.write_batch(spark.createDataFrame([(7, 5, 30.0)], schema), 3)
+    assert {r.TRX_ID: r.amount for r in table.current().collect()} == {7: 30.0, 8: None}
+    assert table.log().count() == 3
 
 
 def test_stream_score_to_index_equals_batch_and_restarts(spark, sf001, workdir):
