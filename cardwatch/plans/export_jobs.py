@@ -61,7 +61,7 @@ def run_kafka_json_sink(spark: SparkSession, tables_dir: str, topic: Topic | Non
     return decoded.select(F.col("key").alias("msg_key"), *[F.col(f"m.{n}").alias(n) for n in WIRE_FIELDS])
 
 
-# Reference SQL (DuckDB): what each export reads back.
+# Expected-result SQL (DuckDB): what each export reads back.
 EPOCH_MILLIS_SQL = "SELECT trx_id, epoch_ms(trx_datetime) AS trx_datetime_ms FROM training_history"
 
 MASKED_COLUMNS_SQL = """

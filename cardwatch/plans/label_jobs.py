@@ -74,7 +74,7 @@ def run_daily_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the rules whose result does not depend on the picks.
+# Expected-result SQL (DuckDB) for the rules whose result does not depend on the picks.
 TERMINAL_WINDOW_PAYMENTS_SQL = """
 SELECT DISTINCT p.payment_id, p.client_id, p.terminal_id, p.trx_amount, p.trx_seconds, p.trx_days
 FROM payments p

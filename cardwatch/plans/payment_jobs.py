@@ -97,7 +97,7 @@ def run_day_second_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables registered as views) stating what the jobs return.
+# Expected-result SQL (DuckDB, tables registered as views) stating what the jobs return.
 VALID_PAYMENTS_SQL = """
 SELECT DISTINCT payment_id, client_id, terminal_id, trx_amount, trx_seconds, trx_days
 FROM payments

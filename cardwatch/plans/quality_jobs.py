@@ -82,7 +82,7 @@ def run_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 QUARANTINE_SUMMARY_SQL = f"""
 WITH q AS ({QUARANTINED_MESSAGES_SQL}),

@@ -73,7 +73,7 @@ def run_keyed_upsert(spark: SparkSession, tables_dir: str, target: str | None =
     )
 
 
-# Reference SQL (DuckDB): current documents are each key's write with the highest sequence.
+# Expected-result SQL (DuckDB): current documents are each key's write with the highest sequence.
 CURRENT_DOCUMENTS_SQL = """
 SELECT * FROM scored_docs QUALIFY row_number() OVER (PARTITION BY trx_id ORDER BY doc_seq DESC) = 1
 """

@@ -26,7 +26,7 @@ def run_reachable_transactions(spark: SparkSession, tables_dir: str) -> DataFram
     return S.reachable_transactions(p, table(spark, tables_dir, "cardholders"), table(spark, tables_dir, "terminals"))
 
 
-# Reference SQL (DuckDB): the filtered cross product the grid join avoids.
+# Expected-result SQL (DuckDB): the filtered cross product the grid join avoids.
 RADIUS_PAIRS_SQL = """
 SELECT client_id, terminal_id, distance FROM (
   SELECT c.client_id, t.terminal_id,

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB reference query."""
+"""Order-insensitive comparison of a Spark result with a DuckDB query stating the expected result."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ def mismatch(sdf, tables_dir: str, sql: str) -> str | None:
     lower = {c.lower(): i for i, c in enumerate(ref_cols)}
     missing = [c for c in cols if c.lower() not in lower]
     if missing:
-        return f"columns missing from reference: {missing}"
+        return f"columns missing from the expected result: {missing}"
     order = [lower[c.lower()] for c in cols]
     want = normalised([tuple(r[i] for i in order) for r in ref_data])
     if got == want:
@@ -77,4 +77,4 @@ def mismatch(sdf, tables_dir: str, sql: str) -> str | None:
     gs, ws = set(got), set(want)
     extra = [r for r in got if r not in ws][:3]
     lost = [r for r in want if r not in gs][:3]
-    return f"rows spark={len(got)} reference={len(want)}; only spark: {extra}; only reference: {lost}"
+    return f"rows spark={len(got)} expected={len(want)}; only spark: {extra}; only expected: {lost}"
