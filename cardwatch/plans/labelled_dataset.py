@@ -34,28 +34,41 @@ LABELLED_COLUMNS = [
 ]
 
 
-def labelled_transactions(
+def cleaned_payments(
     payments: DataFrame,
     cardholders: DataFrame,
     terminals: DataFrame,
-    terminal_watch: DataFrame,
-    client_watch: DataFrame,
     radius: float = DEFAULT_RADIUS,
 ) -> DataFrame:
-    """Clean, filter and label payments; rows carry the rule flags ``r1..r3``."""
+    """Distinct payments with a valid time, repaired and rounded amounts, made within reach."""
     valid = P.distinct_payments(P.valid_time_filter(payments.select(*PAYMENT_COLUMNS)))
     # one lookup of the payer (profile and home) and the terminal serves both repair and reach
     homes = cardholders.select("client_id", "average_amount", "x_client_coordinate", "y_client_coordinate")
     located = with_positions(valid, homes, terminals, "inner")
     repaired = P.round_amounts(P.repair_with_average(located, "average_amount"))
     dist = euclidean_distance("x_client_coordinate", "y_client_coordinate", "x_terminal_coordinate", "y_terminal_coordinate")
-    reachable = repaired.where(dist < F.lit(float(radius))).select(*PAYMENT_COLUMNS)
-    flagged = L.rule_flags(reachable, terminal_watch, client_watch)
-    labelled = L.apply_labels(flagged)
-    timed = P.with_event_time(labelled, DATASET_ORIGIN)
+    return repaired.where(dist < F.lit(float(radius))).select(*PAYMENT_COLUMNS)
+
+
+def label_cleaned(cleaned: DataFrame, terminal_watch: DataFrame, client_watch: DataFrame) -> DataFrame:
+    """Apply the three rules to cleaned payments; rows carry the rule flags ``r1..r3``."""
+    flagged = L.rule_flags(cleaned, terminal_watch, client_watch)
+    timed = P.with_event_time(L.apply_labels(flagged), DATASET_ORIGIN)
     return timed.withColumns({"is_fraud": F.col("is_fraud").cast("double")})
 
 
+def labelled_transactions(
+    payments: DataFrame,
+    cardholders: DataFrame,
+    terminals: DataFrame,
+    terminal_watch: DataFrame,
+    client_watch: DataFrame,
+    radius: float = DEFAULT_RADIUS,
+) -> DataFrame:
+    """Clean, filter and label payments in one plan; rows carry the rule flags ``r1..r3``."""
+    return label_cleaned(cleaned_payments(payments, cardholders, terminals, radius), terminal_watch, client_watch)
+
+
 def build_labelled_dataset(
     payments: DataFrame,
     cardholders: DataFrame,
@@ -66,14 +79,20 @@ def build_labelled_dataset(
 ) -> dict[str, str]:
     """Label, number and export; returns the paths written below ``out_dir``.
 
-    ``labelled`` (Parquet, with ``payment_id``), ``training_csv`` (training
-    layout with header), ``export_json`` (masked names, epoch milliseconds,
-    no day number or scenario) and ``rule_counts`` (frauds newly added by each
-    rule).
+    ``cleaned`` (the surviving payments before labelling), ``labelled``
+    (Parquet, with ``payment_id``), ``training_csv`` (training layout with
+    header), ``export_json`` (masked names, epoch milliseconds, no day number
+    or scenario) and ``rule_counts`` (frauds newly added by each rule).
+
+    The cleaned payments are written first: the rule-3 sampling and the
+    chronological numbering each sort their own narrow projection of them, and
+    reading a stored table keeps those passes from repeating the clean-up
+    shuffle and joins (and cuts the lineage an executor loss would replay).
     """
     spark = payments.sparkSession
-    paths = {k: f"{out_dir}/{k}" for k in ("labelled", "training_csv", "export_json", "rule_counts")}
-    flagged = labelled_transactions(payments, cardholders, terminals, terminal_watch, client_watch)
+    paths = {k: f"{out_dir}/{k}" for k in ("cleaned", "labelled", "training_csv", "export_json", "rule_counts")}
+    cleaned_payments(payments, cardholders, terminals).write.mode("overwrite").parquet(paths["cleaned"])
+    flagged = label_cleaned(spark.read.parquet(paths["cleaned"]), terminal_watch, client_watch)
     numbered = P.assign_chronological_ids(flagged)
     numbered.select(*LABELLED_COLUMNS, "r1", "r2", "r3").write.mode("overwrite").parquet(paths["labelled"])
 
