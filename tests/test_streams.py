@@ -122,3 +122,12 @@ def test_publish_json_omits_nulls(spark, workdir):
     publish_json(df, topic)
     row = read_published(spark, topic).first()
     assert row.key is None and '"CLIENT_ID"' not in row.value and '"TRX_AMOUNT":2.5' in row.value
+
+
+def test_console_preview_of_a_stream(spark, workdir):
+    from cardwatch.streaming.runner import console_preview
+
+    topic = Topic(folder=f"{workdir}/topic")
+    write_messages(spark, topic.folder, [(0, "x"), (1, "y")])
+    query = console_preview(subscribe(spark, topic), f"{workdir}/ck")
+    assert query.lastProgress["numInputRows"] == 2
