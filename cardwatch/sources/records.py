@@ -22,13 +22,17 @@ TEXT_RECORD_SCHEMA = T.StructType(
 )
 
 
-def lenient(text: Column, field: str) -> Column:
-    """Convert text to the wire type of ``field``."""
+def lenient(text: Column, field: str, json_number: bool = False) -> Column:
+    """Convert text to the wire type of ``field``.
+
+    ``json_number`` marks text taken from a JSON value, where a number may be
+    written in exponent form even for an integer field.
+    """
     t = WIRE_TYPES[field]
     if isinstance(t, T.LongType):
-        return to_long_lenient(text)
+        return to_long_lenient(text, json_number)
     if isinstance(t, T.IntegerType):
-        return to_int_lenient(text)
+        return to_int_lenient(text, json_number)
     return to_double_lenient(text)
 
 
@@ -73,7 +77,7 @@ def typed_records(df, text: str):
     from_json_fields = json_record_fields(F.col("__obj"))
     from_csv_fields = [F.nullif(F.get(F.col("__csv"), i), F.lit("")) for i in range(len(WIRE_FIELDS))]
     typed = [
-        F.when(F.col("__obj").isNotNull(), lenient(j, name)).otherwise(lenient(t, name)).alias(name)
+        F.when(F.col("__obj").isNotNull(), lenient(j, name, True)).otherwise(lenient(t, name)).alias(name)
         for j, t, name in zip(from_json_fields, from_csv_fields, WIRE_FIELDS)
     ]
     return staged.select(*df.columns, *typed)

@@ -108,9 +108,11 @@ def test_decode_message_strict(spark):
 
 
 def test_json_parse_lenient(spark):
-    values = ['{"TRX_ID":"7","TRX_AMOUNT":"92.47","TRX_SECONDS":1.9,"ON_NIGHT":true,"@timestamp":"t"}', '{"V0":10,"TRX_ID":11,"V4":1}', "{bad}"]
+    values = ['{"TRX_ID":"7","TRX_AMOUNT":"92.47","TRX_SECONDS":1.9,"ON_NIGHT":true,"@timestamp":"t"}', '{"V0":10,"TRX_ID":11,"V4":1}', "{bad}",
+              '{"TRX_ID":1.7E3,"TRX_DATETIME":-2.5e0}']
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "msg_offset long, value string")
     out = {r.msg_offset: r for r in LD.json_parse(df).collect()}
     assert (out[0].TRX_ID, out[0].TRX_AMOUNT, out[0].TRX_SECONDS, out[0].ON_NIGHT, out[0].at_timestamp) == (7, 92.47, 1, None, "t")
     assert (out[1].TRX_ID, out[1].TRX_AMOUNT) == (11, 1.0)
     assert out[2].TRX_ID is None
+    assert (out[3].TRX_ID, out[3].TRX_DATETIME) == (1700, -2)
