@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.session import checkpoint_root
+
 
 _PID = "__part"
 _POS = "__pos"
@@ -24,10 +26,7 @@ def sequential_ids(df: DataFrame, order_cols: list, id_col: str) -> DataFrame:
     Ids run from 0 to n - 1 with no gap or repeat.  ``order_cols`` should be a
     total order (end with a unique key) for the ids to be repeatable.
     """
-    spark = df.sparkSession
-    from cardwatch.session import checkpoint_root
-
-    checkpoint_root(spark)
+    checkpoint_root(df.sparkSession)
     ordered = (
         df.orderBy(*order_cols)
         .withColumn(_PID, F.spark_partition_id())

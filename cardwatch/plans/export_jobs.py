@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.time import datetime_to_epoch_ms
 from cardwatch.operators.columns import mask_columns, unmask_columns
 from cardwatch.plans.tables import table
-from cardwatch.schemas import WIRE_FIELDS
+from cardwatch.schemas import WIRE_FIELDS, WIRE_SCHEMA
 from cardwatch.session import fresh_folder
 from cardwatch.sources.files import append_csv_archive, export_json_records, read_csv_archive, read_json_records
 from cardwatch.sources.topic import Topic, publish_json, read_published
@@ -55,8 +55,6 @@ def run_kafka_json_sink(spark: SparkSession, tables_dir: str, topic: Topic | Non
     topic = topic or Topic(folder=fresh_folder(spark, "topic"))
     publish_json(_published(spark, tables_dir), topic)
     published = read_published(spark, topic)
-    from cardwatch.schemas import WIRE_SCHEMA
-
     decoded = published.select("key", F.from_json("value", WIRE_SCHEMA).alias("m"))
     return decoded.select(F.col("key").alias("msg_key"), *[F.col(f"m.{n}").alias(n) for n in WIRE_FIELDS])
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.functions.amounts import round_amount
@@ -82,14 +84,12 @@ def run_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # origin of the shared events table's offsets
-EVENTS_ORIGIN_TEXT = "2024-01-01 00:00:00"
+EVENTS_ORIGIN = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
 def run_day_second_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds and whole days of each event since 2024-01-01 00:00:00 UTC."""
-    from datetime import datetime, timezone
-
-    origin = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    origin = EVENTS_ORIGIN
     events = table(spark, tables_dir, "events")
     seconds, days = day_second_offsets("ts", origin)
     return events.select("event_id", seconds.alias("trx_seconds"), days.alias("trx_days"))

@@ -13,9 +13,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.schemas import WIRE_FIELDS
 from cardwatch.session import local_path, path_exists
 from cardwatch.sources.landed import non_blank_csv_lines
 from cardwatch.sources.records import clean_line, csv_text_fields, typed_from_text_fields
+from cardwatch.sources.topic import Topic, publish
 from cardwatch.streaming.runner import run
 
 
@@ -124,7 +126,7 @@ def typed_csv_lines(lines: DataFrame) -> DataFrame:
 def csv_landing_to_topic(
     spark: SparkSession,
     root: str,
-    topic,
+    topic: Topic,
     out_dir: str,
     checkpoint: str,
     preview_rows: int = 20,
@@ -145,9 +147,6 @@ def csv_landing_to_topic(
     batch replaces its own output; the checkpoint keeps restarts from
     publishing a line twice.
     """
-    from cardwatch.schemas import WIRE_FIELDS
-    from cardwatch.sources.topic import publish
-
     lines = numbered_line_stream(spark, root, "*.csv")
 
     def write(batch: DataFrame, batch_id: int) -> None:
