@@ -131,3 +131,25 @@ def test_console_preview_of_a_stream(spark, workdir):
     write_messages(spark, topic.folder, [(0, "x"), (1, "y")])
     query = console_preview(subscribe(spark, topic), f"{workdir}/ck")
     assert query.lastProgress["numInputRows"] == 2
+
+
+def test_streaming_ingest_fans_out_once(spark, workdir):
+    from cardwatch.sources.files import read_csv_archive
+    from cardwatch.sources.topic import read_published
+    from cardwatch.streaming.ingest import ingest_stream
+
+    # delivery files made up for the test
+    landing = f"{workdir}/landing"
+    land(landing, "a/d.json", ['[{"V0":1,"V4":2.0},{"V0":2,"V4":3.0}]', "[broken"])
+    land(landing, "b/r.txt", ["header", '{"TRX_ID":3,', ' "TRX_AMOUNT":4.5}'])
+    topic = Topic(folder=f"{workdir}/topic")
+    out = f"{workdir}/out"
+    typed = ingest_stream(spark, landing, out, topic, f"{workdir}/ck")
+    assert sorted((r.source, r.record_no, r.TRX_ID) for r in typed.collect()) == [("a/d.json", 1, 1), ("a/d.json", 2, 2), ("b/r.txt", 2, 3)]
+    land(landing, "c/x.csv", ["4,1,2,3,5.5,7,0,1", ""])
+    ingest_stream(spark, landing, out, topic, f"{workdir}/ck")
+    typed = ingest_stream(spark, landing, out, topic, f"{workdir}/ck")
+    assert sorted(r.TRX_ID for r in typed.collect()) == [1, 2, 3, 4]
+    assert sorted(r.TRX_ID for r in read_csv_archive(spark, f"{out}/archive").collect()) == [1, 2, 3, 4]
+    assert read_published(spark, topic).count() == 4
+    assert spark.read.parquet(f"{out}/quarantine").count() == 2
