@@ -95,3 +95,59 @@ def run_multi_sink_fanout(spark: SparkSession, tables_dir: str, out_dir: str | N
     paths = ingest_landed_deliveries(spread(table(spark, tables_dir, "landed_lines")), f"{out_dir}/ingest")
     typed = spark.read.parquet(paths["typed"])
     return multi_sink_fanout(typed, f"{out_dir}/archive", Topic(folder=f"{out_dir}/topic"))
+
+
+# Expected-result SQL (DuckDB) for the typed rows, all columns but the ingest time.
+def _typed_delivery_records_sql() -> str:
+    from cardwatch.plans.landed_jobs import REASSEMBLED_RECORDS_SQL, _TYPED, lenient_sql
+
+    wire = [name for name, _, _ in _TYPED]
+    clean = "regexp_replace(regexp_replace({x}, '^' || chr(65279), ''), '\\s+$', '')"
+    json_field = "COALESCE(json_extract_string({o}, '$.\"{k}\"'), json_extract_string({o}, '$.\"V{i}\"'))"
+    csv_field = "nullif(string_split(" + clean + ", ',')[{j}], '')"
+
+    def typed_json(obj: str) -> str:
+        return ", ".join(lenient_sql(json_field.format(o=obj, k=k, i=i), k) + f" AS {k}" for i, k in enumerate(wire))
+
+    def typed_either(obj: str, text: str) -> str:
+        return ", ".join(
+            f"CASE WHEN {obj} IS NOT NULL THEN {lenient_sql(json_field.format(o=obj, k=k, i=i), k)} "
+            f"ELSE {lenient_sql(csv_field.format(x=text, j=i + 1), k)} END AS {k}"
+            for i, k in enumerate(wire)
+        )
+
+    text_records = REASSEMBLED_RECORDS_SQL.replace("FROM landed_lines", "FROM landed_lines WHERE ends_with(source, '.txt')")
+    return f"""
+WITH jl AS (
+  SELECT source, line_no,
+         CASE WHEN json_type(CASE WHEN json_valid(line) THEN line END) = 'ARRAY' THEN line END AS arr
+  FROM landed_lines WHERE ends_with(source, '.json')
+), jn AS (
+  SELECT *, CASE WHEN arr IS NULL THEN 1 ELSE CAST(json_array_length(arr) AS BIGINT) END AS n FROM jl
+), ju AS (
+  SELECT *, sum(n) OVER (PARTITION BY source ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS upto FROM jn
+), je AS (
+  SELECT source, upto - n + i + 1 AS record_no, json_extract(arr, '$[' || i || ']') AS el
+  FROM (SELECT *, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS i FROM ju WHERE arr IS NOT NULL)
+), tr AS ({text_records}),
+tt AS (
+  SELECT source, record_no, message,
+         CASE WHEN json_type(CASE WHEN json_valid(message) THEN message END) = 'OBJECT' THEN message END AS obj
+  FROM tr
+), cl AS (
+  SELECT source, line_no, {clean.format(x="line")} AS t FROM landed_lines WHERE ends_with(source, '.csv')
+), cn AS (
+  SELECT *, sum(CASE WHEN t <> '' THEN 1 ELSE 0 END) OVER (PARTITION BY source ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS record_no
+  FROM cl
+), typed AS (
+  SELECT source, CAST(record_no AS BIGINT) AS record_no, {typed_json("el")} FROM je
+  UNION ALL
+  SELECT source, record_no, {typed_either("obj", "message")} FROM tt
+  UNION ALL
+  SELECT source, CAST(record_no AS BIGINT), {typed_either("NULL", "t")} FROM cn WHERE t <> ''
+)
+SELECT * FROM typed WHERE TRX_ID IS NOT NULL AND TRX_AMOUNT IS NOT NULL
+"""
+
+
+TYPED_DELIVERY_RECORDS_SQL = _typed_delivery_records_sql()

@@ -82,3 +82,10 @@ def test_ingest_and_fanout(spark, sf001, workdir):
     assert quarantine.where(F.col("raw").isNull()).count() == 0
     keys = typed.select("source", "record_no").union(quarantine.select("source", "record_no"))
     assert keys.count() == keys.distinct().count()
+
+
+def test_ingest_matches_sql(spark, sf001, workdir):
+    from compare import mismatch
+
+    typed = ingest.run_ingest_landed_deliveries(spark, sf001, workdir).drop("ingest_ts")
+    assert mismatch(typed, sf001, ingest.TYPED_DELIVERY_RECORDS_SQL) is None
