@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.columns import with_ingest_time
+from cardwatch.plans.landed_jobs import REASSEMBLED_RECORDS_SQL, TYPED_FIELD_SQL, lenient_sql
 from cardwatch.plans.tables import table
 from cardwatch.schemas import WIRE_FIELDS
 from cardwatch.session import fresh_folder
@@ -99,9 +100,7 @@ def run_multi_sink_fanout(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 # Expected-result SQL (DuckDB) for the typed rows, all columns but the ingest time.
 def _typed_delivery_records_sql() -> str:
-    from cardwatch.plans.landed_jobs import REASSEMBLED_RECORDS_SQL, _TYPED, lenient_sql
-
-    wire = [name for name, _, _ in _TYPED]
+    wire = [name for name, _, _ in TYPED_FIELD_SQL]
     clean = "regexp_replace(regexp_replace({x}, '^' || chr(65279), ''), '\\s+$', '')"
     json_field = "COALESCE(json_extract_string({o}, '$.\"{k}\"'), json_extract_string({o}, '$.\"V{i}\"'))"
     csv_field = "nullif(string_split(" + clean + ", ',')[{j}], '')"
