@@ -4,19 +4,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows a side may have to be broadcast to every task.  Callers
-# project the side to the few columns the join needs, so this bounds its size.
+# Largest side that may be broadcast to every task: a row bound, and a byte
+# bound estimated from the projected schema (callers project the side to the
+# few columns the join needs).
 BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+
+def _type_bytes(t: T.DataType) -> int:
+    """Spark's default size estimates: fixed widths, 20 bytes for text and binary."""
+    if isinstance(t, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    if isinstance(t, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(t, T.ShortType):
+        return 2
+    if isinstance(t, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(t, T.DecimalType):
+        return 8 if t.precision <= 18 else 16
+    if isinstance(t, T.StructType):
+        return sum(_type_bytes(f.dataType) for f in t.fields)
+    if isinstance(t, T.ArrayType):
+        return _type_bytes(t.elementType)
+    if isinstance(t, T.MapType):
+        return _type_bytes(t.keyType) + _type_bytes(t.valueType)
+    return 20
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Estimated size of one row of ``df`` from its schema."""
+    return max(1, sum(_type_bytes(f.dataType) for f in df.schema.fields))
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
+
+    The check reads at most the bounding number of rows plus one, so it stays
+    cheap even when the table turns out to be large.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    bound = min(max_rows, max_bytes // estimated_row_bytes(df))
+    return df.limit(bound + 1).count() <= bound
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
