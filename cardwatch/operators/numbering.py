@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cardwatch.session import checkpoint_root
 
-
 _PID = "__part"
 _POS = "__pos"
 
@@ -34,7 +33,8 @@ def sequential_ids(df: DataFrame, order_cols: list, id_col: str) -> DataFrame:
         .checkpoint(eager=True)
     )
     counts = ordered.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
-    # one row per partition: a running total over this tiny table is cheap
+    # one row per partition: a running total over this tiny table is cheap, and its
+    # size is bounded by the partition count, so it is safe to broadcast
     offsets = counts.select(
         _PID,
         F.coalesce(
