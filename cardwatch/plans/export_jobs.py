@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.time import datetime_to_epoch_ms
-from cardwatch.operators.columns import mask_columns, unmask_columns
+from cardwatch.operators.columns import drop_internal_columns, mask_columns, unmask_columns
 from cardwatch.plans.tables import table
 from cardwatch.schemas import WIRE_FIELDS, WIRE_SCHEMA
 from cardwatch.session import fresh_folder
@@ -36,6 +36,11 @@ def run_unmask_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmask_columns(mask_columns(_published(spark, tables_dir)))
 
 
+def run_drop_internal_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled history without the simulator-only day number and scenario."""
+    return drop_internal_columns(table(spark, tables_dir, "training_history"))
+
+
 def run_csv_sink(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:
     """Append the labelled rows to a headerless CSV archive and read it back."""
     archive = archive or fresh_folder(spark, "csv-archive")
@@ -89,3 +94,8 @@ FROM training_history
 PUBLISHED_MESSAGES_SQL = f"""
 SELECT CAST(NULL AS VARCHAR) AS msg_key, * FROM ({WIRE_ROWS_SQL})
 """
+
+INTERNAL_COLUMNS_DROPPED_SQL = """
+SELECT trx_id, trx_datetime, client_id, terminal_id, trx_amount, trx_seconds, is_fraud, on_weekend, on_night
+FROM training_history
+"""

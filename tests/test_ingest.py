@@ -116,3 +116,13 @@ def test_json_parse_lenient(spark):
     assert (out[1].TRX_ID, out[1].TRX_AMOUNT) == (11, 1.0)
     assert out[2].TRX_ID is None
     assert (out[3].TRX_ID, out[3].TRX_DATETIME) == (1700, -2)
+
+
+def test_drop_metadata_keeps_payload_and_ingest_time(spark, sf0001):
+    from cardwatch.plans import message_jobs
+
+    out = message_jobs.run_drop_metadata(spark, sf0001)
+    assert out.columns == ["msg_offset", "TRX_ID", "TRX_DATETIME", "CLIENT_ID", "TERMINAL_ID", "TRX_AMOUNT",
+                           "TRX_SECONDS", "IS_FRAUD", "ON_NIGHT", "at_timestamp"]
+    decoded = message_jobs.run_decode_message(spark, sf0001)
+    assert sorted(map(str, out.collect())) == sorted(map(str, decoded.collect()))

@@ -153,3 +153,14 @@ def test_streaming_ingest_fans_out_once(spark, workdir):
     assert sorted(r.TRX_ID for r in read_csv_archive(spark, f"{out}/archive").collect()) == [1, 2, 3, 4]
     assert read_published(spark, topic).count() == 4
     assert spark.read.parquet(f"{out}/quarantine").count() == 2
+
+
+def test_scored_projection_equals_stream(spark, sf0001):
+    from collections import Counter
+
+    from cardwatch.plans import stream_jobs
+
+    batch = stream_jobs.run_scored_projection(spark, sf0001)
+    stream = stream_jobs.run_stream_score(spark, sf0001).drop("msg_offset")
+    assert batch.columns == stream.columns
+    assert Counter(map(tuple, batch.collect())) == Counter(map(tuple, stream.collect()))
