@@ -27,6 +27,15 @@ def _relative_source(root: str):
     return F.regexp_extract(F.col("_metadata.file_path"), anchor, 1)
 
 
+def ensure_apart(landing: str, *outputs: str) -> None:
+    """Refuse output folders inside the landing folder: their files would be ingested again."""
+    root = local_path(landing).rstrip("/") + "/"
+    for out in outputs:
+        path = local_path(out).rstrip("/") + "/"
+        if path.startswith(root) or root.startswith(path):
+            raise ValueError(f"output folder {out!r} overlaps the landing folder {landing!r}")
+
+
 def line_stream(spark: SparkSession, root: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stream of ``(source, value)``: every line of every file below ``root``.
 
@@ -67,6 +76,7 @@ def csv_file_stream(
     Returns the sink read back.  Runs until caught up; running again on the
     same checkpoint reads only new files.
     """
+    ensure_apart(root, sink, checkpoint)
     lines = line_stream(spark, root, "*.csv", max_files).withColumnRenamed("value", "line")
     typed = non_blank_csv_lines(lines)
     run(typed.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
@@ -147,6 +157,7 @@ def csv_landing_to_topic(
     batch replaces its own output; the checkpoint keeps restarts from
     publishing a line twice.
     """
+    ensure_apart(root, out_dir, checkpoint, *([topic.folder] if topic.folder else []))
     lines = numbered_line_stream(spark, root, "*.csv")
 
     def write(batch: DataFrame, batch_id: int) -> None:

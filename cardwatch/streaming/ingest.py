@@ -19,7 +19,7 @@ from cardwatch.session import path_exists
 from cardwatch.sources.files import wire_projection
 from cardwatch.sources.landed import landed_records, split_typable
 from cardwatch.sources.topic import Topic, to_messages, publish
-from cardwatch.streaming.files import numbered_line_stream
+from cardwatch.streaming.files import ensure_apart, numbered_line_stream
 from cardwatch.streaming.runner import run
 
 TYPED_COLUMNS = ["source", "record_no", *WIRE_FIELDS, "ingest_ts"]
@@ -42,6 +42,7 @@ def ingest_stream(
     publishes each typed row to ``topic`` and shows the first rows of each
     batch on standard output.
     """
+    ensure_apart(root, out_dir, checkpoint, *([topic.folder] if topic.folder else []))
     lines = numbered_line_stream(spark, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:

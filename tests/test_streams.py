@@ -164,3 +164,14 @@ def test_scored_projection_equals_stream(spark, sf0001):
     stream = stream_jobs.run_stream_score(spark, sf0001).drop("msg_offset")
     assert batch.columns == stream.columns
     assert Counter(map(tuple, batch.collect())) == Counter(map(tuple, stream.collect()))
+
+
+def test_outputs_must_stay_out_of_the_landing_folder(spark, workdir):
+    import pytest
+
+    landing = f"{workdir}/landing"
+    land(landing, "a.csv", ["1,1000,1,2,5.5,7,0,1"])
+    with pytest.raises(ValueError):
+        SF.csv_file_stream(spark, landing, f"{landing}/archive", f"{workdir}/ck")
+    with pytest.raises(ValueError):
+        SF.csv_landing_to_topic(spark, landing, Topic(folder=f"{workdir}/topic"), f"{landing}/out", f"{workdir}/ck2")
