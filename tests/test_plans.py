@@ -89,3 +89,24 @@ def test_ingest_matches_sql(spark, sf001, workdir):
 
     typed = ingest.run_ingest_landed_deliveries(spark, sf001, workdir).drop("ingest_ts")
     assert mismatch(typed, sf001, ingest.TYPED_DELIVERY_RECORDS_SQL) is None
+
+
+def test_results_survive_repartitioning(spark, sf0001, workdir):
+    from cardwatch.operators import labels as L
+    from cardwatch.operators import payments as P
+
+    def tables(parts):
+        names = ("payments", "cardholders", "terminals", "terminal_watch", "client_watch")
+        return [spark.read.parquet(f"{sf0001}/{n}.parquet").repartition(parts) for n in names]
+
+    def labels(parts):
+        pay, _, _, tw, cw = tables(parts)
+        out = L.label_transactions(P.distinct_payments(pay), tw, cw)
+        return sorted(tuple(r) for r in out.select("payment_id", "n_picks", "trx_amount", "fraud_scenario").collect())
+
+    assert labels(1) == labels(7)
+    a = labelled_dataset.build_labelled_dataset(*tables(1), f"{workdir}/a")
+    b = labelled_dataset.build_labelled_dataset(*tables(5), f"{workdir}/b")
+    rows_a = sorted(tuple(r) for r in spark.read.parquet(a["labelled"]).collect())
+    rows_b = sorted(tuple(r) for r in spark.read.parquet(b["labelled"]).collect())
+    assert rows_a == rows_b
