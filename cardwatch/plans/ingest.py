@@ -141,12 +141,15 @@ tt AS (
 ), typed AS (
   SELECT source, CAST(record_no AS BIGINT) AS record_no, {typed_json("el")} FROM je
   UNION ALL
+  SELECT source, CAST(upto AS BIGINT), {", ".join(f"NULL AS {k}" for k in wire)} FROM ju WHERE arr IS NULL
+  UNION ALL
   SELECT source, record_no, {typed_either("obj", "message")} FROM tt
   UNION ALL
   SELECT source, CAST(record_no AS BIGINT), {typed_either("NULL", "t")} FROM cn WHERE t <> ''
 )
-SELECT * FROM typed WHERE TRX_ID IS NOT NULL AND TRX_AMOUNT IS NOT NULL
+SELECT * FROM typed
 """
 
 
-TYPED_DELIVERY_RECORDS_SQL = _typed_delivery_records_sql()
+DELIVERY_RECORDS_SQL = _typed_delivery_records_sql()
+TYPED_DELIVERY_RECORDS_SQL = f"SELECT * FROM ({DELIVERY_RECORDS_SQL}) WHERE TRX_ID IS NOT NULL AND TRX_AMOUNT IS NOT NULL"

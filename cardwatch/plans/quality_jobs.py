@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import model as M
+from cardwatch.plans.ingest import DELIVERY_RECORDS_SQL
 from cardwatch.plans.message_jobs import QUARANTINED_MESSAGES_SQL
 from cardwatch.plans.model_jobs import TRAINING_INPUT
 from cardwatch.plans.tables import table
+from cardwatch.sources.landed import landed_records
 from cardwatch.sources.messages import quarantine_bad_messages
 from cardwatch.sources.parallel import spread
 
@@ -82,6 +84,17 @@ def run_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_quarantine_summary_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and quarantined records per landed file, with the quarantined share."""
+    records = landed_records(spread(table(spark, tables_dir, "landed_lines")))
+    bad = F.col("TRX_ID").isNull() | F.col("TRX_AMOUNT").isNull()
+    return records.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(bad).alias("n_quarantined"),
+        F.try_divide(F.count_if(bad), F.count(F.lit(1))).alias("share"),
+    )
+
+
 # Expected-result SQL (DuckDB).
 
 QUARANTINE_SUMMARY_SQL = f"""
@@ -100,3 +113,10 @@ SELECT trx_days, count(*) AS n_payments, count(*) FILTER (WHERE is_fraud = 1.0)
        count(*) FILTER (WHERE fraud_scenario = 3) AS n_scenario_3
 FROM training_history GROUP BY trx_days
 """
+
+LANDED_QUARANTINE_SUMMARY_SQL = f"""
+SELECT source, count(*) AS n_records,
+       count(*) FILTER (WHERE TRX_ID IS NULL OR TRX_AMOUNT IS NULL) AS n_quarantined,
+       count(*) FILTER (WHERE TRX_ID IS NULL OR TRX_AMOUNT IS NULL) / count(*) AS share
+FROM ({DELIVERY_RECORDS_SQL}) GROUP BY source
+"""

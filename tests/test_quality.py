@@ -35,3 +35,8 @@ def test_daily_fraud_rate(spark, sf001):
 
 def test_quarantine_summary(spark, sf001):
     assert mismatch(quality_jobs.run_quarantine_summary(spark, sf001), sf001, quality_jobs.QUARANTINE_SUMMARY_SQL) is None
+
+
+def test_quarantine_summary_landed(spark, sf001):
+    got = quality_jobs.run_quarantine_summary_landed(spark, sf001)
+    assert mismatch(got, sf001, quality_jobs.LANDED_QUARANTINE_SUMMARY_SQL) is None
