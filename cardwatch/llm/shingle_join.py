@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.links import components
+from cardwatch.llm.links import components, shared_keys
 from cardwatch.llm.scratch import Scratch
 from cardwatch.llm.words import cut_words, mix, spans, text_blocks, window_hashes, window_starts
 
@@ -130,29 +130,6 @@ def _profiles(similarity: Fraction, width: int):
     return profile
 
 
-def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by key and node, those whose key several nodes have, each once."""
-    last_key = last_node = None
-    told = False  # whether the last row is written already
-    for batch in batches:
-        keys, nodes = (batch.column(i).to_numpy() for i in (0, 1))
-        if last_key is not None:
-            keys, nodes = np.concatenate([[last_key], keys]), np.concatenate([[last_node], nodes])
-        if not len(keys):
-            continue
-        same = keys[1:] == keys[:-1]
-        fresh = np.concatenate([[True], ~same | (nodes[1:] != nodes[:-1])])
-        carried = last_key is not None
-        keys, nodes = keys[fresh], nodes[fresh]
-        same = keys[1:] == keys[:-1]
-        shared = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-        ends_told = bool(shared[-1]) or (carried and told and len(keys) == 1)
-        if carried and told:
-            shared[0] = False
-        last_key, last_node, told = keys[-1], nodes[-1], ends_told
-        yield pa.RecordBatch.from_arrays([pa.array(keys[shared]), pa.array(nodes[shared])], names=["key", "node"])
-
-
 def _sets(width: int):
     """Mapper of texts to their sorted shingle ids, packed."""
 
@@ -213,10 +190,7 @@ def similar_sets(
     profiles = scratch.keep(
         texts.mapInArrow(_profiles(similarity, width), "doc_id long, n_shingles long, node long, keys array<long>")
     )
-    keys = profiles.select(F.explode("keys").alias("key"), "node")
-    shared = scratch.keep(
-        keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared_keys, "key long, node long")
-    )
+    shared = scratch.keep(shared_keys(profiles.select(F.explode("keys").alias("key"), "node")))
     popularity = shared.groupBy("node").agg(F.count("*").alias("shares"))
     hubs = (
         shared.join(popularity, "node")
