@@ -20,16 +20,23 @@ class Scratch:
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self.folder = fresh_folder(spark, label)
-        self._written = 0
+        self._tables: list[tuple[DataFrame, str]] = []
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Write ``frame`` and return it as read from the shared folder."""
-        path = f"{self.folder}/{self._written:03d}"
-        self._written += 1
+        path = f"{self.folder}/{len(self._tables):03d}"
         before = self.spark.conf.get(_SHUFFLE_CLEANUP, "false")
         self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
         try:
             frame.write.parquet(path)
         finally:
             self.spark.conf.set(_SHUFFLE_CLEANUP, before or "false")
-        return self.spark.read.schema(frame.schema).parquet(path)
+        kept = self.spark.read.schema(frame.schema).parquet(path)
+        self._tables.append((kept, path))
+        return kept
+
+    def drop(self, kept: DataFrame) -> None:
+        """Delete a table that this object wrote and that nothing will read again."""
+        written = next(path for table, path in self._tables if table is kept)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(written)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -4,8 +4,8 @@ Every document becomes a point of group counts: its shingles are hashed into gro
 Two sets that are similar enough differ in fewer shingles than there are groups, so
 they agree fully in some group. Groups of equal content therefore find every pair,
 as the leaves of a tree over the points would, but by an equi-join that Spark can
-spread. The summed minima of the counts then bound the overlap of a pair, and pairs
-that pass are verified on the sets.
+spread. The summed minima of coarser counts then bound the overlap of a pair, and
+pairs that pass are verified on the sets.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from math import ceil, exp, floor, sqrt
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.links import components, shared_keys
@@ -25,7 +25,8 @@ from cardwatch.llm.scratch import Scratch
 from cardwatch.llm.words import cut_words, mix, spans, text_blocks, window_hashes, window_starts
 
 _ID_BITS = 50
-_COUNT_GROUPS = 64
+_COUNT_GROUPS = 128
+_CLASS_MASK = 63
 
 
 def _differences(similarity: Fraction, total: int) -> int:
@@ -37,16 +38,17 @@ def size_classes(similarity: Fraction, largest: int) -> list[tuple[int, int, int
     """Classes of set sizes up to ``largest``: least size, end, groups, groups sure to agree.
 
     There are more groups than two similar sets of the class can differ in, with room
-    for the groups that a set leaves empty.
+    for groups that a set leaves empty.
     """
     classes, low = [], 1
     while low <= largest:
         high = max(low + 1, ceil(low * max(Fraction(7, 5), 1 / similarity)))
         differences = _differences(similarity, 2 * (high - 1))
         groups = differences + 1
-        if differences:
-            empty = groups * exp(-low / groups)
-            groups += ceil(empty + 6 * sqrt(empty) + 1)
+        for _ in range(10 if differences else 0):
+            load = float(similarity * low / groups)
+            empty = groups * exp(-load)
+            groups = differences + 1 + ceil(empty + 5 * sqrt(empty))
         classes.append((low, high, groups, groups - differences))
         low = high
     return classes
@@ -75,8 +77,9 @@ def _signed(values: np.ndarray) -> np.ndarray:
 def _group_keys(ids: np.ndarray, sizes: np.ndarray, groups: int, sure: int, salt: int):
     """Keys of the groups of consecutive sets; returns which groups count, and all keys.
 
-    Groups without a shingle say nothing. Only a set with so many of them that a
-    partner might agree in those alone has keys for them too.
+    Empty groups tell nothing. Only a set with so many of them that a partner might agree
+    in those alone has keys for them too. The last result is how many keys a partner
+    shares at least. The low bits of a key name the size class.
     """
     spread = mix(ids + np.uint64(salt))
     slot = (spread >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
@@ -84,9 +87,18 @@ def _group_keys(ids: np.ndarray, sizes: np.ndarray, groups: int, sure: int, salt
     content = np.zeros(len(sizes) * groups, np.uint64)
     np.add.at(content, slot, mix(spread))
     content = content.reshape(len(sizes), groups)
-    counted = content != 0
-    counted |= (groups - counted.sum(axis=1) >= sure)[:, None]
-    return counted, mix(content + mix(np.arange(groups, dtype=np.uint64) + np.uint64(salt << 32)))
+    counted = np.bincount(slot, minlength=content.size).reshape(content.shape) > 0
+    common = sure - (groups - counted.sum(axis=1))
+    counted |= (common < 1)[:, None]
+    keys = mix(content + mix(np.arange(groups, dtype=np.uint64) + np.uint64(salt << 32)))
+    return counted, keys & ~np.uint64(_CLASS_MASK) | np.uint64(salt), np.maximum(common, 1)
+
+
+def _set_names(text: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One number for each text that only texts with an equal set share."""
+    names = np.zeros(len(sizes), np.uint64)
+    np.add.at(names, text, mix(ids))
+    return _signed(mix(names + sizes.astype(np.uint64)) >> np.uint64(1))
 
 
 def _profiles(similarity: Fraction, width: int):
@@ -98,23 +110,26 @@ def _profiles(similarity: Fraction, width: int):
                 text, ids = shingle_sets(cut_words(data, offsets), width)
                 sizes = np.bincount(text, minlength=high - low)
                 begins = np.cumsum(sizes) - sizes
-                names = np.zeros(high - low, np.uint64)
-                np.add.at(names, text, mix(ids))
-                names = _signed(mix(names + sizes.astype(np.uint64)) >> np.uint64(1))
+                names = _set_names(text, ids, sizes)
                 # equal sets have equal keys, so one of them is enough here
                 fresh = np.zeros(high - low, bool)
                 fresh[np.unique(names, return_index=True)[1]] = True
                 owner, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+                common = np.ones((high - low, 2), np.int32)
                 classes = size_classes(similarity, 2 * int(sizes.max(initial=0)))
                 for number, (least, end, groups, sure) in enumerate(classes, 1):
                     chosen = np.flatnonzero(fresh & (sizes >= ceil(similarity * least)) & (sizes < end))
                     for part in np.array_split(chosen, len(chosen) * groups // 500_000 + 1):
                         if len(part):
                             own = ids[spans(begins[part], sizes[part])]
-                            counted, found = _group_keys(own, sizes[part], groups, sure, number)
+                            counted, found, least_common = _group_keys(own, sizes[part], groups, sure, number)
+                            common[part, number % 2] = least_common
                             owner.append(np.repeat(part, counted.sum(axis=1)))
                             keys.append(found[counted])
                 owner, keys = np.concatenate(owner), np.concatenate(keys)
+                counts = np.bincount(text * _COUNT_GROUPS + (ids % np.uint64(_COUNT_GROUPS)).astype(np.int64))
+                counts = np.append(counts, np.zeros((high - low) * _COUNT_GROUPS - len(counts), np.int64))
+                every = np.arange(0, len(counts) + 1, _COUNT_GROUPS, dtype=np.int32)
                 order = np.argsort(owner, kind="stable")
                 starts = np.searchsorted(owner[order], np.arange(high - low + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -123,8 +138,11 @@ def _profiles(similarity: Fraction, width: int):
                         pa.array(sizes.astype(np.int64)),
                         pa.array(names, mask=sizes == 0),
                         pa.ListArray.from_arrays(pa.array(starts), pa.array(_signed(keys[order]))),
+                        pa.ListArray.from_arrays(pa.array(every), pa.array(counts.astype(np.int32))),
+                        pa.array(common[:, 0]),
+                        pa.array(common[:, 1]),
                     ],
-                    names=["doc_id", "n_shingles", "node", "keys"],
+                    names=["doc_id", "n_shingles", "node", "keys", "counts", "even", "odd"],
                 )
 
     return profile
@@ -138,15 +156,22 @@ def _sets(width: int):
             for low, high, data, offsets in text_blocks(batch.column("text")):
                 text, ids = shingle_sets(cut_words(data, offsets), width)
                 bounds = np.searchsorted(text, np.arange(high - low + 1))
-                packed = [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
                 nodes = batch.column("node").slice(low, high - low)
-                yield pa.RecordBatch.from_arrays([nodes, pa.array(packed, pa.binary())], names=["node", "shingles"])
+                # a doc_id may stand for several texts, of which one has the set in question
+                own = _set_names(text, ids, np.diff(bounds)) == nodes.to_numpy()
+                packed = [ids[bounds[i] : bounds[i + 1]].tobytes() for i in np.flatnonzero(own)]
+                columns = [nodes.filter(pa.array(own)), pa.array(packed, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles"])
 
     return pack
 
 
 def _compare(similarity: Fraction):
-    """Mapper of (hub, node) pairs with both sets to what tells them apart."""
+    """Mapper of (hub, node) pairs with both sets to what tells them apart.
+
+    Only a node within twice the allowed distance of its hub may link to a node that is
+    linked to the hub, so the differences of others are left out.
+    """
     ratio = (1 - similarity) / (1 + similarity)
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,17 +182,30 @@ def _compare(similarity: Fraction):
                 added, lost = np.setdiff1d(b, a, assume_unique=True), np.setdiff1d(a, b, assume_unique=True)
                 apart = len(added) + len(lost)
                 linked = apart <= ratio * (len(a) + len(b))
+                near = apart <= 2 * (1 - similarity) * (len(a) + len(added))
                 # fewest differences that this node shares with any partner it may still link to
                 excess = apart - ratio * len(b)
                 shared = floor((excess + ratio * len(a)) / 2) + 1 if linked else ceil((excess - ratio * len(a)) / 2)
-                probes = np.concatenate([added, lost])[: max(0, apart - shared + 1)]
-                counts = np.bincount(b % _COUNT_GROUPS, minlength=_COUNT_GROUPS)
-                rows.append((hub, node, len(b), linked, np.concatenate([added, lost]), probes, counts))
-            yield pd.DataFrame(rows, columns=["hub", "node", "size", "linked", "apart", "probes", "counts"])
+                told = np.concatenate([added, lost]) if near else added[:0]
+                rows.append((hub, node, len(b), linked, near, told, max(0, apart - shared + 1) if near else 0))
+            yield pd.DataFrame(rows, columns=["hub", "node", "size", "linked", "near", "apart", "probes"])
 
     return compare
 
 
+_COMPARED = "hub long, node long, size long, linked boolean, near boolean, apart array<long>, probes int"
+
+
+def _bounded(pairs: DataFrame, points: DataFrame, similarity: Fraction) -> DataFrame:
+    """Of ``hub, node`` pairs, those whose summed minima allow the similarity."""
+    sides = {side: points.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("size", "counts"))) for side in ("hub", "node")}
+    least = F.zip_with("hub_counts", "node_counts", lambda x, y: F.least(x, y))
+    most = F.aggregate(least, F.lit(0), lambda x, y: x + y)
+    joined = pairs.join(sides["node"], "node").join(sides["hub"], "hub").withColumn("most", most)
+    enough = F.col("most") * similarity.denominator >= (F.col("hub_size") + F.col("node_size") - F.col("most")) * similarity.numerator
+    return joined.where(enough).select("hub", "node")
+
+
 def similar_sets(
     spark: SparkSession, documents: DataFrame, width: int = 5, similarity: Fraction | str = "4/5"
 ) -> DataFrame:
@@ -180,72 +218,87 @@ def similar_sets(
     texts link; a repeated doc_id counts as that many documents.
 
     Inside a group of equal content every member is compared with one hub, the member
-    that shares most groups with others. Members too far from the hub are compared with
-    those that share the same differences from it, so no link is lost and a group of
-    copies costs no comparison of all its pairs.
+    that shares most groups with others. Members near the hub but not linked to it are
+    compared with those that share the same differences from it, the few far ones with
+    each other. So no link is lost, and a group of copies costs no comparison of all its
+    pairs.
     """
     similarity = Fraction(similarity)
     scratch = Scratch(spark, "similar-sets")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiles = scratch.keep(
-        texts.mapInArrow(_profiles(similarity, width), "doc_id long, n_shingles long, node long, keys array<long>")
-    )
+    shape = "doc_id long, n_shingles long, node long, keys array<long>, counts array<int>, even int, odd int"
+    profiles = scratch.keep(texts.mapInArrow(_profiles(similarity, width), shape))
     shared = scratch.keep(shared_keys(profiles.select(F.explode("keys").alias("key"), "node")))
+    points = profiles.join(shared.select("node").distinct(), "node").groupBy("node")
+    columns = {"size": "n_shingles", "counts": "counts", "even": "even", "odd": "odd"}
+    columns = [F.max(column).alias(name) for name, column in columns.items()]
+    points = scratch.keep(points.agg(F.min("doc_id").alias("doc_id"), *columns))
+    keyed, profiles = profiles, scratch.keep(profiles.select("doc_id", "n_shingles", "node"))
+    scratch.drop(keyed)
+
+    shared = scratch.keep(_telling_keys(shared, points))
     popularity = shared.groupBy("node").agg(F.count("*").alias("shares"))
-    hubs = (
-        shared.join(popularity, "node")
-        .groupBy("key")
-        .agg(F.max(F.struct("shares", "node"))["node"].alias("hub"))
-    )
-    pairs = scratch.keep(shared.join(hubs, "key").where("hub <> node").select("hub", "node").distinct())
-
-    wanted = pairs.select("node").union(pairs.select("hub")).distinct()
-    holders = profiles.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    held = texts.join(holders, "doc_id").select("node", "text")
-    sets = scratch.keep(held.mapInArrow(_sets(width), "node long, shingles binary").dropDuplicates(["node"]))
-    both = pairs.join(sets.withColumnRenamed("shingles", "node_set"), "node").join(
-        sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_set")), "hub"
-    )
-    compared = scratch.keep(
-        both.mapInPandas(
-            _compare(similarity),
-            "hub long, node long, size long, linked boolean, apart array<long>, probes array<long>, counts array<long>",
-        )
-    )
-    links = compared.where("linked").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    links = links.union(_links_beside_hubs(compared, similarity))
-
-    grouped = components(spark, links)
-    documents = profiles.select("doc_id", "n_shingles", "node").join(grouped, "node", "left")
-    documents = documents.withColumn("label", F.coalesce("label", "node"))
+    hubs = shared.join(popularity, "node").groupBy("key").agg(F.max(F.struct("shares", "node"))["node"].alias("hub"))
+    starred = scratch.keep(shared.join(hubs, "key").where("hub <> node"))
+    near = max(Fraction(0), 2 * similarity - 1)
+    pairs = scratch.keep(_bounded(starred.select("hub", "node").distinct(), points, near))
+
+    wanted = texts.join(points.select("doc_id", "node"), "doc_id").select("node", "text")
+    sets = scratch.keep(wanted.mapInArrow(_sets(width), "node long, shingles binary").dropDuplicates(["node"]))
+    sets = {side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")) for side in ("hub", "node")}
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sets["node"], "node").join(sets["hub"], "hub")
+        return scratch.keep(both.mapInPandas(_compare(similarity), _COMPARED))
+
+    stars = compared(pairs)
+    known = stars.select("hub", "node", "linked", "near")
+    apart = starred.join(known, ["hub", "node"], "left").where(~F.coalesce("linked", F.lit(False)))
+    far = apart.where(~F.coalesce("near", F.lit(False))).select("key", F.col("node").alias("far"))
+    others = far.join(apart.select("key", "node"), "key").where("far <> node")
+    others = others.select(F.greatest("far", "node").alias("hub"), F.least("far", "node").alias("node")).distinct()
+    others = compared(scratch.keep(_bounded(others, points, similarity)))
+
+    links = stars.union(others).where("linked").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    grouped = components(spark, links.union(_links_beside_hubs(stars.where("near"), similarity)))
+    documents = profiles.join(grouped, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = documents.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
     return documents.join(smallest, "label", "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
     )
 
 
+def _telling_keys(shared: DataFrame, points: DataFrame) -> DataFrame:
+    """Leave out each node's most common keys, as many as any partner shares besides one.
+
+    A common phrase can fill a group alone, so many nodes that aren't similar share it.
+    """
+    sizes = shared.groupBy("key").agg(F.count("*").alias("nodes"))
+    parity = F.col("key").bitwiseAND(1)
+    common = F.when(parity == 0, F.col("even")).otherwise(F.col("odd"))
+    order = Window.partitionBy("node", parity).orderBy(F.desc("nodes"), "key")
+    ranked = shared.join(sizes, "key").join(points.select("node", "even", "odd"), "node")
+    return ranked.withColumn("place", F.row_number().over(order)).where(F.col("place") >= common).select("key", "node")
+
+
 def _links_beside_hubs(compared: DataFrame, similarity: Fraction) -> DataFrame:
-    """Links of nodes that are not linked to a hub, found by the differences they share."""
-    up, down = similarity.numerator, similarity.denominator
+    """Links of nodes near a hub but not linked to it, found by the differences they share."""
+    probe = F.explode(F.slice("apart", F.lit(1), F.col("probes"))).alias("probe")
     loose = compared.where("not linked")
     pairs = (
-        loose.select("hub", F.col("node").alias("a"), F.explode("probes").alias("probe"))
-        .join(compared.select("hub", F.col("node").alias("b"), F.explode("probes").alias("probe")), ["hub", "probe"])
+        loose.select("hub", F.col("node").alias("a"), probe)
+        .join(compared.select("hub", F.col("node").alias("b"), probe), ["hub", "probe"])
         .where("a <> b")
         .select("hub", "a", "b")
         .distinct()
     )
-    names = ["size", "apart", "counts"]
-    left = loose.select("hub", F.col("node").alias("a"), *(F.col(n).alias(f"a_{n}") for n in names))
-    right = compared.select("hub", F.col("node").alias("b"), *(F.col(n).alias(f"b_{n}") for n in names))
+    left = loose.select("hub", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("apart").alias("a_apart"))
+    right = compared.select("hub", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("apart").alias("b_apart"))
     total = F.col("a_size") + F.col("b_size")
-    bound = F.aggregate(F.zip_with("a_counts", "b_counts", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda x, y: x + y)
     common = F.size(F.array_intersect("a_apart", "b_apart"))
-    overlap = (total - F.size("a_apart") - F.size("b_apart") + 2 * common) / 2
-    candidates = pairs.join(left, ["hub", "a"]).join(right, ["hub", "b"])
-    for both in (bound, overlap):
-        candidates = candidates.where(both * down >= (total - both) * up)
-    return candidates.select("a", "b")
+    both = (total - F.size("a_apart") - F.size("b_apart") + 2 * common) / 2
+    enough = both * similarity.denominator >= (total - both) * similarity.numerator
+    return pairs.join(left, ["hub", "a"]).join(right, ["hub", "b"]).where(enough).select("a", "b")
 
 
 def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
