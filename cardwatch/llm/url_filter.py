@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardwatch.llm.scratch import Scratch
+
 #: Verdict by rule; a rule is a host and the start of a path.
 RULES = {
     "org/": "allow",
@@ -37,21 +39,23 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def path_templates(nodes: DataFrame) -> DataFrame:
+def path_templates(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Turn the segments of each host's paths into templates, level by level.
 
     ``nodes`` has ``host``, ``segments`` and ``urls``. A place under which more than
     ``MOST_BRANCHES`` different segments follow is variable: they become one ``*``.
     """
-    nodes = nodes.withColumn("template", F.lit(""))
+    nodes = scratch.keep(nodes.withColumn("template", F.lit("")))
     for level in range(1, DEPTH + 1):
         segment = F.get("segments", F.lit(level - 1))
         nodes = nodes.withColumn("segment", segment)
         branches = nodes.groupBy("host", "template").agg(F.approx_count_distinct("segment", 0.02).alias("branches"))
         name = F.when(F.col("branches") > MOST_BRANCHES, F.lit("*")).otherwise(F.col("segment"))
         step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), name))
-        nodes = nodes.join(branches, ["host", "template"]).withColumn("template", F.concat("template", step)).drop("branches")
-    return nodes.drop("segment")
+        nodes = nodes.join(branches, ["host", "template"]).withColumn("template", F.concat("template", step))
+        # each level reads the one before twice, so it is stored
+        nodes = scratch.keep(nodes.drop("branches", "segment"))
+    return nodes
 
 
 def template_verdicts(nodes: DataFrame) -> DataFrame:
@@ -106,8 +110,9 @@ def judge_urls(
     nodes = split.groupBy("host", "segments").agg(
         F.count_if(F.col("ruled") == "allow").alias("allowed"), F.count_if(F.col("ruled") == "block").alias("blocked")
     )
-    nodes = path_templates(nodes)
-    judged = nodes.join(template_verdicts(nodes), ["host", "template"]).select("host", "segments", "blocked_share")
+    scratch = Scratch(pages.sparkSession, "url-filter")
+    nodes = path_templates(nodes, scratch)
+    judged = nodes.join(scratch.keep(template_verdicts(nodes)), ["host", "template"]).select("host", "segments", "blocked_share")
     by_method = F.when(F.col("blocked_share") >= least_purity, "block").otherwise("allow")
     return split.join(judged, ["host", "segments"]).select(
         id_column,
