@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.scratch import Scratch
-from cardwatch.llm.vectors import centres, nearest, packed, sample_matrix, usable_vectors
+from cardwatch.llm.vectors import centres, nearest, packed, sample_matrix, shape, usable_vectors
 
 SAMPLE_ROWS = 20_000
-LEAF_ROWS = 64
+LEAF_ROWS = 256
 BRANCHES = 8
 CALIBRATION_QUERIES = 256
 
@@ -121,7 +121,7 @@ def nearest_vectors(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    recall: float = 0.98,
+    recall: float = 0.97,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -150,15 +150,15 @@ def nearest_vectors(
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                yield frame.assign(cell=tree.leaf_of(np.stack(frame.vector.to_numpy())))
+                yield frame.assign(cell=tree.leaf_of(np.array(list(frame.vector), np.float64)))
 
-    placed = scratch.keep(rows.mapInPandas(place, "id long, vector array<double>, cell long"))
+    placed = scratch.keep(rows.mapInPandas(place, shape(rows, "cell long")))
     sizes = {r.cell: r["count"] for r in placed.groupBy("cell").count().collect()}
 
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             owner, cells = [], []
-            for position, query in enumerate(frame.vector):
+            for position, query in enumerate(np.array(list(frame.vector), np.float64)):
                 candidates = 0
                 for place, cell in enumerate(tree.visit(query)):
                     if place >= visits and candidates > k:
@@ -169,7 +169,7 @@ def nearest_vectors(
                         cells.append(cell)
             yield frame.iloc[owner].assign(cell=np.array(cells, np.int64))
 
-    routed = scratch.keep(asked.mapInPandas(route, "id long, vector array<double>, cell long"))
+    routed = scratch.keep(asked.mapInPandas(route, shape(asked, "cell long")))
     loads = {r.cell: r["count"] for r in routed.groupBy("cell").count().collect()}
     pairs = packed(placed, sizes, "rows").join(packed(routed, loads, "queries"), "cell").select("queries", "rows")
     found = pairs.mapInPandas(_best(k), "query_id long, vec_id long, score double")

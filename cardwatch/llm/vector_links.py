@@ -1,14 +1,14 @@
 """Near-duplicate embeddings: all pairs above a cosine, found over an inverted multi-index.
 
 Each half of a unit vector has its own codebook; the pair of nearest centres is the
-vector's cell. A vector that is near enough to a query can only lie in cells whose
-borders are near enough to it, so the cells are taken in the order of that distance up
-to the search radius. That reaches every link.
+vector's cell. A query visits cells in the order of the summed distances of its halves
+to their centres, as many as are measured to hold nearly all vectors at the cosine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import sqrt
 
 import numpy as np
 import pandas as pd
@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.links import components
 from cardwatch.llm.scratch import Scratch
-from cardwatch.llm.vectors import centres, is_usable, nearest, packed, sample_matrix, squared_distances, usable_vectors
+from cardwatch.llm.vectors import centres, is_usable, nearest, packed, sample_matrix, shape, squared_distances, usable_vectors
 
 SAMPLE_ROWS = 20_000
-CODES = 24
+MOST_CODES = 64
+#: Vectors that a cell holds on average, as long as the codebooks can grow.
+CELL_ROWS = 512
+#: Share of vectors just at the cosine that lie in visited cells; nearer ones are missed less.
+RECALL = 0.998
 
 
 def _unit(vectors) -> np.ndarray:
@@ -32,29 +36,35 @@ def _unit(vectors) -> np.ndarray:
 class ProductGrid:
     """Codebooks of both vector halves and the cells their pairs form."""
 
-    def __init__(self, sample: np.ndarray):
-        self.half = sample.shape[1] // 2
-        self.books = [centres(part, CODES) for part in self._halves(sample)]
-        self.gaps = [np.sqrt(squared_distances(book, book)) for book in self.books]
+    def __init__(self, sample: np.ndarray, codes: int):
+        self.half, self.codes = sample.shape[1] // 2, codes
+        self.books = [centres(part, codes) for part in self._halves(sample)]
 
     def _halves(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return points[:, : self.half], points[:, self.half :]
 
     def cells(self, points: np.ndarray) -> np.ndarray:
         first, second = (nearest(part, book) for part, book in zip(self._halves(points), self.books, strict=True))
-        return first * CODES + second
+        return first * self.codes + second
 
-    def near_cells(self, points: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Point positions and cells whose region comes within ``radius`` of the point."""
-        borders = []
-        for part, book, gaps in zip(self._halves(points), self.books, self.gaps, strict=True):
-            away = squared_distances(part, book)
-            own = away.argmin(axis=1)
-            between = gaps[own]
-            beyond = away - away[np.arange(len(own)), own][:, None]
-            borders.append(np.divide(beyond, 2 * between, out=np.zeros_like(away), where=between > 0) ** 2)
-        at, first, second = np.nonzero(borders[0][:, :, None] + borders[1][:, None, :] <= radius**2 + 1e-9)
-        return at, first * CODES + second
+    def traversal(self, points: np.ndarray) -> np.ndarray:
+        """All cells for each point, the nearest first."""
+        first, second = (squared_distances(part, book) for part, book in zip(self._halves(points), self.books, strict=True))
+        order = (first[:, :, None] + second[:, None, :]).reshape(len(points), -1).argsort(axis=1, kind="stable")
+        return order // second.shape[1] * self.codes + order % second.shape[1]
+
+    def calibrate(self, points: np.ndarray, cosine: float, recall: float = RECALL) -> int:
+        """Fewest cells to visit so that ``recall`` of all vectors at ``cosine`` lie in them.
+
+        The vectors are the sample's own, each turned by that angle in a random direction.
+        """
+        points = points[:2048]
+        aside = np.random.default_rng(9).normal(size=points.shape)
+        aside -= (aside * points).sum(axis=1, keepdims=True) * points
+        aside /= np.maximum(np.sqrt((aside**2).sum(axis=1, keepdims=True)), 1e-300)
+        turned = cosine * points + np.sqrt(1 - cosine**2) * aside
+        places = (self.traversal(points) == self.cells(turned)[:, None]).argmax(axis=1)
+        return int(np.quantile(places, recall, method="higher")) + 1
 
 
 def _spread_labels(linked: np.ndarray) -> np.ndarray:
@@ -105,7 +115,8 @@ def linked_vectors(
     Returns one row per input row: the id, ``n_links`` (other rows linked directly),
     ``component_id`` (smallest id reachable over links) and ``kept`` (it is that id).
     Vectors that are null, zero or hold null or non-finite components link with
-    nothing. Equal vectors are compared once and counted as often as they occur. All
+    nothing. No link is below the cosine; ``RECALL`` bounds those that the search misses.
+    Equal vectors are compared once and counted as often as they occur. All
     vectors must have one length.
     """
     scratch = Scratch(spark, "linked-vectors")
@@ -117,28 +128,30 @@ def linked_vectors(
         return ids.withColumns(
             {"n_links": F.lit(0).cast("long"), "component_id": F.col(id_column), "kept": F.col(id_column).isNotNull()}
         )
-    grid = ProductGrid(_unit(sample_matrix(distinct, count, SAMPLE_ROWS)))
-    radius = float(np.sqrt(2 - 2 * cosine))
+    sample = _unit(sample_matrix(distinct, count, SAMPLE_ROWS))
+    grid = ProductGrid(sample, max(2, min(MOST_CODES, round(sqrt(count / CELL_ROWS)))))
+    visits = grid.calibrate(sample, cosine)
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
                 yield frame.assign(cell=grid.cells(_unit(frame.vector)))
 
-    shape = "vector array<double>, id long, copies long, cell long"
-    placed = scratch.keep(distinct.mapInPandas(place, shape))
+    columns = shape(distinct, "copies long", "cell long")
+    distinct = distinct.select("id", "vector", "copies")
+    placed = scratch.keep(distinct.mapInPandas(place, columns))
     sizes = {r.cell: r["count"] for r in placed.groupBy("cell").count().collect()}
-    filled = np.isin(np.arange(CODES**2), list(sizes))
+    filled = np.isin(np.arange(grid.codes**2), list(sizes))
 
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for low in range(0, len(frame), 1024):
                 part = frame.iloc[low : low + 1024]
-                at, cells = grid.near_cells(_unit(part.vector), radius)
-                real = filled[cells]
-                yield part.iloc[at[real]].assign(cell=cells[real])
+                cells = grid.traversal(_unit(part.vector))[:, :visits]
+                at, place = np.nonzero(filled[cells])
+                yield part.iloc[at].assign(cell=cells[at, place])
 
-    routed = scratch.keep(distinct.mapInPandas(route, shape))
+    routed = scratch.keep(distinct.mapInPandas(route, columns))
     loads = {r.cell: r["count"] for r in routed.groupBy("cell").count().collect()}
     blocks = packed(placed, sizes, "rows", "copies").join(packed(routed, loads, "queries"), "cell")
     found = scratch.keep(blocks.select("queries", "rows").mapInPandas(_linked(cosine), "a long, b long, links long"))

@@ -18,12 +18,17 @@ def is_usable(id_column: str, vector_column: str) -> Column:
 
 
 def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """Usable rows as ``id, vector``, in double precision."""
+    """Usable rows as ``id, vector``."""
     return vectors.where(is_usable(id_column, vector_column)).select(
-        F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")
+        F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")
     )
 
 
+def shape(rows: DataFrame, *more: str) -> str:
+    """Schema of mapped rows: the id, the vector as it is stored, and ``more`` columns."""
+    return ", ".join(["id long", f"vector {rows.schema['vector'].dataType.simpleString()}", *more])
+
+
 def sample_matrix(rows: DataFrame, count: int, limit: int) -> np.ndarray:
     """About ``limit`` vectors at most, evenly drawn, to fit an index on."""
     drawn = rows if count <= limit else rows.where(F.pmod(F.xxhash64("id"), F.lit(count)) < limit)
