@@ -243,7 +243,8 @@ def similar_sets(
     near = max(Fraction(0), 2 * similarity - 1)
     pairs = scratch.keep(_bounded(starred.select("hub", "node").distinct(), points, near))
 
-    wanted = texts.join(points.select("doc_id", "node"), "doc_id").select("node", "text")
+    paired = starred.select("node").union(starred.select("hub")).distinct()
+    wanted = texts.join(points.join(paired, "node").select("doc_id", "node"), "doc_id").select("node", "text")
     sets = scratch.keep(wanted.mapInArrow(_sets(width), "node long, shingles binary").dropDuplicates(["node"]))
     sets = {side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")) for side in ("hub", "node")}
 
