@@ -21,6 +21,8 @@ SECONDS_PER_DAY = 86400
 NIGHT_END_HOUR = 7  # night runs from 00:00:00 up to, not including, 07:00:00
 
 TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Epoch milliseconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.999.
+TEXT_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
@@ -66,8 +68,12 @@ def day_second_offsets(ts, origin: datetime = DATASET_ORIGIN) -> tuple[Column, C
 
 
 def epoch_ms_to_datetime(ms) -> Column:
-    """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` text; milliseconds are cut."""
-    return F.date_format(F.timestamp_millis(_col(ms).cast("long")), TEXT_FORMAT)
+    """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` text; milliseconds are cut.
+
+    Times outside the years 1 to 9999 have no such text and give null.
+    """
+    millis = _col(ms).cast("long")
+    return F.date_format(F.timestamp_millis(F.when(millis.between(*TEXT_RANGE_MS), millis)), TEXT_FORMAT)
 
 
 def datetime_to_epoch_ms(ts) -> Column:

@@ -38,7 +38,7 @@ def run_holdout_evaluation(spark: SparkSession, tables_dir: str, features: list[
     names = M.model_features(model) + ["is_fraud"]
     usable, _ = M.split_complete(test, names)
     scored = M.score(model, usable).withColumn("is_fraud", F.col("is_fraud").cast("double"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="is_fraud", metricName="areaUnderROC").evaluate(scored)
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="is_fraud", metricName="areaUnderROC", numBins=0).evaluate(scored)
     hit = (F.col("prediction") == 1.0) & (F.col("is_fraud") == 1.0)
     counts = scored.agg(
         F.count(F.lit(1)).alias("n_test"),

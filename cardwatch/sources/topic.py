@@ -99,7 +99,7 @@ def subscribe(spark: SparkSession, topic: Topic, max_per_trigger: int | None = N
             .option("kafka.bootstrap.servers", topic.servers)
             .option("subscribe", topic.name)
             .option("startingOffsets", "earliest")
-            .option("failOnDataLoss", "false")
+            .option("failOnDataLoss", "true")
             .options(**topic.options)
         )
         if max_per_trigger:

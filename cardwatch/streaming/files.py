@@ -24,7 +24,9 @@ from cardwatch.streaming.runner import run
 def _relative_source(root: str):
     """The file path below ``root``, taken from the file-source metadata."""
     anchor = re.escape(local_path(root).rstrip("/")) + "/(.*)$"
-    return F.regexp_extract(F.col("_metadata.file_path"), anchor, 1)
+    # the path comes as a URI, in which a plus sign stands for itself
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, anchor, 1)
 
 
 def ensure_apart(landing: str, *outputs: str) -> None:
@@ -62,7 +64,7 @@ def numbered_line_stream(spark: SparkSession, root: str, glob: str | None = None
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     raw = reader.text(root, wholetext=True)
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     return raw.select(
         _relative_source(root).alias("source"), F.posexplode(F.split(body, r"\r?\n", -1)).alias("__pos", "line")
     ).select("source", (F.col("__pos") + 1).cast("long").alias("line_no"), "line")
