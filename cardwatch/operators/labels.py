@@ -13,11 +13,10 @@ day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.amounts import unit_hash
-from cardwatch.operators.joins import join_small
 from cardwatch.operators.numbering import rank_within_groups, sequential_ids
 
 HIGH_AMOUNT_THRESHOLD = 300.0
@@ -49,7 +48,7 @@ def terminal_window_join(payments: DataFrame, terminal_watch: DataFrame, days: i
     or repeated listings appears once.
     """
     covered = _window_days(terminal_watch, "terminal_id", days).select("terminal_id", "trx_days").distinct()
-    return join_small(payments, covered, ["terminal_id", "trx_days"], "left_semi")
+    return payments.join(covered, ["terminal_id", "trx_days"], "left_semi")
 
 
 def with_terminal_flag(payments: DataFrame, terminal_watch: DataFrame, days: int = TERMINAL_WINDOW_DAYS) -> DataFrame:
@@ -60,7 +59,7 @@ def with_terminal_flag(payments: DataFrame, terminal_watch: DataFrame, days: int
         .distinct()
         .withColumn("r2", F.lit(True))
     )
-    out = join_small(payments, covered, ["terminal_id", "trx_days"], "left")
+    out = payments.join(covered, ["terminal_id", "trx_days"], "left")
     return out.withColumn("r2", F.coalesce(F.col("r2"), F.lit(False)))
 
 
@@ -70,7 +69,7 @@ def client_window_join(payments: DataFrame, client_watch: DataFrame, days: int =
     ``watch_day <= trx_days < watch_day + days`` for the payer's card.
     """
     covered = _window_days(client_watch, "client_id", days)
-    return join_small(payments, covered, ["client_id", "trx_days"], "inner")
+    return payments.join(covered, ["client_id", "trx_days"], "inner")
 
 
 def exact_fraction_sample(pool: DataFrame, divisor: int = PICK_DIVISOR, group: str = "watch_day", key: str = "payment_id") -> DataFrame:
@@ -194,8 +193,8 @@ def daily_watchlist(
     """Draw, for each day 0..max_day, a fixed number of distinct terminals and card holders.
 
     Returns ``(entity, watch_day, entity_id)``.  Each entity table is ranked once
-    in the order of a hash of its ids; day ``d`` then takes ``n`` consecutive
-    ranks (wrapping around) starting at a position hashed from ``d``.  The draw
+    in the order of a hash of its ids; each day then draws ``n`` distinct ranks
+    hashed from the day, every set of ranks being as likely as any other.  The draw
     depends only on the day and the ids, never on partitioning, and the work is
     one sort of each entity table plus a tiny ``days x n`` lookup - no cross
     product of days and entities.
@@ -216,15 +215,17 @@ def _draw(tag: str, ids: DataFrame, last_day, per_day: int) -> DataFrame:
     n_entities = entities.select(F.count(F.lit(1))).scalar()
     spark = ids.sparkSession
     days = spark.range(1).select(F.explode(F.sequence(F.lit(0), last_day)).alias("watch_day"))
-    take = F.least(F.lit(per_day).cast("long"), n_entities)
-    start = F.floor(unit_hash(F.lit(tag), F.col("watch_day")) * n_entities).cast("long")
-    slots = days.where(n_entities > 0).select(
-        "watch_day",
-        F.explode(F.sequence(F.lit(0).cast("long"), take - F.lit(1))).alias("__j"),
-        start.alias("__start"),
-        n_entities.alias("__n"),
-    ).select("watch_day", F.pmod(F.col("__start") + F.col("__j"), F.col("__n")).alias("__rank"))
-    picked = join_small(ranked, slots, "__rank", "inner")
+    # one step per pick: a random rank up to the step's own, or that rank if taken already
+    steps = F.sequence(F.greatest(F.col("__n") - F.lit(per_day), F.lit(0)).cast("long"), F.col("__n") - F.lit(1))
+
+    def pick(chosen: Column, step: Column) -> Column:
+        drawn = F.floor(unit_hash(F.lit(tag), F.col("watch_day"), step) * (step + F.lit(1))).cast("long")
+        return F.array_append(chosen, F.when(F.array_contains(chosen, drawn), step).otherwise(drawn))
+
+    slots = days.select("watch_day", n_entities.alias("__n")).where("__n > 0").select(
+        "watch_day", F.explode(F.aggregate(steps, F.array().cast("array<bigint>"), pick)).alias("__rank")
+    )
+    picked = ranked.join(slots, "__rank")
     return picked.select(
         F.lit(tag).alias("entity"), F.col("watch_day").cast("int").alias("watch_day"), F.col("entity_id").cast("long")
     )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.amounts import round_amount, unit_hash
 from cardwatch.functions.time import DATASET_ORIGIN, SECONDS_PER_DAY, night_flag, offset_to_datetime
-from cardwatch.operators.joins import join_small
 from cardwatch.operators.numbering import sequential_ids, sequential_ids_by_key
 
 
@@ -46,7 +45,7 @@ def repair_negative_amount(payments: DataFrame, cardholders: DataFrame) -> DataF
     becomes null.  Adds ``trx_amount_in`` (the input) and ``repaired``.
     """
     profiles = cardholders.select("client_id", F.col("average_amount").alias("__avg"))
-    joined = join_small(payments, profiles, "client_id", "left")
+    joined = payments.join(profiles, "client_id", "left")
     return repair_with_average(joined, "__avg").drop("__avg")
 
 

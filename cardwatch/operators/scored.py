@@ -16,13 +16,14 @@ PANEL_FIELDS = ["client_id", "terminal_id", "trx_amount", "on_night", "predictio
 PANEL_ROW_CAPS = {"1": 500, "2": 100, "3": 100, "4": 100}
 
 
-def current_documents(log: DataFrame, key: str = "trx_id", order: str = "doc_seq") -> DataFrame:
+def current_documents(log: DataFrame, key: str = "trx_id", order: str | list[str] = "doc_seq") -> DataFrame:
     """The newest write of every key: all columns of its row with the highest ``order``.
 
     Planned as one shuffle by key with a per-key top-1 applied before the
     shuffle as well, and columns the caller never reads are pruned at the scan.
     """
-    newest_first = Window.partitionBy(key).orderBy(F.col(order).desc())
+    order = [order] if isinstance(order, str) else order
+    newest_first = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
     return log.withColumn("__rank", F.row_number().over(newest_first)).where(F.col("__rank") == 1).drop("__rank")
 
 
@@ -62,13 +63,16 @@ def night_count_by_client(current: DataFrame) -> DataFrame:
     return current.groupBy("client_id").agg(F.count_if(F.col("on_night") == 1).cast("long").alias("night_count"))
 
 
-def fraud_dashboard(current: DataFrame) -> DataFrame:
+def fraud_dashboard(current: DataFrame, predicate: Column | None = None) -> DataFrame:
     """All four panels in one aggregation: ``(panel, group_id, value)``.
 
+    ``predicate`` is the filter the panels share; it sees current documents only.
+
     Grouping sets by card holder and by terminal share a single scan and a
     single shuffle of the current documents.
     """
-    agg = current.groupingSets([["client_id"], ["terminal_id"]], "client_id", "terminal_id").agg(
+    rows = current if predicate is None else current.where(predicate)
+    agg = rows.groupingSets([["client_id"], ["terminal_id"]], "client_id", "terminal_id").agg(
         F.avg("prediction").alias("p1"),
         F.max("trx_amount").alias("p2"),
         F.avg("trx_amount").alias("p3"),

@@ -4,8 +4,8 @@ A bare distance predicate plans as a nested loop over every holder and every
 terminal.  Instead, both sides are keyed by a grid cell of side ``radius``;
 each terminal is copied into the 3 x 3 block of cells around its own, so a
 plain equi-join on the cell finds every candidate and the exact distance test
-removes the rest.  The terminal table is a fixed-size dimension and is
-broadcast once its size is checked.
+removes the rest.  Whether a side is broadcast is left to Spark, which knows
+the measured sizes.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.geometry import euclidean_distance
-from cardwatch.operators.joins import join_small
 
 DEFAULT_RADIUS = 5.0
 _HOLDER_COLUMNS = ("x_client_coordinate", "y_client_coordinate", "average_amount")
@@ -54,7 +53,7 @@ def radius_join(cardholders: DataFrame, terminals: DataFrame, radius: float = DE
             (_cell("y_terminal_coordinate", radius) + F.col("__dy")).alias("cy"),
         )
     )
-    pairs = join_small(holders, spread, ["cx", "cy"])
+    pairs = holders.join(spread, ["cx", "cy"])
     dist = euclidean_distance("x_client_coordinate", "y_client_coordinate", "x_terminal_coordinate", "y_terminal_coordinate")
     return pairs.select("client_id", "terminal_id", dist.alias("distance")).where(F.col("distance") < F.lit(float(radius)))
 
@@ -79,7 +78,7 @@ def with_positions(payments: DataFrame, cardholders: DataFrame, terminals: DataF
     """
     homes = cardholders.select("client_id", *[c for c in cardholders.columns if c != "client_id" and c in _HOLDER_COLUMNS])
     spots = terminals.select("terminal_id", "x_terminal_coordinate", "y_terminal_coordinate")
-    return join_small(join_small(payments, spots, "terminal_id", how), homes, "client_id", how)
+    return payments.join(spots, "terminal_id", how).join(homes, "client_id", how)
 
 
 def payment_distance(payments: DataFrame, cardholders: DataFrame, terminals: DataFrame) -> DataFrame:

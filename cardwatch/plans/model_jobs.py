@@ -21,9 +21,12 @@ def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "training_history").select(*TRAINING_INPUT)
 
 
-def run_assemble_features(spark: SparkSession, tables_dir: str, features: list[str] | None = None) -> DataFrame:
-    """Feature vectors of the training rows; rows with a null feature are quarantined."""
-    assembled, _quarantine = M.assemble_features(_training(spark, tables_dir), features)
+def run_assemble_features(
+    spark: SparkSession, tables_dir: str, features: list[str] | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Feature vectors of the training rows; rows with a null feature are stored in ``quarantine``."""
+    assembled, incomplete = M.assemble_features(_training(spark, tables_dir), features)
+    incomplete.write.mode("overwrite").parquet(quarantine or fresh_folder(spark, "incomplete-rows"))
     return M.features_as_array(assembled.select("trx_id", "features"))
 
 

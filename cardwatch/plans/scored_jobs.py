@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardwatch.operators import scored as R
 from cardwatch.plans.tables import table
@@ -34,9 +34,9 @@ def run_night_count_by_client(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.night_count_by_client(_current(spark, tables_dir))
 
 
-def run_fraud_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All four panels over every current document."""
-    return R.fraud_dashboard(_current(spark, tables_dir))
+def run_fraud_dashboard(spark: SparkSession, tables_dir: str, predicate: Column | None = None) -> DataFrame:
+    """All four panels over the current documents that meet ``predicate`` (default: all)."""
+    return R.fraud_dashboard(_current(spark, tables_dir), predicate)
 
 
 def run_dashboard_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,9 +32,6 @@ WIRE_TYPES = {
 
 WIRE_SCHEMA = T.StructType([T.StructField(n, WIRE_TYPES[n], True) for n in WIRE_FIELDS])
 
-# One decoded message of the payments topic: the wire fields plus the ingest time.
-MESSAGE_SCHEMA = T.StructType(list(WIRE_SCHEMA.fields) + [T.StructField("@timestamp", T.TimestampType(), True)])
-
 # The eleven-column training layout, bound by position when read from CSV.
 TRAINING_COLUMNS = [
     "TRX_ID",
@@ -65,19 +62,6 @@ TRAINING_SCHEMA = T.StructType(
     ]
 )
 
-# Columns of a scored row as the keyed index stores it.
-SCORED_COLUMNS = [
-    "TRX_ID",
-    "TRX_DATETIME",
-    "CLIENT_ID",
-    "TERMINAL_ID",
-    "TRX_AMOUNT",
-    "TRX_SECONDS",
-    "ON_NIGHT",
-    "ingest_ts",
-    "prediction",
-]
-
 # Columns the simulator keeps internally and never publishes or trains on.
 INTERNAL_COLUMNS = ["TRX_DAYS", "FRAUD_SCENARIO"]
 

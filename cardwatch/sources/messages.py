@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cardwatch.schemas import MESSAGE_SCHEMA, WIRE_FIELDS
+from cardwatch.schemas import WIRE_FIELDS, WIRE_SCHEMA
 from cardwatch.sources.records import is_json_object
 
 DECODED_FIELDS = WIRE_FIELDS + ["at_timestamp"]
 
+# The ingest time is read as text: read as a time, a bare number would count as seconds.
+_MESSAGE = T.StructType([*WIRE_SCHEMA.fields, T.StructField("@timestamp", T.StringType())])
+
 
 def _strict_object(text: Column) -> Column:
     """The body as one JSON object, or null if it holds anything else beside it.
@@ -26,7 +30,7 @@ def _strict_object(text: Column) -> Column:
     """
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", options)
-    return F.when(F.size(alone) == 1, F.from_json(text, MESSAGE_SCHEMA, options))
+    return F.when(F.size(alone) == 1, F.from_json(text, _MESSAGE, options))
 
 
 def decode_message(messages: DataFrame, keep: list[str] | None = None, value: str = "value") -> DataFrame:
@@ -45,7 +49,7 @@ def decode_message(messages: DataFrame, keep: list[str] | None = None, value: st
     return staged.select(
         *keep,
         *[decoded[n].alias(n) for n in WIRE_FIELDS],
-        decoded["@timestamp"].alias("at_timestamp"),
+        F.when(decoded["@timestamp"].rlike(r"^\d{4}-\d"), decoded["@timestamp"].try_cast("timestamp")).alias("at_timestamp"),
     )
 
 

@@ -41,9 +41,17 @@ def typed_from_text_fields(fields: list[Column]) -> list[Column]:
     return [lenient(f, name).alias(name) for f, name in zip(fields, WIRE_FIELDS)]
 
 
-def json_record_fields(parsed: Column) -> list[Column]:
-    """Text value per wire field from a parsed text record: business name, else masked name."""
-    return [F.coalesce(parsed[b], parsed[m]) for b, m in zip(WIRE_FIELDS, MASKED_FIELDS)]
+def json_record_fields(parsed: Column, text: Column) -> list[Column]:
+    """Text value per wire field of the record ``text``, parsed as ``parsed``.
+
+    The masked name counts only where the business name is absent; an explicit null is a value.
+    """
+    fields = []
+    for business, masked in zip(WIRE_FIELDS, MASKED_FIELDS):
+        # the keys are looked up only where the parsed record can't tell
+        given = parsed[masked].isNotNull() & F.array_contains(F.json_object_keys(text), business)
+        fields.append(F.when(parsed[business].isNotNull(), parsed[business]).when(~given, parsed[masked]))
+    return fields
 
 
 def clean_line(line, trailing: str = r"\s+$") -> Column:
@@ -74,7 +82,7 @@ def typed_records(df, text: str):
         F.when(is_json_object(c), F.from_json(c, TEXT_RECORD_SCHEMA)).alias("__obj"),
         F.split(clean_line(c), ",", -1).alias("__csv"),
     )
-    from_json_fields = json_record_fields(F.col("__obj"))
+    from_json_fields = json_record_fields(F.col("__obj"), c)
     from_csv_fields = [F.nullif(F.get(F.col("__csv"), i), F.lit("")) for i in range(len(WIRE_FIELDS))]
     typed = [
         F.when(F.col("__obj").isNotNull(), lenient(j, name, True)).otherwise(lenient(t, name)).alias(name)

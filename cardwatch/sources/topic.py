@@ -18,6 +18,9 @@ from cardwatch.sources.files import wire_projection
 
 TOPIC = "transactions"
 
+# Columns of a subscription that put messages in order, also across partitions.
+MESSAGE_ORDER = ["broker_ts", "msg_partition", "msg_offset"]
+
 # Column layout of a topic record, as the Kafka source produces it.
 RECORD_SCHEMA = T.StructType(
     [
@@ -51,8 +54,13 @@ def to_messages(df: DataFrame) -> DataFrame:
     return wire.select(F.lit(None).cast("binary").alias("key"), F.to_json(F.struct(*wire.columns)).cast("binary").alias("value"))
 
 
-def publish(messages: DataFrame, topic: Topic) -> None:
-    """Publish ``(key, value)`` rows to the topic."""
+def publish(messages: DataFrame, topic: Topic, batch: str | None = None) -> None:
+    """Publish ``(key, value)`` rows to the topic.
+
+    On a folder, publishing under the same ``batch`` name again replaces the first
+    attempt, so each message is there once. Kafka keeps both attempts: there a batch
+    that failed after publishing is delivered at least once.
+    """
     if topic.is_kafka:
         (
             messages.write.format("kafka")
@@ -62,7 +70,11 @@ def publish(messages: DataFrame, topic: Topic) -> None:
             .save()
         )
     else:
-        messages.select("key", "value").withColumn("topic", F.lit(topic.name)).write.mode("append").parquet(topic.folder)
+        records = messages.select("key", "value").withColumn("topic", F.lit(topic.name)).write
+        if batch is None:
+            records.mode("append").parquet(topic.folder)
+        else:
+            records.mode("overwrite").parquet(f"{topic.folder}/{batch}")
 
 
 def publish_json(df: DataFrame, topic: Topic) -> None:
@@ -82,14 +94,14 @@ def read_published(spark: SparkSession, topic: Topic) -> DataFrame:
             .load()
         )
     else:
-        raw = spark.read.parquet(topic.folder)
+        raw = spark.read.option("recursiveFileLookup", True).parquet(topic.folder)
     return raw.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def subscribe(spark: SparkSession, topic: Topic, max_per_trigger: int | None = None) -> DataFrame:
     """Stream of topic records from the earliest retained offset.
 
-    Columns ``msg_offset``, ``broker_ts`` and ``value`` (text).  The query's
+    Columns ``msg_partition``, ``msg_offset``, ``broker_ts`` and ``value`` (text).  The query's
     checkpoint records the offsets read, so a restart neither loses nor
     repeats records - including those produced while the job was stopped.
     """
@@ -106,11 +118,12 @@ def subscribe(spark: SparkSession, topic: Topic, max_per_trigger: int | None = N
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         raw = reader.load()
     else:
-        reader = spark.readStream.schema(RECORD_SCHEMA)
+        reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
         raw = reader.parquet(topic.folder)
     return raw.select(
+        F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("broker_ts"),
         F.col("value").cast("string").alias("value"),

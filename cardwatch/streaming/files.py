@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.schemas import WIRE_FIELDS
 from cardwatch.session import local_path, path_exists
+from cardwatch.sources.keyed import stream_writer
 from cardwatch.sources.landed import non_blank_csv_lines
 from cardwatch.sources.records import clean_line, csv_text_fields, typed_from_text_fields
 from cardwatch.sources.topic import Topic, publish
@@ -157,7 +158,8 @@ def csv_landing_to_topic(
 
     Each output is written to the partition of its batch id, so a retried
     batch replaces its own output; the checkpoint keeps restarts from
-    publishing a line twice.
+    publishing a line twice (on Kafka, a batch that failed after publishing is
+    published again).
     """
     ensure_apart(root, out_dir, checkpoint, *([topic.folder] if topic.folder else []))
     lines = numbered_line_stream(spark, root, "*.csv")
@@ -179,7 +181,8 @@ def csv_landing_to_topic(
                 "source", "line_no", F.to_json(F.struct(*WIRE_FIELDS)).alias("value")
             ).persist()
             messages.write.mode("overwrite").parquet(f"{out_dir}/published/batch_id={batch_id}")
-            publish(messages.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary")), topic)
+            records = messages.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary"))
+            publish(records, topic, f"{stream_writer(batch)}-{batch_id}")
             messages.show(preview_rows, truncate=False)
             messages.unpersist()
         finally:

@@ -17,6 +17,7 @@ from cardwatch.operators.columns import with_ingest_time
 from cardwatch.schemas import WIRE_FIELDS
 from cardwatch.session import path_exists
 from cardwatch.sources.files import wire_projection
+from cardwatch.sources.keyed import stream_writer
 from cardwatch.sources.landed import landed_records, split_typable
 from cardwatch.sources.topic import Topic, to_messages, publish
 from cardwatch.streaming.files import ensure_apart, numbered_line_stream
@@ -55,7 +56,7 @@ def ingest_stream(
             typed.write.mode("overwrite").parquet(f"{out_dir}/typed/batch_id={batch_id}")
             bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
             wire_projection(typed).write.mode("overwrite").option("header", False).csv(f"{out_dir}/archive/batch_id={batch_id}")
-            publish(to_messages(typed), topic)
+            publish(to_messages(typed), topic, f"{stream_writer(batch)}-{batch_id}")
             typed.show(preview_rows, truncate=False)
         finally:
             records.unpersist()

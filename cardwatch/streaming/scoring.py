@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.time import epoch_ms_to_datetime
 from cardwatch.operators.model import model_features, score
-from cardwatch.sources.keyed import KeyedTable
+from cardwatch.operators.payments import batch_summary
+from cardwatch.sources.keyed import KeyedTable, stream_writer
 from cardwatch.sources.messages import decode_message, with_quarantine_reason
 from cardwatch.streaming.runner import run
 
@@ -29,6 +30,13 @@ SCORED_OUTPUT = [
     "ingest_ts",
     "prediction",
 ]
+SUMMARISED = ["TRX_AMOUNT", "TRX_SECONDS", "ON_NIGHT", "prediction"]
+
+# Layout of an index that holds nothing yet.
+EMPTY_INDEX = (
+    "TRX_ID long, TRX_DATETIME string, CLIENT_ID long, TERMINAL_ID long, TRX_AMOUNT double, "
+    "TRX_SECONDS int, ON_NIGHT int, ingest_ts timestamp, prediction double"
+)
 
 
 def _feature_names(model: PipelineModel) -> list[str]:
@@ -75,7 +83,7 @@ def microbatch_upsert(decoded: DataFrame, table: KeyedTable, checkpoint: str, un
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        table.write_batch(batch, batch_id)
+        table.write_batch(batch, batch_id, stream_writer(batch))
 
     rows = decoded.where(F.col(table.key).isNotNull())
     return run(rows.writeStream.foreachBatch(write), checkpoint, until_caught_up)
@@ -88,12 +96,18 @@ def score_to_index(
     quarantine: str,
     checkpoint: str,
     until_caught_up: bool = True,
+    preview_rows: int = 0,
+    summaries: str | None = None,
 ):
     """Decode, quarantine, score and upsert each micro-batch of topic messages.
 
-    The index is keyed by ``TRX_ID`` and ordered by ``msg_offset``, so the row
-    of a transaction's latest message wins whatever order batches arrive in.
+    The index is keyed by ``TRX_ID`` and ordered by columns of ``messages``, so the
+    row of a transaction's latest message wins whatever order batches arrive in:
+    ``msg_offset`` for one partition, ``MESSAGE_ORDER`` for a topic with several.
     Undecodable or incomplete messages go to ``quarantine`` with their raw value.
+
+    The first ``preview_rows`` scored rows of each batch are printed, and with
+    ``summaries`` the statistics of each batch are stored below that folder.
     """
     features = _feature_names(model)
 
@@ -102,12 +116,18 @@ def score_to_index(
             return
         batch = batch.persist()
         try:
-            decoded = decode_message(batch, keep=["msg_offset", "value"])
+            part = f"writer={stream_writer(batch)}/batch_id={batch_id}"
+            decoded = decode_message(batch, keep=[*index.order, "value"])
             flagged = with_quarantine_reason(decoded, features).persist()
-            bad = flagged.where(F.col("reason").isNotNull()).select("msg_offset", "value", "reason")
-            bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            bad = flagged.where(F.col("reason").isNotNull()).select(*index.order, "value", "reason")
+            bad.write.mode("overwrite").parquet(f"{quarantine}/{part}")
             good = flagged.where(F.col("reason").isNull()).drop("reason", "value")
-            index.write_batch(score_decoded(good, model, keep=["msg_offset"]), batch_id)
+            scored = score_decoded(good, model, keep=index.order)
+            index.write_batch(scored, batch_id, stream_writer(batch))
+            if preview_rows:
+                scored.select(*SCORED_OUTPUT).show(preview_rows, truncate=False)
+            if summaries:
+                batch_summary(scored, SUMMARISED).write.mode("overwrite").parquet(f"{summaries}/{part}")
             flagged.unpersist()
         finally:
             batch.unpersist()
@@ -116,7 +136,9 @@ def score_to_index(
 
 
 def read_index(spark: SparkSession, index: KeyedTable) -> DataFrame:
-    """The current scored row per transaction, in the index layout."""
+    """The current scored row per transaction, in the index layout; no rows before the first write."""
+    if not index.exists():
+        return spark.createDataFrame([], EMPTY_INDEX)
     return index.current().select(*SCORED_OUTPUT)
 
 

@@ -4,8 +4,10 @@ import pytest
 
 from cardwatch.functions.amounts import round_amount
 from cardwatch.functions.time import epoch_ms_to_datetime
+from cardwatch.plans.landed_jobs import run_json_records_ingest
+from cardwatch.plans.model_jobs import run_assemble_features
 from cardwatch.plans.stream_jobs import message_stream
-from cardwatch.sources.landed import json_records_ingest, landed_records, split_typable
+from cardwatch.sources.landed import json_parse, json_records_ingest, landed_records, split_typable
 from cardwatch.sources.messages import decode_message
 from cardwatch.streaming.runner import run
 
@@ -60,3 +62,26 @@ def test_the_topic_may_be_a_folder_of_parts(spark, sf0001, workdir):
         sink = f"{workdir}/sink{number}"
         run(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), f"{workdir}/state{number}")
         assert spark.read.parquet(sink).count() == table.count()
+
+
+def test_ingest_time_must_be_text(spark):
+    bodies = ['{"TRX_ID":1,"@timestamp":1704067200}', '{"TRX_ID":1,"@timestamp":"2024-01-01T00:00:00.000Z"}', '{"TRX_ID":1,"@timestamp":"2024-99"}']
+    frame = spark.createDataFrame(list(enumerate(bodies)), "msg_offset long, value string")
+    times = {r.msg_offset: r.at for r in decode_message(frame).selectExpr("msg_offset", "unix_seconds(at_timestamp) at").collect()}
+    assert times == {0: None, 1: 1704067200, 2: None}
+
+
+def test_explicit_null_of_a_business_name_is_kept(spark):
+    bodies = ['{"TRX_ID":null,"V0":7}', '{"V0":7}', '{"TRX_ID":8,"V0":7}']
+    frame = spark.createDataFrame(list(enumerate(bodies)), "msg_offset long, value string")
+    assert {r.msg_offset: r.TRX_ID for r in json_parse(frame).collect()} == {0: None, 1: 7, 2: 8}
+
+
+def test_rejected_rows_are_stored(spark, sf0001, workdir):
+    run_json_records_ingest(spark, sf0001, f"{workdir}/bodies")
+    lines = spark.read.parquet(f"{sf0001}/landed_lines.parquet").where("source like '%.json'")
+    broken = spark.read.parquet(f"{workdir}/bodies")
+    assert broken.count() == json_records_ingest(lines)[1].count()
+    run_assemble_features(spark, sf0001, quarantine=f"{workdir}/rows")
+    incomplete = spark.read.parquet(f"{sf0001}/training_history.parquet").where("trx_amount is null")
+    assert spark.read.parquet(f"{workdir}/rows").count() == incomplete.count()

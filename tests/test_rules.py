@@ -4,10 +4,12 @@ import itertools
 import math
 import random
 
+from pyspark.sql import functions as F
 
 from cardwatch.operators import labels as L
 from cardwatch.operators import payments as P
 from cardwatch.operators import spatial as S
+from cardwatch.operators.scored import current_documents, fraud_dashboard
 
 PAYMENTS = "payment_id long, client_id long, terminal_id long, trx_amount double, trx_seconds int, trx_days int"
 
@@ -143,3 +145,26 @@ def test_client_profile(spark):
     out = {r.client_id: r for r in P.client_profile(pay(spark, rows)).collect()}
     assert out[1].average_amount == 15.0 and out[1].avg_transactions_per_day == 0.75
     assert out[2].amount_std_dev is None
+
+
+def test_daily_watchlist_looks_random(spark):
+    payments = spark.createDataFrame([(399,)], "trx_days int")
+    terminals = spark.range(40).withColumnRenamed("id", "terminal_id")
+    holders = spark.range(40).withColumnRenamed("id", "client_id")
+    days = {}
+    for row in L.daily_watchlist(payments, terminals, holders).where("entity = 'terminal'").collect():
+        days.setdefault(row.watch_day, set()).add(row.entity_id)
+    # 400 draws among 780 pairs hit about 313 different ones
+    assert 280 < len({frozenset(pair) for pair in days.values()}) < 345
+    uses = [sum(i in pair for pair in days.values()) for i in range(40)]
+    assert min(uses) >= 5 and max(uses) <= 40
+
+
+def test_dashboard_filter_applies_to_every_panel(spark):
+    # the newest version of payment 1 fails the filter, so its older one must not count
+    log = spark.createDataFrame(
+        [(1, 1, 5, 9, 10.0, 1, 1.0), (1, 2, 5, 9, 99.0, 1, 1.0), (2, 3, 5, 9, 20.0, 0, 0.0)],
+        "trx_id long, doc_seq long, client_id long, terminal_id long, trx_amount double, on_night int, prediction double",
+    )
+    panels = fraud_dashboard(current_documents(log), F.col("trx_amount") < 50)
+    assert {r.panel: r.value for r in panels.collect()} == {"1": 0.0, "2": 20.0, "3": 20.0, "4": 0.0}

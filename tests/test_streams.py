@@ -1,13 +1,14 @@
 """Streams equal batch results, survive restarts and keep the newest row per key."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from cardwatch.operators import model as M
 from cardwatch.sources.keyed import KeyedTable
 from cardwatch.sources.messages import decode_message
-from cardwatch.sources.topic import Topic, publish_json, read_published, subscribe
+from cardwatch.sources.topic import MESSAGE_ORDER, Topic, publish, publish_json, read_published, subscribe
 from cardwatch.streaming import files as SF
 from cardwatch.streaming import scoring as SS
 from cardwatch.streaming.runner import run
@@ -175,3 +176,45 @@ def test_outputs_must_stay_out_of_the_landing_folder(spark, workdir):
         SF.csv_file_stream(spark, landing, f"{landing}/archive", f"{workdir}/ck")
     with pytest.raises(ValueError):
         SF.csv_landing_to_topic(spark, landing, Topic(folder=f"{workdir}/topic"), f"{landing}/out", f"{workdir}/ck2")
+
+
+def test_published_batch_replaces_its_first_attempt(spark, workdir):
+    topic = Topic(folder=f"{workdir}/topic")
+    messages = spark.createDataFrame([("a",), ("b",)], "value string").selectExpr("cast(null as binary) key", "cast(value as binary) value")
+    for name in ("stream-1", "stream-1", "stream-2"):
+        publish(messages, topic, name)
+    assert sorted(r.value for r in read_published(spark, topic).collect()) == ["a", "a", "b", "b"]
+
+
+def test_new_checkpoint_keeps_rows_of_the_index(spark, workdir):
+    rows = "TRX_ID long, seq long"
+    table = KeyedTable(spark, f"{workdir}/table", "TRX_ID", "seq")
+    for i, written in enumerate([[(1, 1), (2, 2)], [(3, 3)]]):
+        spark.createDataFrame(written, rows).write.parquet(f"{workdir}/in{i}")
+        stream = spark.readStream.schema(rows).parquet(f"{workdir}/in{i}")
+        SS.microbatch_upsert(stream, table, f"{workdir}/checkpoint{i}")
+        if i == 0:
+            table.compact()
+    assert sorted(r.TRX_ID for r in table.current().collect()) == [1, 2, 3]
+
+
+def test_newest_message_wins_across_partitions(spark, workdir):
+    table = KeyedTable(spark, f"{workdir}/table", "TRX_ID", MESSAGE_ORDER)
+    schema = "TRX_ID long, broker_ts timestamp, msg_partition int, msg_offset long, amount double"
+    old, new = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    table.write_batch(spark.createDataFrame([(1, old, 0, 900, 1.0), (1, new, 1, 5, 2.0)], schema), 0)
+    assert [r.amount for r in table.current().collect()] == [2.0]
+
+
+def test_scored_batches_are_summarised_and_an_empty_index_reads_empty(spark, sf001, workdir):
+    model, _, _ = M.fit_logistic(spark.read.parquet(f"{sf001}/training_history.parquet"))
+    topic = Topic(folder=f"{workdir}/topic")
+    index = KeyedTable(spark, f"{workdir}/index", "TRX_ID", MESSAGE_ORDER)
+    assert SS.read_index(spark, index).count() == 0
+    write_messages(spark, topic.folder, [(0, message(1, 10.0)), (1, message(2, 20.0))])
+    SS.score_to_index(
+        subscribe(spark, topic), model, index, f"{workdir}/q", f"{workdir}/ck", preview_rows=5, summaries=f"{workdir}/summaries"
+    )
+    mean = spark.read.parquet(f"{workdir}/summaries").where("statistic = 'mean'").first()
+    assert mean.TRX_AMOUNT == 15.0
+    assert SS.read_index(spark, index).schema.simpleString() == spark.createDataFrame([], SS.EMPTY_INDEX).schema.simpleString()
