@@ -187,13 +187,14 @@ def _compare(similarity: Fraction):
                 excess = apart - ratio * len(b)
                 shared = floor((excess + ratio * len(a)) / 2) + 1 if linked else ceil((excess - ratio * len(a)) / 2)
                 told = np.concatenate([added, lost]) if near else added[:0]
-                rows.append((hub, node, len(b), linked, near, told, max(0, apart - shared + 1) if near else 0))
-            yield pd.DataFrame(rows, columns=["hub", "node", "size", "linked", "near", "apart", "probes"])
+                probes = max(0, apart - shared + 1) if near else 0
+                rows.append((hub, node, len(b), linked, near, told, probes, int(excess * ratio.denominator)))
+            yield pd.DataFrame(rows, columns=["hub", "node", "size", "linked", "near", "apart", "probes", "excess"])
 
     return compare
 
 
-_COMPARED = "hub long, node long, size long, linked boolean, near boolean, apart array<long>, probes int"
+_COMPARED = "hub long, node long, size long, linked boolean, near boolean, apart array<long>, probes int, excess long"
 
 
 def _bounded(pairs: DataFrame, points: DataFrame, similarity: Fraction) -> DataFrame:
@@ -261,7 +262,7 @@ def similar_sets(
     others = compared(scratch.keep(_bounded(others, points, similarity)))
 
     links = stars.union(others).where("linked").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    grouped = components(spark, links.union(_links_beside_hubs(stars.where("near"), similarity)))
+    grouped = components(spark, links.union(_links_beside_hubs(scratch, stars.where("near"), similarity)))
     documents = profiles.join(grouped, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = documents.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
     return documents.join(smallest, "label", "left").select(
@@ -282,17 +283,30 @@ def _telling_keys(shared: DataFrame, points: DataFrame) -> DataFrame:
     return ranked.withColumn("place", F.row_number().over(order)).where(F.col("place") >= common).select("key", "node")
 
 
-def _links_beside_hubs(compared: DataFrame, similarity: Fraction) -> DataFrame:
-    """Links of nodes near a hub but not linked to it, found by the differences they share."""
-    probe = F.explode(F.slice("apart", F.lit(1), F.col("probes"))).alias("probe")
+def _links_beside_hubs(scratch: Scratch, compared: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links of nodes near a hub but not linked to it, found by the differences they share.
+
+    What most nodes of a hub share, such as the hub's own edits, tells little. So each
+    node's differences are ordered from rare to common, and a pair meets at a difference
+    only if enough of them follow on both sides to make up a link.
+    """
     loose = compared.where("not linked")
-    pairs = (
-        loose.select("hub", F.col("node").alias("a"), probe)
-        .join(compared.select("hub", F.col("node").alias("b"), probe), ["hub", "probe"])
-        .where("a <> b")
-        .select("hub", "a", "b")
-        .distinct()
+    beside = compared.join(loose.select("hub").distinct(), "hub", "left_semi")
+    told = beside.select("hub", "node", "linked", "excess", "probes", F.size("apart").alias("n"), F.explode("apart").alias("probe"))
+    order = Window.partitionBy("hub", "node").orderBy("holders", "probe")
+    probes = (
+        told.withColumn("holders", F.count("*").over(Window.partitionBy("hub", "probe")))
+        .withColumn("place", F.row_number().over(order))
+        .where("holders > 1 and place <= probes")
+        .select("hub", "node", "linked", "excess", "probe", (F.col("n") - F.col("place") + 1).alias("rest"))
     )
+    probes = scratch.keep(probes)
+    ratio = (1 - similarity) / (1 + similarity)
+    a, b = probes.where("not linked").alias("a"), probes.alias("b")
+    once = F.expr("a.node <> b.node and (b.linked or a.node > b.node)")
+    reachable = 2 * ratio.denominator * F.least("a.rest", "b.rest") >= F.col("a.excess") + F.col("b.excess")
+    same = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.probe") == F.col("b.probe"))
+    pairs = a.join(b, same & once & reachable).selectExpr("a.hub", "a.node as a", "b.node as b").distinct()
     left = loose.select("hub", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("apart").alias("a_apart"))
     right = compared.select("hub", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("apart").alias("b_apart"))
     total = F.col("a_size") + F.col("b_size")
