@@ -17,7 +17,7 @@ from math import ceil, exp, floor, sqrt
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.links import components, shared_keys
@@ -197,14 +197,17 @@ def _compare(similarity: Fraction):
 _COMPARED = "hub long, node long, size long, linked boolean, near boolean, apart array<long>, probes int, excess long"
 
 
-def _bounded(pairs: DataFrame, points: DataFrame, similarity: Fraction) -> DataFrame:
-    """Of ``hub, node`` pairs, those whose summed minima allow the similarity."""
-    sides = {side: points.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("size", "counts"))) for side in ("hub", "node")}
+def _point(points: DataFrame, side: str) -> DataFrame:
+    """Sizes and group counts of the nodes, in columns named for one side of a pair."""
+    return points.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("size", "counts")))
+
+
+def _may_reach(similarity: Fraction) -> Column:
+    """Whether the summed minima of ``hub`` and ``node`` counts allow the similarity."""
     least = F.zip_with("hub_counts", "node_counts", lambda x, y: F.least(x, y))
     most = F.aggregate(least, F.lit(0), lambda x, y: x + y)
-    joined = pairs.join(sides["node"], "node").join(sides["hub"], "hub").withColumn("most", most)
-    enough = F.col("most") * similarity.denominator >= (F.col("hub_size") + F.col("node_size") - F.col("most")) * similarity.numerator
-    return joined.where(enough).select("hub", "node")
+    total = F.col("hub_size") + F.col("node_size")
+    return most * (similarity.denominator + similarity.numerator) >= total * similarity.numerator
 
 
 def similar_sets(
@@ -242,7 +245,8 @@ def similar_sets(
     hubs = shared.join(popularity, "node").groupBy("key").agg(F.max(F.struct("shares", "node"))["node"].alias("hub"))
     starred = scratch.keep(shared.join(hubs, "key").where("hub <> node"))
     near = max(Fraction(0), 2 * similarity - 1)
-    pairs = scratch.keep(_bounded(starred.select("hub", "node").distinct(), points, near))
+    pairs = starred.select("hub", "node").distinct().join(_point(points, "node"), "node").join(_point(points, "hub"), "hub")
+    pairs = scratch.keep(pairs.where(_may_reach(near)).select("hub", "node"))
 
     paired = starred.select("node").union(starred.select("hub")).distinct()
     wanted = texts.join(points.join(paired, "node").select("doc_id", "node"), "doc_id").select("node", "text")
@@ -256,10 +260,11 @@ def similar_sets(
     stars = compared(pairs)
     known = stars.select("hub", "node", "linked", "near")
     apart = starred.join(known, ["hub", "node"], "left").where(~F.coalesce("linked", F.lit(False)))
-    far = apart.where(~F.coalesce("near", F.lit(False))).select("key", F.col("node").alias("far"))
-    others = far.join(apart.select("key", "node"), "key").where("far <> node")
-    others = others.select(F.greatest("far", "node").alias("hub"), F.least("far", "node").alias("node")).distinct()
-    others = compared(scratch.keep(_bounded(others, points, similarity)))
+    apart = scratch.keep(apart.select("key", "node", (~F.coalesce("near", F.lit(False))).alias("far")))
+    far = apart.where("far").select("key", F.col("node").alias("hub")).join(_point(points, "hub"), "hub")
+    beside = apart.join(far.select("key").distinct(), "key", "left_semi").join(_point(points, "node"), "node")
+    once = (far["key"] == beside["key"]) & F.expr("hub <> node and (not far or hub > node)")
+    others = compared(scratch.keep(far.join(beside, once & _may_reach(similarity)).select("hub", "node").distinct()))
 
     links = stars.union(others).where("linked").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     grouped = components(spark, links.union(_links_beside_hubs(scratch, stars.where("near"), similarity)))
