@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,14 +20,37 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+#: White space of this length is cut out before the pattern is applied, which would run out of stack on it.
+LONG_BLANK = 10_000
+# Python's \s has four control characters that the pattern's hasn't
+_LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{%d,}" % LONG_BLANK)
 #: Pieces that wait for a sequence before the next ones are filled.
 POOL = 256
 
 
-@lru_cache(maxsize=2)
-def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def _encoding(vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def encoder(vocabulary: bytes) -> Callable[[str], list[int]]:
+    """The function from a text to its ids; names of special tokens in a text are ordinary text."""
+    encode = _encoding(vocabulary).encode_ordinary
+
+    def encode_any(text: str) -> list[int]:
+        if len(text) < LONG_BLANK:
+            return encode(text)
+        ids, done = [], 0
+        for blank in _LONG_BLANK.finditer(text):
+            # the last white-space character before a word is split off, as the pattern does
+            end = blank.end() - (blank.end() < len(text))
+            ids += encode(text[done : blank.start()])
+            ids += _encoding(vocabulary, r"\s+").encode_ordinary(text[blank.start() : end])
+            done = end
+        return ids + encode(text[done:])
+
+    return encode_any
 
 
 class VectorPacker:
@@ -111,7 +135,7 @@ def pack_documents(
     columns.append((F.coalesce(prompt_column, F.lit("")) if prompt_column else F.lit("")).alias("prompt"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks).encode_ordinary
+        encode = encoder(ranks)
         packer, task = VectorPacker(limits), TaskContext.get().partitionId() << 40
 
         def sequences():

@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from cardwatch.llm.language_model import score_texts
-from cardwatch.llm.packing import pack_documents
+from cardwatch.llm.packing import encoder, pack_documents
 from cardwatch.llm.quality_ranker import score_quality
 from cardwatch.llm.source_mix import mix_sources
 from cardwatch.llm.url_filter import judge_urls
@@ -39,6 +39,17 @@ def test_every_token_is_packed_once(spark):
         assert end <= 2048
 
 
+def test_long_white_space_and_names_of_special_tokens_are_encoded():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    tokenizer.encode_special_tokens = True
+    with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as file:
+        encode = encoder(file.read())
+    blanks = [" " * 1_000_000, "\n" * 1_000_000, " \n\t\u3000\x85" * 4_000, "\x1c" * 12_000, "\n" * 12_000 + "\x1f" + " " * 12_000]
+    for text in ["a<|endoftext|>b", *blanks, *(f"a b{blank}c  d" for blank in blanks), f"{blanks[2]}'s{blanks[2]}."]:
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_archives_round_trip(spark, workdir):
     page = "<p>WARC/1.1\r\n\r\n" + "x" * 100
     rows = [(1, "http://a/", page), (2, None, page), (3, "http://b/ c", None), (4, "http://d/", "é"), (5, "http://e/", "é")]
