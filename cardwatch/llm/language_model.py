@@ -1,9 +1,10 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Frequent words are dishes of their own in context restaurants, one for each frequent
-word before; all share one parent. The remaining words are one dish there, which a
-restaurant with a diffuse base tells apart: each of its words has one table, and its
-mass for new tables is the probability of a word never seen.
+Every word seen in training has a restaurant for the words after it, in which each of
+them is a dish; all restaurants share one parent, whose base spreads evenly over the
+known words and one unknown word. Pairs of words, their tables and the parent's dishes are
+tables of their own, so the model grows with the corpus. Tasks hold only the most
+frequent words and pairs, to look these up without a join.
 """
 
 from __future__ import annotations
@@ -17,12 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.scratch import Scratch
-from cardwatch.llm.words import cut_words, text_blocks
+from cardwatch.llm.words import cut_words, mix, text_blocks
 
-#: Words with a restaurant and a dish of their own.
-CONTEXTS = 1024
-#: Frequent words whose counts every task holds; the counts of others are joined.
+#: Frequent words and pairs that every task holds; others are joined, with the same result.
 COMMON_WORDS = 1 << 18
+COMMON_PAIRS = 1 << 20
 _SLOTS = 1 << 21
 _FLUSH_WORDS = 2_000_000
 
@@ -60,84 +60,195 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield merged()
 
 
-class CommonWords:
-    """Counts of frequent words, found by hash in one step.
+class Common:
+    """The most frequent of many hashes, found in one step."""
 
-    ``dish`` numbers the first ``CONTEXTS`` words; all others share the last dish.
-    """
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray):
-        """``words`` come with the most frequent first."""
-        self.words, self.counts = words, counts
+    def __init__(self, hashes: np.ndarray, values: np.ndarray):
+        """``hashes`` come with the most frequent first."""
+        self.hashes, self.values = hashes, values
         self.slots = np.full(_SLOTS, -1, np.int32)
-        # of words in one slot the most frequent stays, the others are looked up as rare ones
-        self.slots[(words[::-1] % _SLOTS).astype(np.int64)] = np.arange(len(words), dtype=np.int32)[::-1]
-        self.dishes = min(CONTEXTS, len(words)) + 1
-
-    def find(self, tokens: np.ndarray) -> np.ndarray:
-        """Position of each token, or -1."""
-        place = self.slots[(tokens % _SLOTS).astype(np.int64)]
-        return np.where((place >= 0) & (self.words[place] == tokens), place, -1)
-
-    def dish(self, place: np.ndarray) -> np.ndarray:
-        return np.where((place >= 0) & (place < self.dishes - 1), place, self.dishes - 1)
-
-    def contexts(self, dish: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
-        """The dish before each token; a text starts as if after the end of another."""
-        before = np.concatenate([[end], dish[:-1]])
-        before[first[:-1]] = end
-        return before
-
-
-def seat(counts: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+        # of hashes in one slot the most frequent stays, the others are looked up as rare ones
+        self.slots[(hashes[::-1] % _SLOTS).astype(np.int64)] = np.arange(len(hashes), dtype=np.int32)[::-1]
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Position of each hash, or -1."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        place = self.slots[(hashes % _SLOTS).astype(np.int64)]
+        return np.where((place >= 0) & (self.hashes[place] == hashes), place, -1)
+
+    def number(self, hashes: np.ndarray) -> np.ndarray:
+        """Short numbers for frequent words, which take less room in tables; others keep their hash."""
+        place = self.find(hashes)
+        return np.where(place >= 0, place, hashes.view(np.int64))
+
+
+def _pair_hashes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(context.view(np.uint64)) + word.view(np.uint64))
+
+
+def _before(words: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
+    """The word before each; a text starts as if after the end of another."""
+    before = np.concatenate([[end], words[:-1]])
+    before[first[:-1]] = end
+    return before
+
+
+def _draw(trials: np.ndarray, chance: np.ndarray, keys: np.ndarray, step: int) -> np.ndarray:
+    """Binomial numbers that depend only on ``keys`` and ``step``, not on the order of rows."""
+    first, second = ((mix(keys + np.uint64(2 * step + i)) >> np.uint64(11)) * 2.0**-53 + 2.0**-54 for i in (0, 1))
+    chance = np.minimum(chance, 1 - 1e-9)
+    mean = trials * chance
+    normal = np.sqrt(-2 * np.log(first)) * np.cos(2 * np.pi * second)
+    drawn = np.clip(np.rint(mean + normal * np.sqrt(mean * (1 - chance))), 0, trials).astype(np.int64)
+    low = np.flatnonzero(mean < 50)
+    left, trials, odds = first[low], trials[low], chance[low] / (1 - chance[low])
+    term, number = (1 - chance[low]) ** trials, 0
+    while len(low):
+        drawn[low] = number
+        more = (left > term) & (number < trials)
+        low, left, trials, odds, term = low[more], (left - term)[more], trials[more], odds[more], term[more]
+        number += 1
+        term = term * odds * (trials - number + 1) / number
+    return drawn
+
+
+def seat(counts: np.ndarray, new: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Sample how many tables ``counts`` customers of each dish take.
 
     ``new`` is the weight of a new table with the dish. The first customers come one by
     one, later ones in groups of an eighth of those seated, so even a dish that everybody
     orders takes few steps.
     """
-    tables = (counts > 0).astype(np.int64)
-    new, seated = np.broadcast_to(new, counts.shape), 1
+    tables, seated, step = (counts > 0).astype(np.int64), 1, 0
     waiting = np.flatnonzero(counts > seated)
-    customers, weight, taken = counts.flat[waiting], new[counts > seated], np.ones(len(waiting), np.int64)
     while len(waiting):
         group = max(1, seated // 8)
-        chance = weight / (seated - discount * taken + weight)
-        if group == 1:
-            taken += rng.random(len(waiting)) < chance
-        else:
-            taken += rng.binomial(np.minimum(group, customers - seated), chance)
-        seated += group
-        more = customers > seated
-        tables.flat[waiting[~more]] = taken[~more]
-        waiting, customers, weight, taken = waiting[more], customers[more], weight[more], taken[more]
+        chance = new[waiting] / (seated - DISCOUNT * tables[waiting] + new[waiting])
+        tables[waiting] += _draw(np.minimum(group, counts[waiting] - seated), chance, keys[waiting], step)
+        seated, step = seated + group, step + 1
+        waiting = waiting[counts[waiting] > seated]
     return tables
 
 
-def context_model(counts: np.ndarray, seed: int = 11) -> np.ndarray:
-    """Probability of each dish (column) after each context (row), averaged over Gibbs samples.
+class Restaurants:
+    """What pairs need to know of their words, given the tables in ``words``."""
+
+    def __init__(self, words: DataFrame, dishes: int, held: int):
+        sent, top = words.agg(F.coalesce(F.sum("sent"), F.lit(0)), F.coalesce(F.sum("top"), F.lit(0))).first()
+        self.held, self.base = held, (STRENGTH + DISCOUNT * top) / dishes
+        self.words = words.select("word", *(F.col(name).cast("double") for name in ("n", "sent", "top", "seated")))
+        common = self.words.where(F.col("word").between(0, held - 1)).toPandas()
+        table = np.zeros((4, held))
+        table[:, common["word"].to_numpy(np.int64)] = common[["n", "sent", "top", "seated"]].to_numpy().T
+        self.shared = words.sparkSession.sparkContext.broadcast((table, self.base, STRENGTH + sent))
+
+    def join(self, pairs: DataFrame) -> DataFrame:
+        """Add the counts of both words, null where tasks hold both and 0 for unknown words."""
+        common = F.col("word").between(0, self.held - 1) & F.col("context").between(0, self.held - 1)
+        word = self.words.select("word", F.col("n").alias("word_n"), "sent", "top")
+        context = self.words.select(F.col("word").alias("context"), F.col("n").alias("context_n"), "seated")
+        added = ["word_n", "sent", "top", "context_n", "seated"]
+        near = pairs.where(common).select("*", *(F.lit(None).cast("double").alias(name) for name in added))
+        far = pairs.where(~common).join(word, "word", "left").join(context, "context", "left")
+        return near.unionByName(far.fillna(0.0, added))
+
+
+def _probabilities(sent: np.ndarray, top: np.ndarray, seated: np.ndarray, base: float, total: float) -> tuple:
+    """The parent's probability of words, and the mass that contexts leave to the parent."""
+    return (sent - DISCOUNT * top + base) / total, STRENGTH + DISCOUNT * seated
+
+
+def _known(batch: pa.RecordBatch, held: tuple[np.ndarray, float, float]) -> tuple[np.ndarray, ...]:
+    """Of joined pairs the word's count and parent probability, the context's count and mass."""
+    table, base, total = held
+    columns = ("word_n", "sent", "top", "context_n", "seated")
+    word_n, sent, top, context_n, seated = (batch.column(n).to_numpy(zero_copy_only=False).copy() for n in columns)
+    near = np.flatnonzero(np.isnan(word_n))
+    word, context = (batch.column(n).to_numpy()[near] for n in ("word", "context"))
+    word_n[near], sent[near], top[near] = table[:3, word]
+    context_n[near], seated[near] = table[0, context], table[3, context]
+    parent, mass = _probabilities(sent, top, seated, base, total)
+    return word_n, parent, context_n, mass
+
+
+def _seat_pairs(scratch: Scratch, pairs: DataFrame, state: Restaurants, sweep: int) -> DataFrame:
+    shared = state.shared
 
-    Every sweep seats the customers of all restaurants anew, given the parent's
-    probabilities, and then those of the parent, whose customers are the tables below.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word, n, total = (batch.column(c).to_numpy() for c in ("context", "word", "n", "total"))
+            _, parent, _, mass = _known(batch, shared.value)
+            tables = seat(n, mass * parent, mix(_pair_hashes(context, word) + np.uint64(sweep)))
+            total = total + tables * (sweep >= BURN_IN)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (context, word, n, total, tables)], names=["context", "word", "n", "total", "tables"]
+            )
+
+    return scratch.keep(state.join(pairs).mapInArrow(run, "context long, word long, n long, total long, tables long"))
+
+
+def _seat_words(scratch: Scratch, words: DataFrame, pairs: DataFrame, state: Restaurants, sweep: int) -> DataFrame:
+    """Send the tables of all pairs to the parent and seat its customers."""
+    base, names = state.base, words.columns
+    ends = F.array(
+        F.struct("word", F.col("tables").alias("more_sent"), F.lit(0).cast("long").alias("more_seated")),
+        F.struct(F.col("context").alias("word"), F.lit(0).cast("long").alias("more_sent"), F.col("tables").alias("more_seated")),
+    )
+    moved = pairs.select(F.inline(ends)).groupBy("word").agg(F.sum("more_sent").alias("more_sent"), F.sum("more_seated").alias("more_seated"))
+    sums = {
+        "sent": F.col("once_before") + F.coalesce("more_sent", F.lit(0)),
+        "seated": F.col("once_after") + F.coalesce("more_seated", F.lit(0)),
+    }
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {name: batch.column(name).to_numpy() for name in names}
+            keys = mix(mix(found["word"].view(np.uint64)) + np.uint64(sweep))
+            found["top"] = seat(found["sent"], np.full(len(keys), base), keys)
+            if sweep >= BURN_IN:
+                for name in ("sent", "seated", "top"):
+                    found[f"{name}_total"] = found[f"{name}_total"] + found[name]
+            yield pa.RecordBatch.from_arrays([pa.array(found[name]) for name in names], names=names)
+
+    joined = words.join(moved, "word", "left").withColumns(sums).select(names)
+    return scratch.keep(joined.mapInArrow(run, ", ".join(f"{name} long" for name in names)))
+
+
+def fit(scratch: Scratch, pairs: DataFrame, held: int) -> tuple[DataFrame, Restaurants, int]:
+    """Mean tables of pairs seen more than once, the restaurants they give, and the number of known words.
+
+    Every Gibbs sweep seats the customers of all restaurants anew, given the parent's
+    probabilities, and then those of the parent, whose customers are the tables below. A
+    pair seen once always has one table, so only the others are seated.
     """
-    rng, dishes = np.random.default_rng(seed), counts.shape[1]
-    parent = np.full(dishes, 1 / dishes)
-    tables = (counts > 0).astype(np.int64)
-    total, predicted = counts.sum(axis=1, keepdims=True), np.zeros(counts.shape)
-    top = np.minimum(tables.sum(axis=0), 1)
+    once, zero = F.count_if(F.col("n") == 1), F.lit(0).cast("long")
+    before = pairs.groupBy("word").agg(F.sum("n").alias("n"), once.alias("once_before"), F.count("*").alias("sent"))
+    after = pairs.groupBy(F.col("context").alias("word")).agg(once.alias("once_after"), F.count("*").alias("seated"))
+    totals = [zero.alias(f"{name}_total") for name in ("sent", "seated", "top")]
+    words = scratch.keep(before.join(after, "word").select("*", F.lit(1).cast("long").alias("top"), *totals))
+    dishes = words.count() + 1
+    often = pairs.where("n > 1").withColumn("total", zero)
     for sweep in range(BURN_IN + SAMPLES):
-        mass = STRENGTH + DISCOUNT * tables.sum(axis=1, keepdims=True)
-        tables = seat(counts, mass * parent, DISCOUNT, rng)
-        sent = tables.sum(axis=0)
-        top = seat(sent, (STRENGTH + DISCOUNT * top.sum()) / dishes * np.ones(dishes), DISCOUNT, rng)
-        parent = (sent - DISCOUNT * top + (STRENGTH + DISCOUNT * top.sum()) / dishes) / (STRENGTH + sent.sum())
-        if sweep >= BURN_IN:
-            mass = STRENGTH + DISCOUNT * tables.sum(axis=1, keepdims=True)
-            predicted += (counts - DISCOUNT * tables + mass * parent) / (STRENGTH + total)
-    return predicted / SAMPLES
-
-
-def score_texts(spark: SparkSession, documents: DataFrame, training: DataFrame) -> DataFrame:
+        state = Restaurants(words, dishes, held)
+        seated = _seat_pairs(scratch, often, state, sweep)
+        counted = _seat_words(scratch, words, seated, state, sweep)
+        state.shared.destroy()
+        scratch.drop(words)
+        if sweep:
+            scratch.drop(last)
+        words, last, often = counted, seated, seated.drop("tables")
+    means = words.select("word", "n", *((F.col(f"{name}_total") / SAMPLES).alias(name) for name in ("sent", "seated", "top")))
+    return often, Restaurants(means, dishes, held), dishes - 1
+
+
+def score_texts(
+    spark: SparkSession,
+    documents: DataFrame,
+    training: DataFrame,
+    common_words: int = COMMON_WORDS,
+    common_pairs: int = COMMON_PAIRS,
+) -> DataFrame:
     """Add to ``documents`` the log10 probability of each text under a model of ``training``.
 
     Both have ``text``; null counts as empty. A text's tokens are its words, A-Z equal to
@@ -145,80 +256,86 @@ def score_texts(spark: SparkSession, documents: DataFrame, training: DataFrame)
     ``train_tokens``, ``base_score`` (add-one estimate from word counts) and ``score``.
     Both scores spread probability over the known words and one unknown word, so
     ``10 ** (-score / n_tokens)`` is the perplexity. Other columns of ``documents`` stay.
+    ``common_words`` and ``common_pairs`` say how many of them each task holds.
     """
     scratch = Scratch(spark, "language-model")
     counted = training.select("text").mapInArrow(_count_words, "word long, n long")
-    vocabulary = scratch.keep(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    # the end is a dish of its own, however rare it is
-    frequent = vocabulary.orderBy(F.col("word") != int(END.view(np.int64)), F.desc("n"), "word").limit(COMMON_WORDS)
-    frequent = frequent.toPandas()
-    words = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    common = CommonWords(words, frequent["n"].to_numpy(np.int64))
-    shared = spark.sparkContext.broadcast(common)
-    dishes = common.dishes
+    frequent = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(common_words).toPandas()
+    numbers = Common(frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64))
+    shared, end = spark.sparkContext.broadcast(numbers), int(numbers.number(np.array([END]))[0])
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, total = shared.value, np.zeros(dishes * dishes, np.int64)
+        found, waiting = [], 0
+
+        def merged() -> pa.RecordBatch:
+            context, word = (np.concatenate(part) for part in zip(*found, strict=True))
+            _, place, counts = np.unique(_pair_hashes(context, word), return_index=True, return_counts=True)
+            columns = [pa.array(c) for c in (context[place], word[place], counts)]
+            return pa.RecordBatch.from_arrays(columns, names=["context", "word", "n"])
+
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column("text")):
                 tokens, first = _tokens(data, offsets)
-                dish = common.dish(common.find(tokens))
-                total += np.bincount(common.contexts(dish, first, 0) * dishes + dish, minlength=len(total))
-        pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], names=["pair", "n"])
-
-    pairs = training.select("text").mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    pairs, counts = pairs.toPandas(), np.zeros(dishes * dishes, np.int64)
-    counts[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
-    model = spark.sparkContext.broadcast(np.log10(context_model(counts.reshape(dishes, dishes))))
-
-    sizes = vocabulary.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    ).first()
-    train_tokens, known, once, twice = sizes
-    rest_tokens = train_tokens - int(common.counts[: dishes - 1].sum())
-    rest_words = known - (dishes - 1)
-    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    rest = float(np.log10(STRENGTH + rest_tokens))
-    unseen = float(np.log10(STRENGTH + discount * rest_words)) - rest
+                words = shared.value.number(tokens)
+                found.append((_before(words, first, end), words))
+                waiting += len(words)
+                if waiting > 2 * _FLUSH_WORDS:
+                    yield merged()
+                    found, waiting = [], 0
+        if found:
+            yield merged()
+
+    pairs = training.select("text").mapInArrow(count_pairs, "context long, word long, n long")
+    pairs = scratch.keep(pairs.groupBy("context", "word").agg(F.sum("n").alias("n")))
+    often, state, known = fit(scratch, pairs, common_words)
+    train_tokens = int(state.words.agg(F.coalesce(F.sum("n"), F.lit(0.0))).first()[0])
     norm = float(np.log10(train_tokens + known + 1))
 
+    # what a pair's own customers add to its probability, before the parent's part
+    own = often.select("context", "word", "n", (F.col("n") - F.col("total") * (DISCOUNT / SAMPLES)).alias("own"))
+    both = F.col("word").between(0, common_words - 1) & F.col("context").between(0, common_words - 1)
+    sizes = own.where(both).groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    fitting = sizes["n"][sizes["count"].cumsum() <= common_pairs]
+    least = int(fitting.min()) if len(fitting) else train_tokens + 1
+    top = own.where(both & (F.col("n") >= least)).toPandas().sort_values(["n", "context", "word"], ascending=False)
+    hashes = _pair_hashes(top["context"].to_numpy(np.int64), top["word"].to_numpy(np.int64))
+    shared_pairs = spark.sparkContext.broadcast(Common(hashes, top["own"].to_numpy(np.float64)))
+    held = state.shared
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, logs, row = shared.value, model.value, TaskContext.get().partitionId() << 40
-        base_logs = np.log10(np.append(common.counts, 0) + 1.0)
-        rest_logs = np.append(np.log10(np.maximum(common.counts - discount, 0.01)) - rest, 0.0)
-        rest_logs[: dishes - 1] = 0
+        numbers, pairs, row = shared.value, shared_pairs.value, TaskContext.get().partitionId() << 40
+        table, base, total = held.value
+        parent, mass = _probabilities(*table[1:], base, total)
+        base_logs = np.log10(table[0] + 1)
         for batch in batches:
             parts = []
             for low, high, data, offsets in text_blocks(batch.column("text")):
                 tokens, first = _tokens(data, offsets)
-                place = common.find(tokens)
-                dish = common.dish(place)
-                scores = logs[common.contexts(dish, first, 0), dish] + rest_logs[place]
-                rare = place < 0
-                bounds = np.concatenate([[0], np.cumsum(rare)])[first].astype(np.int32)
-                parts.append(
-                    pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(row + np.arange(high - low)),
-                            pa.array(np.diff(first)),
-                            pa.array(np.add.reduceat((~rare).astype(np.int64), first[:-1])),
-                            pa.array(np.add.reduceat(np.where(rare, 0, base_logs[place]), first[:-1])),
-                            pa.array(np.add.reduceat(scores, first[:-1])),
-                            pa.ListArray.from_arrays(pa.array(bounds), pa.array(tokens[rare].view(np.int64))),
-                        ],
-                        names=["row", "n_tokens", "n_known", "base_score", "score", "rare"],
-                    )
-                )
+                place, word = numbers.find(tokens), numbers.number(tokens)
+                context = _before(word, first, end)
+                pair = pairs.find(_pair_hashes(context, word))
+                done, seen = np.flatnonzero(pair >= 0), place >= 0
+                scores, rest = np.zeros(len(word)), pair < 0
+                share = pairs.values[pair[done]] + mass[context[done]] * parent[word[done]]
+                scores[done] = np.log10(share / (STRENGTH + table[0, context[done]]))
+                bounds = pa.array(np.concatenate([[0], np.cumsum(rest)])[first].astype(np.int32))
+                columns = [
+                    pa.array(row + np.arange(high - low)),
+                    pa.array(np.diff(first)),
+                    pa.array(np.add.reduceat(seen.astype(np.int64), first[:-1])),
+                    pa.array(np.add.reduceat(np.where(seen, base_logs[place], 0), first[:-1])),
+                    pa.array(np.add.reduceat(scores, first[:-1])),
+                    pa.ListArray.from_arrays(bounds, pa.array(context[rest])),
+                    pa.ListArray.from_arrays(bounds, pa.array(word[rest])),
+                ]
+                parts.append(pa.RecordBatch.from_arrays(columns, names=names))
                 row += high - low
             if parts:
                 found = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
                 keep = [name for name in batch.schema.names if name != "text"]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(name) for name in keep), *found.columns], names=[*keep, *found.schema.names]
-                )
+                yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), *found.columns], names=[*keep, *names])
 
-    added = "row long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    added = "row long, n_tokens long, n_known long, base_score double, score double, contexts array<long>, words array<long>"
     names = [part.split()[0] for part in added.split(", ")]
     kept = documents.drop(*names, "train_tokens")
     others = kept.drop("text")
@@ -228,24 +345,31 @@ def score_texts(spark: SparkSession, documents: DataFrame, training: DataFrame)
         shape.names.insert(0, field.name)
     scored = scratch.keep(kept.mapInArrow(score, shape))
 
-    seen = F.col("n").isNotNull()
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(vocabulary, "word", "left")
-        .groupBy("row")
-        .agg(
-            F.count_if(seen).alias("more_known"),
-            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("more_base"),
-            F.sum(F.when(seen, F.log10(F.col("n") - discount) - rest).otherwise(unseen)).alias("more_score"),
-        )
-    )
+    def score_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word_n, parent, context_n, mass = _known(batch, held.value)
+            word, own = batch.column("word").to_numpy(), batch.column("own").to_numpy()
+            rare = (word < 0) | (word >= common_words)
+            columns = [
+                batch.column("row"),
+                pa.array((rare & (word_n > 0)).astype(np.int64)),
+                pa.array(np.where(rare, np.log10(word_n + 1), 0)),
+                pa.array(np.log10((own + mass * parent) / (STRENGTH + context_n))),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "more_known", "more_base", "more_score"])
+
+    all_own = own.drop("n").unionByName(pairs.where("n = 1").select("context", "word", F.lit(1 - DISCOUNT).alias("own")))
+    rest = scored.select("row", F.inline(F.arrays_zip(F.col("contexts").alias("context"), F.col("words").alias("word"))))
+    rest = rest.toDF("row", "context", "word").join(all_own, ["context", "word"], "left").fillna({"own": 0.0})
+    more = state.join(rest).mapInArrow(score_rest, "row long, more_known long, more_base double, more_score double")
+    more = more.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("more_known", "more_base", "more_score")))
     sums = {
         "n_known": F.col("n_known") + F.coalesce("more_known", F.lit(0)),
         "train_tokens": F.lit(train_tokens).cast("long"),
         "base_score": F.col("base_score") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * norm,
         "score": F.col("score") + F.coalesce("more_score", F.lit(0.0)),
     }
-    return scored.join(rare, "row", "left").withColumns(sums).select(
+    return scored.join(more, "row", "left").withColumns(sums).select(
         *others.columns, "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 

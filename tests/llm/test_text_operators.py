@@ -88,3 +88,15 @@ def test_text_models_take_odd_texts(spark):
     rated = score_quality(spark, frame, labels).toPandas().set_index("doc_id")
     assert rated.score.between(0, 1).all() and rated.score[4] < rated.score[6]
     assert score_quality(spark, frame, labels.limit(0)).where("score < 0.3").count() == 0
+
+
+def test_pairs_of_rare_words_are_learnt(spark):
+    # 3,000 made-up words, each always followed by the next
+    chains = [(" ".join(f"w{(i + k) % 3000}" for k in range(30)),) for i in range(0, 3000, 10)]
+    training = spark.createDataFrame(chains, "text string")
+    asked = spark.createDataFrame([(0, "w2000 w2001 w2002"), (1, "w2000 w2500 w1500"), (2, "new w5")], "doc_id long, text string")
+    held = score_texts(spark, asked, training).toPandas().set_index("doc_id").sort_index()
+    joined = score_texts(spark, asked, training, common_words=100, common_pairs=10).toPandas().set_index("doc_id").sort_index()
+    assert held.score[0] > held.score[1] + 4
+    assert held.n_known.tolist() == joined.n_known.tolist() == [4, 4, 2]
+    assert np.allclose(held.base_score, joined.base_score) and np.allclose(held.score, joined.score, atol=0.2)
