@@ -15,15 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardwatch.llm.bit_table import bit_table, marked
 from cardwatch.llm.scratch import Scratch
 from cardwatch.llm.words import cut_words, mix, spans, text_blocks
 
 #: Bytes at which a text falls into pieces; no phrase goes beyond its piece.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
-#: Words that a task mines as one shard. Larger shards have a higher local support.
-SHARD_WORDS = 6_000_000
+#: A task mines shards of this many words up to twice as many. Larger shards have a higher local support.
+SHARD_WORDS = 3_000_000
 #: Text that is counted at once in the second pass.
-COUNT_BYTES = 16 << 20
+COUNT_BYTES = 6 << 20
 #: Bits of the table that holds candidates. A full table only lets more phrases be counted.
 FILTER_BITS = 1 << 26
 
@@ -33,7 +34,7 @@ _ENDS[list(PIECE_ENDS)] = True
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[[*PIECE_ENDS, 9]] = 32
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+_ODD = 0x7F4A7C15
 
 
 def _cut(data: np.ndarray, offsets: np.ndarray, languages: pa.Array):
@@ -44,7 +45,7 @@ def _cut(data: np.ndarray, offsets: np.ndarray, languages: pa.Array):
     seeds = [int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little") for name in coded.dictionary.to_pylist()]
     text = words.text
     hashes = mix(words.hashes ^ np.array(seeds, np.uint64)[coded.indices.to_numpy()][text])
-    piece = np.cumsum(_ENDS[data])[words.start]
+    piece = np.searchsorted(np.flatnonzero(_ENDS[data]), words.start)
     last = np.flatnonzero((piece[1:] != piece[:-1]) | (text[1:] != text[:-1])) + 1
     ends = np.concatenate([last, [len(text)]])
     left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(text))
@@ -52,39 +53,41 @@ def _cut(data: np.ndarray, offsets: np.ndarray, languages: pa.Array):
 
 
 class _Growing:
-    """Hashes of ever longer phrases at the places where all their shorter parts were kept."""
+    """Hashes of ever longer phrases at the places where all their shorter parts were kept.
+
+    Hashes of 64 bits end in the same 32 bits that hashes of 32 bits have.
+    """
 
     def __init__(self, hashes: np.ndarray, left: np.ndarray):
         self.words, self.left, self.length = hashes, left, 1
-        self.values, self.places = hashes.copy(), np.arange(len(hashes))
-
-    @property
-    def found(self) -> np.ndarray:
-        return self.values[self.places]
+        self.values, self.places = hashes, np.arange(len(hashes), dtype=np.int32)
 
     def grow(self, kept: np.ndarray) -> None:
         """Go on to phrases one word longer; ``kept`` marks the current ones worth it."""
-        alive = np.zeros(len(self.words) + 1, bool)
-        alive[self.places[kept]] = True
         self.length += 1
-        self.places = np.flatnonzero(alive[:-1] & alive[1:] & (self.left >= self.length))
-        self.values[self.places] = mix(self.values[self.places] * _ODD + self.words[self.places + self.length - 1])
+        places, values = self.places[kept], self.values[kept]
+        more = np.flatnonzero((np.diff(places) == 1) & (self.left[places[:-1]] >= self.length))
+        self.places = places[more]
+        self.values = values[more] * self.words.dtype.type(_ODD) + self.words[self.places + self.length - 1]
 
 
 def mine(hashes: np.ndarray, left: np.ndarray, least: int, longest: int) -> Iterator[np.ndarray]:
     """Hashes of all phrases of up to ``longest`` words that occur at least ``least`` times."""
     phrases = _Growing(hashes, left)
     for length in range(1, longest + 1):
-        values = np.sort(phrases.found)
+        values = np.sort(phrases.values)
         if not len(values):
             return
-        first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-        frequent = values[first][np.diff(first, append=len(values)) >= least]
+        first = np.flatnonzero(values[1:] != values[:-1]).astype(np.int32) + 1
+        first = np.concatenate([[0], first, [len(values)]], dtype=np.int32)
+        frequent = values[first[:-1][np.diff(first) >= least]]
+        del values, first
         yield frequent
         if length < longest:
             slots = np.zeros(1 << 23, bool)
-            slots[(frequent & np.uint64(len(slots) - 1)).astype(np.int64)] = True
-            phrases.grow(slots[(phrases.found & np.uint64(len(slots) - 1)).astype(np.int64)])
+            last = frequent.dtype.type(len(slots) - 1)
+            slots[frequent & last] = True
+            phrases.grow(slots[phrases.values & last])
 
 
 def _candidates(texts: DataFrame, min_count: int, longest: int) -> np.ndarray:
@@ -92,35 +95,30 @@ def _candidates(texts: DataFrame, min_count: int, longest: int) -> np.ndarray:
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, words, size = [], 0, 0
+        waiting, words, sizes = [], 0, []
 
-        def shard() -> Iterator[pa.RecordBatch]:
+        def shard(blocks: int) -> Iterator[pa.RecordBatch]:
             # of counts below their shard's share of min_count, the sum is below min_count
-            least = max(1, -(-min_count * size // total))
-            hashes, left = (np.concatenate(part) for part in zip(*waiting, strict=True))
-            waiting.clear()
+            least = max(1, -(-min_count * sum(sizes[:blocks]) // total))
+            hashes, left = (np.concatenate(part) for part in zip(*waiting[:blocks], strict=True))
+            del waiting[:blocks], sizes[:blocks]
             for found in mine(hashes, left, least, longest):
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["phrase"])
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], names=["phrase"])
 
         for batch in batches:
             for low, high, data, offsets in text_blocks(batch.column("text")):
                 _, _, hashes, left = _cut(data, offsets, batch.column("lang").slice(low, high - low))
-                waiting.append((hashes, np.minimum(left, longest).astype(np.uint8)))
-                words, size = words + len(hashes), size + len(data)
-                if words >= SHARD_WORDS:
-                    yield from shard()
-                    words = size = 0
+                waiting.append((hashes.astype(np.uint32), np.minimum(left, longest).astype(np.uint8)))
+                sizes.append(len(data))
+                words += len(hashes)
+                if words >= 2 * SHARD_WORDS:
+                    # half stays, so that the last shard isn't a small one, whose support would be low
+                    yield from shard(max(1, len(waiting) // 2))
+                    words = sum(len(hashes) for hashes, _ in waiting)
         if words:
-            yield from shard()
+            yield from shard(len(waiting))
 
-    place = F.col("phrase").bitwiseAND(FILTER_BITS - 1)
-    bits = texts.mapInArrow(run, "phrase long").select(
-        F.shiftright(place, 6).alias("slot"), F.expr("shiftleft(1L, cast(phrase & 63 as int))").alias("bit")
-    )
-    table = np.zeros(FILTER_BITS // 64, np.uint64)
-    found = bits.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
-    table[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return table
+    return bit_table(texts.mapInArrow(run, "phrase long"), FILTER_BITS)
 
 
 def _slices(plain: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -152,12 +150,10 @@ def phrase_counts(spark: SparkSession, texts: DataFrame, min_count: int, longest
                 )
                 phrases = _Growing(hashes, left)
                 while phrases.length <= longest and len(phrases.places):
-                    found = phrases.found
-                    slot = (found & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-                    kept = (table[slot >> 6] >> (found & np.uint64(63))) & np.uint64(1) == 1
+                    kept = marked(table, phrases.values)
                     if not kept.any():
                         break
-                    _, first, counts = np.unique(found[kept], return_index=True, return_counts=True)
+                    _, first, counts = np.unique(phrases.values[kept], return_index=True, return_counts=True)
                     at = phrases.places[kept][first]
                     strings = _slices(plain, words.start[at], words.end[at + phrases.length - 1])
                     lengths = pa.array(np.full(len(at), phrases.length, np.int32))

@@ -5,18 +5,22 @@ them is a dish; all restaurants share one parent, whose base spreads evenly over
 known words and one unknown word. Pairs of words, their tables and the parent's dishes are
 tables of their own, so the model grows with the corpus. Tasks hold only the most
 frequent words and pairs, to look these up without a join.
+
+Tasks seat the customers of their pairs alone, given the parent's probabilities; the
+parent's customers are exchanged between a few rounds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.bit_table import bit_table, marked
 from cardwatch.llm.scratch import Scratch
 from cardwatch.llm.words import cut_words, mix, text_blocks
 
@@ -27,8 +31,12 @@ _SLOTS = 1 << 21
 _FLUSH_WORDS = 2_000_000
 
 DISCOUNT, STRENGTH = 0.7, 5.0
-BURN_IN, SAMPLES = 8, 8
+#: Rounds after which the parent is seated anew, and seatings of the last one that are averaged.
+ROUNDS, SAMPLES = 2, 4
+#: Bits that mark pairs seen more than once, by hash. A full table only means more lookups.
+OFTEN_BITS = 1 << 27
 
+TRAINED = "__trained"
 END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -82,6 +90,12 @@ class Common:
         place = self.find(hashes)
         return np.where(place >= 0, place, hashes.view(np.int64))
 
+    def original(self, numbers: np.ndarray) -> np.ndarray:
+        """The hashes that ``number`` was given, so that draws don't depend on which words are frequent."""
+        hashes, near = numbers.view(np.uint64).copy(), (numbers >= 0) & (numbers < len(self.hashes))
+        hashes[near] = self.hashes[numbers[near]]
+        return hashes
+
 
 def _pair_hashes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(mix(context.view(np.uint64)) + word.view(np.uint64))
@@ -131,16 +145,56 @@ def seat(counts: np.ndarray, new: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return tables
 
 
+class Tally:
+    """Sums for many words: one array for frequent words, rows for others."""
+
+    def __init__(self, held: int, names: list[str]):
+        self.names, self.sums, self.others = names, np.zeros((len(names), held)), []
+
+    def add(self, words: np.ndarray, **values: np.ndarray) -> None:
+        near = (words >= 0) & (words < self.sums.shape[1])
+        rest = np.zeros((len(self.names), len(words) - int(near.sum())))
+        for name, value in values.items():
+            np.add.at(self.sums[self.names.index(name)], words[near], value[near])
+            rest[self.names.index(name)] = value[~near]
+        self.others.append((words[~near], rest))
+
+    def batches(self, last: bool = False) -> Iterator[pa.RecordBatch]:
+        """What is ready to go; sums of frequent words go ``last``."""
+        if not last and len(self.others) < 64:
+            return
+        if last:
+            words = np.flatnonzero(self.sums.any(axis=0))
+            self.others.append((words, self.sums[:, words]))
+        words, values = np.concatenate([w for w, _ in self.others]), np.concatenate([v for _, v in self.others], axis=1)
+        self.others = []
+        yield pa.RecordBatch.from_arrays([pa.array(words), *map(pa.array, values)], names=["word", *self.names])
+
+
+def _tallied(rows: DataFrame, held: int, names: list[str], add: Callable[[Tally, pa.RecordBatch], None]) -> DataFrame:
+    """Sum over all ``rows`` what ``add`` tells of each batch, by word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally(held, names)
+        for batch in batches:
+            add(tally, batch)
+            yield from tally.batches()
+        yield from tally.batches(last=True)
+
+    sums = rows.mapInArrow(run, ", ".join(["word long", *(f"{name} double" for name in names)]))
+    return sums.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
+
+
 class Restaurants:
     """What pairs need to know of their words, given the tables in ``words``."""
 
     def __init__(self, words: DataFrame, dishes: int, held: int):
-        sent, top = words.agg(F.coalesce(F.sum("sent"), F.lit(0)), F.coalesce(F.sum("top"), F.lit(0))).first()
+        sent, top = words.agg(F.coalesce(F.sum("sent"), F.lit(0.0)), F.coalesce(F.sum("top"), F.lit(0.0))).first()
         self.held, self.base = held, (STRENGTH + DISCOUNT * top) / dishes
-        self.words = words.select("word", *(F.col(name).cast("double") for name in ("n", "sent", "top", "seated")))
-        common = self.words.where(F.col("word").between(0, held - 1)).toPandas()
+        self.words = words.select("word", "n", "sent", "top", "seated")
+        common = self.words.where(F.col("word").between(0, held - 1)).toArrow()
         table = np.zeros((4, held))
-        table[:, common["word"].to_numpy(np.int64)] = common[["n", "sent", "top", "seated"]].to_numpy().T
+        table[:, common["word"].to_numpy()] = [common[name].to_numpy() for name in ("n", "sent", "top", "seated")]
         self.shared = words.sparkSession.sparkContext.broadcast((table, self.base, STRENGTH + sent))
 
     def join(self, pairs: DataFrame) -> DataFrame:
@@ -172,74 +226,66 @@ def _known(batch: pa.RecordBatch, held: tuple[np.ndarray, float, float]) -> tupl
     return word_n, parent, context_n, mass
 
 
-def _seat_pairs(scratch: Scratch, pairs: DataFrame, state: Restaurants, sweep: int) -> DataFrame:
-    shared = state.shared
+def fit(scratch: Scratch, pairs: DataFrame, numbers: Broadcast, held: int) -> tuple[DataFrame, Restaurants, int]:
+    """Mean tables of pairs seen more than once, the restaurants they give, and the number of known words.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context, word, n, total = (batch.column(c).to_numpy() for c in ("context", "word", "n", "total"))
-            _, parent, _, mass = _known(batch, shared.value)
-            tables = seat(n, mass * parent, mix(_pair_hashes(context, word) + np.uint64(sweep)))
-            total = total + tables * (sweep >= BURN_IN)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (context, word, n, total, tables)], names=["context", "word", "n", "total", "tables"]
-            )
+    Each round seats the customers of all restaurants anew, given the parent's
+    probabilities, and then those of the parent, whose customers are the tables below. The
+    last round seats them several times. A pair seen once always has one table, so only
+    the others are seated.
+    """
 
-    return scratch.keep(state.join(pairs).mapInArrow(run, "context long, word long, n long, total long, tables long"))
+    def count(tally: Tally, batch: pa.RecordBatch) -> None:
+        context, word, n = (batch.column(c).to_numpy() for c in ("context", "word", "n"))
+        one, once = np.ones(len(n)), (n == 1).astype(np.float64)
+        tally.add(word, n=n, once_before=once, sent=one)
+        tally.add(context, once_after=once, seated=one)
+
+    def move(tally: Tally, batch: pa.RecordBatch) -> None:
+        context, word, tables = (batch.column(c).to_numpy() for c in ("context", "word", "tables"))
+        tally.add(word, more_sent=tables)
+        tally.add(context, more_seated=tables)
+
+    words = _tallied(pairs, held, ["n", "once_before", "sent", "once_after", "seated"], count)
+    words = scratch.keep(words.withColumn("top", F.lit(1.0)))
+    dishes, often = words.count() + 1, pairs.where("n > 1")
+    for number in range(ROUNDS):
+        state, draws = Restaurants(words, dishes, held), SAMPLES if number == ROUNDS - 1 else 1
+
+        def seat_pairs(batches: Iterator[pa.RecordBatch], held=state.shared, number=number, draws=draws) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                context, word, n = (batch.column(c).to_numpy() for c in ("context", "word", "n"))
+                _, parent, _, mass = _known(batch, held.value)
+                keys = _pair_hashes(*map(numbers.value.original, (context, word)))
+                tables = sum(seat(n, mass * parent, mix(keys + np.uint64(1000 * number + i))) for i in range(draws)) / draws
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (context, word, n, tables)], names=["context", "word", "n", "tables"])
+
+        seated = state.join(often).mapInArrow(seat_pairs, "context long, word long, n long, tables double")
+        if draws > 1:
+            seated = scratch.keep(seated)
+        moved = _tallied(seated, held, ["more_sent", "more_seated"], move)
+        words = scratch.keep(_seat_words(words.join(moved, "word", "left"), numbers, state.base, number))
+        state.shared.destroy()
+    return seated, Restaurants(words, dishes, held), dishes - 1
 
 
-def _seat_words(scratch: Scratch, words: DataFrame, pairs: DataFrame, state: Restaurants, sweep: int) -> DataFrame:
+def _seat_words(words: DataFrame, numbers: Broadcast, base: float, number: int) -> DataFrame:
     """Send the tables of all pairs to the parent and seat its customers."""
-    base, names = state.base, words.columns
-    ends = F.array(
-        F.struct("word", F.col("tables").alias("more_sent"), F.lit(0).cast("long").alias("more_seated")),
-        F.struct(F.col("context").alias("word"), F.lit(0).cast("long").alias("more_sent"), F.col("tables").alias("more_seated")),
-    )
-    moved = pairs.select(F.inline(ends)).groupBy("word").agg(F.sum("more_sent").alias("more_sent"), F.sum("more_seated").alias("more_seated"))
+    names = ["word", "n", "once_before", "sent", "once_after", "seated", "top"]
     sums = {
-        "sent": F.col("once_before") + F.coalesce("more_sent", F.lit(0)),
-        "seated": F.col("once_after") + F.coalesce("more_seated", F.lit(0)),
+        "sent": F.col("once_before") + F.coalesce("more_sent", F.lit(0.0)),
+        "seated": F.col("once_after") + F.coalesce("more_seated", F.lit(0.0)),
     }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {name: batch.column(name).to_numpy() for name in names}
-            keys = mix(mix(found["word"].view(np.uint64)) + np.uint64(sweep))
-            found["top"] = seat(found["sent"], np.full(len(keys), base), keys)
-            if sweep >= BURN_IN:
-                for name in ("sent", "seated", "top"):
-                    found[f"{name}_total"] = found[f"{name}_total"] + found[name]
+            keys = mix(numbers.value.original(found["word"]) + np.uint64(number))
+            customers = np.rint(found["sent"]).astype(np.int64)
+            found["top"] = np.minimum(seat(customers, np.full(len(keys), base), keys), found["sent"])
             yield pa.RecordBatch.from_arrays([pa.array(found[name]) for name in names], names=names)
 
-    joined = words.join(moved, "word", "left").withColumns(sums).select(names)
-    return scratch.keep(joined.mapInArrow(run, ", ".join(f"{name} long" for name in names)))
-
-
-def fit(scratch: Scratch, pairs: DataFrame, held: int) -> tuple[DataFrame, Restaurants, int]:
-    """Mean tables of pairs seen more than once, the restaurants they give, and the number of known words.
-
-    Every Gibbs sweep seats the customers of all restaurants anew, given the parent's
-    probabilities, and then those of the parent, whose customers are the tables below. A
-    pair seen once always has one table, so only the others are seated.
-    """
-    once, zero = F.count_if(F.col("n") == 1), F.lit(0).cast("long")
-    before = pairs.groupBy("word").agg(F.sum("n").alias("n"), once.alias("once_before"), F.count("*").alias("sent"))
-    after = pairs.groupBy(F.col("context").alias("word")).agg(once.alias("once_after"), F.count("*").alias("seated"))
-    totals = [zero.alias(f"{name}_total") for name in ("sent", "seated", "top")]
-    words = scratch.keep(before.join(after, "word").select("*", F.lit(1).cast("long").alias("top"), *totals))
-    dishes = words.count() + 1
-    often = pairs.where("n > 1").withColumn("total", zero)
-    for sweep in range(BURN_IN + SAMPLES):
-        state = Restaurants(words, dishes, held)
-        seated = _seat_pairs(scratch, often, state, sweep)
-        counted = _seat_words(scratch, words, seated, state, sweep)
-        state.shared.destroy()
-        scratch.drop(words)
-        if sweep:
-            scratch.drop(last)
-        words, last, often = counted, seated, seated.drop("tables")
-    means = words.select("word", "n", *((F.col(f"{name}_total") / SAMPLES).alias(name) for name in ("sent", "seated", "top")))
-    return often, Restaurants(means, dishes, held), dishes - 1
+    return words.withColumns(sums).select(names).mapInArrow(run, "word long, " + ", ".join(f"{name} double" for name in names[1:]))
 
 
 def score_texts(
@@ -248,6 +294,7 @@ def score_texts(
     training: DataFrame,
     common_words: int = COMMON_WORDS,
     common_pairs: int = COMMON_PAIRS,
+    trained_column: str | None = None,
 ) -> DataFrame:
     """Add to ``documents`` the log10 probability of each text under a model of ``training``.
 
@@ -257,11 +304,13 @@ def score_texts(
     Both scores spread probability over the known words and one unknown word, so
     ``10 ** (-score / n_tokens)`` is the perplexity. Other columns of ``documents`` stay.
     ``common_words`` and ``common_pairs`` say how many of them each task holds.
+    ``trained_column`` may name a boolean that tells which rows are in ``training``, too:
+    their pairs are known to be there, which saves most lookups.
     """
     scratch = Scratch(spark, "language-model")
     counted = training.select("text").mapInArrow(_count_words, "word long, n long")
-    frequent = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(common_words).toPandas()
-    numbers = Common(frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64))
+    frequent = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(common_words).toArrow()
+    numbers = Common(frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy())
     shared, end = spark.sparkContext.broadcast(numbers), int(numbers.number(np.array([END]))[0])
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,19 +336,27 @@ def score_texts(
 
     pairs = training.select("text").mapInArrow(count_pairs, "context long, word long, n long")
     pairs = scratch.keep(pairs.groupBy("context", "word").agg(F.sum("n").alias("n")))
-    often, state, known = fit(scratch, pairs, common_words)
+    often, state, known = fit(scratch, pairs, shared, common_words)
     train_tokens = int(state.words.agg(F.coalesce(F.sum("n"), F.lit(0.0))).first()[0])
     norm = float(np.log10(train_tokens + known + 1))
 
     # what a pair's own customers add to its probability, before the parent's part
-    own = often.select("context", "word", "n", (F.col("n") - F.col("total") * (DISCOUNT / SAMPLES)).alias("own"))
+    own = often.select("context", "word", "n", (F.col("n") - DISCOUNT * F.col("tables")).alias("own"))
     both = F.col("word").between(0, common_words - 1) & F.col("context").between(0, common_words - 1)
-    sizes = own.where(both).groupBy("n").count().toPandas().sort_values("n", ascending=False)
-    fitting = sizes["n"][sizes["count"].cumsum() <= common_pairs]
-    least = int(fitting.min()) if len(fitting) else train_tokens + 1
-    top = own.where(both & (F.col("n") >= least)).toPandas().sort_values(["n", "context", "word"], ascending=False)
-    hashes = _pair_hashes(top["context"].to_numpy(np.int64), top["word"].to_numpy(np.int64))
-    shared_pairs = spark.sparkContext.broadcast(Common(hashes, top["own"].to_numpy(np.float64)))
+    sizes = sorted(((r.n, r["count"]) for r in own.where(both).groupBy("n").count().collect()), reverse=True)
+    fitting = np.searchsorted(np.cumsum([c for _, c in sizes]), common_pairs, side="right")
+    least = sizes[fitting - 1][0] if fitting else train_tokens + 1
+    top = own.where(both & (F.col("n") >= least)).toArrow().sort_by([("n", "descending"), ("context", "ascending"), ("word", "ascending")])
+    hashes = _pair_hashes(top["context"].to_numpy(), top["word"].to_numpy())
+    shared_pairs = spark.sparkContext.broadcast(Common(hashes, top["own"].to_numpy()))
+    del top, hashes
+
+    def hash_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _pair_hashes(batch.column("context").to_numpy(), batch.column("word").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["pair"])
+
+    repeated = spark.sparkContext.broadcast(bit_table(often.mapInArrow(hash_pairs, "pair long"), OFTEN_BITS))
     held = state.shared
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -313,11 +370,19 @@ def score_texts(
                 tokens, first = _tokens(data, offsets)
                 place, word = numbers.find(tokens), numbers.number(tokens)
                 context = _before(word, first, end)
-                pair = pairs.find(_pair_hashes(context, word))
+                hashes = _pair_hashes(context, word)
+                pair = pairs.find(hashes)
                 done, seen = np.flatnonzero(pair >= 0), place >= 0
                 scores, rest = np.zeros(len(word)), pair < 0
                 share = pairs.values[pair[done]] + mass[context[done]] * parent[word[done]]
                 scores[done] = np.log10(share / (STRENGTH + table[0, context[done]]))
+                # a pair of a training text that isn't marked occurs there and nowhere else
+                trained = np.repeat(batch.column(TRAINED).to_numpy(zero_copy_only=False)[low:high], np.diff(first))
+                once = rest & trained & ~marked(repeated.value, hashes)
+                near = np.flatnonzero(once & seen & (context >= 0) & (context < len(numbers.hashes)))
+                share = 1 - DISCOUNT + mass[context[near]] * parent[word[near]]
+                scores[near] = np.log10(share / (STRENGTH + table[0, context[near]]))
+                rest[near] = False
                 bounds = pa.array(np.concatenate([[0], np.cumsum(rest)])[first].astype(np.int32))
                 columns = [
                     pa.array(row + np.arange(high - low)),
@@ -327,15 +392,16 @@ def score_texts(
                     pa.array(np.add.reduceat(scores, first[:-1])),
                     pa.ListArray.from_arrays(bounds, pa.array(context[rest])),
                     pa.ListArray.from_arrays(bounds, pa.array(word[rest])),
+                    pa.ListArray.from_arrays(bounds, pa.array(once[rest])),
                 ]
                 parts.append(pa.RecordBatch.from_arrays(columns, names=names))
                 row += high - low
             if parts:
                 found = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
-                keep = [name for name in batch.schema.names if name != "text"]
+                keep = [name for name in batch.schema.names if name not in ("text", TRAINED)]
                 yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), *found.columns], names=[*keep, *names])
 
-    added = "row long, n_tokens long, n_known long, base_score double, score double, contexts array<long>, words array<long>"
+    added = "row long, n_tokens long, n_known long, base_score double, score double, contexts array<long>, words array<long>, once array<boolean>"
     names = [part.split()[0] for part in added.split(", ")]
     kept = documents.drop(*names, "train_tokens")
     others = kept.drop("text")
@@ -343,7 +409,8 @@ def score_texts(
     for field in reversed(others.schema.fields):
         shape.fields.insert(0, field)
         shape.names.insert(0, field.name)
-    scored = scratch.keep(kept.mapInArrow(score, shape))
+    trained = F.coalesce(F.col(trained_column), F.lit(False)) if trained_column else F.lit(False)
+    scored = scratch.keep(kept.withColumn(TRAINED, trained).mapInArrow(score, shape))
 
     def score_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -359,8 +426,13 @@ def score_texts(
             yield pa.RecordBatch.from_arrays(columns, names=["row", "more_known", "more_base", "more_score"])
 
     all_own = own.drop("n").unionByName(pairs.where("n = 1").select("context", "word", F.lit(1 - DISCOUNT).alias("own")))
-    rest = scored.select("row", F.inline(F.arrays_zip(F.col("contexts").alias("context"), F.col("words").alias("word"))))
-    rest = rest.toDF("row", "context", "word").join(all_own, ["context", "word"], "left").fillna({"own": 0.0})
+    pairs_left = F.arrays_zip(F.col("contexts").alias("context"), F.col("words").alias("word"), F.col("once").alias("once"))
+    rest = scored.select("row", F.inline(pairs_left)).toDF("row", "context", "word", "once")
+    # one key of 64 bits is sorted much faster than two
+    pair = F.xxhash64("context", "word").alias("pair")
+    all_own = all_own.select(pair, "own")
+    asked = rest.where("not once").select("row", "context", "word", pair).join(all_own, "pair", "left").drop("pair").fillna({"own": 0.0})
+    rest = asked.unionByName(rest.where("once").drop("once").withColumn("own", F.lit(1 - DISCOUNT)))
     more = state.join(rest).mapInArrow(score_rest, "row long, more_known long, more_base double, more_score double")
     more = more.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("more_known", "more_base", "more_score")))
     sums = {
@@ -380,4 +452,6 @@ def run_scored_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"
     )
-    return score_texts(spark, documents, documents.where("not held_out"))
+    documents = documents.withColumn("trained", ~F.col("held_out"))
+    scored = score_texts(spark, documents, documents.where("trained"), trained_column="trained")
+    return scored.drop("trained")

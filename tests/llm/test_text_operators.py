@@ -1,7 +1,7 @@
 """Packing, archives, mixing, url rules and both text models on small tables made up for the tests."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -99,4 +99,28 @@ def test_pairs_of_rare_words_are_learnt(spark):
     joined = score_texts(spark, asked, training, common_words=100, common_pairs=10).toPandas().set_index("doc_id").sort_index()
     assert held.score[0] > held.score[1] + 4
     assert held.n_known.tolist() == joined.n_known.tolist() == [4, 4, 2]
-    assert np.allclose(held.base_score, joined.base_score) and np.allclose(held.score, joined.score, atol=0.2)
+    assert np.allclose(held.base_score, joined.base_score) and np.allclose(held.score, joined.score, atol=1e-6)
+
+
+def test_scores_follow_their_formulas(spark):
+    rng = np.random.default_rng(5)
+    texts = [None, "", "Never seen words"] + [" ".join(f"{'Ww'[k % 2]}{k}" for k in rng.zipf(1.3, 40) % 500) for _ in range(200)]
+    rows = [(i, text, i % 3 > 0, "x") for i, text in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, learnt boolean, word string")
+    found = score_texts(spark, frame, frame.where("learnt")).toPandas().set_index("doc_id").sort_index()
+    told = score_texts(spark, frame, frame.where("learnt"), common_words=50, common_pairs=5, trained_column="learnt")
+    told = told.toPandas().set_index("doc_id").sort_index()
+    assert np.allclose(found.score, told.score) and np.allclose(found.base_score, told.base_score)
+
+    tokens = [[*(text or "").lower().split(), None] for text in texts]
+    counts = Counter(token for own, row in zip(tokens, rows, strict=True) if row[2] for token in own)
+    total = counts.total()
+    base = [sum(np.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own) for own in tokens]
+    assert np.allclose(found.base_score, base) and set(found.train_tokens) == {total}
+    assert found.n_known.tolist() == [sum(counts[t] > 0 for t in own) for own in tokens]
+
+
+def test_no_texts_to_score(spark):
+    frame = documents(spark)
+    assert score_texts(spark, frame.limit(0), frame).count() == 0
+    assert np.isfinite(score_texts(spark, frame, frame.limit(0)).toPandas().score).all()
