@@ -7,15 +7,18 @@ tables of their own, so the model grows with the corpus. Tasks hold only the mos
 frequent words and pairs, to look these up without a join.
 
 Tasks seat the customers of their pairs alone, given the parent's probabilities; the
-parent's customers are exchanged between a few rounds.
+parent's customers are exchanged between a few rounds. Pairs of frequent words, which
+are most of all pairs, travel as packed arrays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +28,9 @@ from cardwatch.llm.scratch import Scratch
 from cardwatch.llm.words import cut_words, mix, text_blocks
 
 #: Frequent words and pairs that every task holds; others are joined, with the same result.
-COMMON_WORDS = 1 << 18
+COMMON_WORDS = 1 << 19
 COMMON_PAIRS = 1 << 20
-_SLOTS = 1 << 21
+_SLOTS = 1 << 22
 _FLUSH_WORDS = 2_000_000
 
 DISCOUNT, STRENGTH = 0.7, 5.0
@@ -37,6 +40,9 @@ ROUNDS, SAMPLES = 2, 4
 OFTEN_BITS = 1 << 27
 
 TRAINED = "__trained"
+#: Text whose pairs make one bucket, on average.
+BUCKET_BYTES = 16 << 20
+_PACKED = "bucket int, keys binary, counts binary"
 END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -85,6 +91,10 @@ class Common:
         place = self.slots[(hashes % _SLOTS).astype(np.int64)]
         return np.where((place >= 0) & (self.hashes[place] == hashes), place, -1)
 
+    def holds(self, numbers: np.ndarray) -> np.ndarray:
+        """Which results of ``number`` are short numbers."""
+        return (numbers >= 0) & (numbers < len(self.hashes))
+
     def number(self, hashes: np.ndarray) -> np.ndarray:
         """Short numbers for frequent words, which take less room in tables; others keep their hash."""
         place = self.find(hashes)
@@ -92,7 +102,7 @@ class Common:
 
     def original(self, numbers: np.ndarray) -> np.ndarray:
         """The hashes that ``number`` was given, so that draws don't depend on which words are frequent."""
-        hashes, near = numbers.view(np.uint64).copy(), (numbers >= 0) & (numbers < len(self.hashes))
+        hashes, near = numbers.view(np.uint64).copy(), self.holds(numbers)
         hashes[near] = self.hashes[numbers[near]]
         return hashes
 
@@ -145,6 +155,52 @@ def seat(counts: np.ndarray, new: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return tables
 
 
+def _key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A pair of frequent words as one number."""
+    return (context.astype(np.uint64) << np.uint64(32)) | word.astype(np.uint64)
+
+
+def _pair(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def _packed(buckets: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket that has some of the ``keys``."""
+    bucket = (mix(keys) % np.uint64(buckets)).astype(np.int32)
+    order = bucket.argsort(kind="stable")
+    found, first = np.unique(bucket[order], return_index=True)
+    bounds = list(zip(first, [*first[1:], len(keys)], strict=True))
+    blobs = [pa.array([column[order[a:b]].tobytes() for a, b in bounds], pa.binary()) for column in (keys, values)]
+    return pa.RecordBatch.from_arrays([pa.array(found), *blobs], names=["bucket", "keys", "counts"])
+
+
+def _unpacked(blobs: pa.Array, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(blob.as_buffer(), kind) for blob in blobs]
+
+
+def _merge_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by bucket, one for each bucket, with the counts of equal keys summed."""
+    last, waiting = None, []
+
+    def merged() -> pa.RecordBatch:
+        keys, counts = (np.concatenate(part) for part in zip(*waiting, strict=True))
+        order = keys.argsort()
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        blobs = keys[first].tobytes(), np.add.reduceat(counts[order], first).tobytes()
+        return pa.RecordBatch.from_arrays([pa.array([last], pa.int32()), *(pa.array([b], pa.binary()) for b in blobs)], names=["bucket", "keys", "counts"])
+
+    for batch in batches:
+        for row in zip(batch.column("bucket").to_pylist(), _unpacked(batch.column("keys"), np.uint64), _unpacked(batch.column("counts"), np.int64), strict=True):
+            if row[0] != last and waiting:
+                yield merged()
+                waiting = []
+            last = row[0]
+            waiting.append((row[1].copy(), row[2].copy()))
+    if waiting:
+        yield merged()
+
+
 class Tally:
     """Sums for many words: one array for frequent words, rows for others."""
 
@@ -171,17 +227,25 @@ class Tally:
         yield pa.RecordBatch.from_arrays([pa.array(words), *map(pa.array, values)], names=["word", *self.names])
 
 
-def _tallied(rows: DataFrame, held: int, names: list[str], add: Callable[[Tally, pa.RecordBatch], None]) -> DataFrame:
-    """Sum over all ``rows`` what ``add`` tells of each batch, by word."""
+def _tallied(near: DataFrame, far: DataFrame, held: int, names: list[str], add: Callable[..., None]) -> DataFrame:
+    """Sum by word what ``add`` tells of arrays of pairs: context, word, count and, if there, tables."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally(held, names)
         for batch in batches:
-            add(tally, batch)
+            if "keys" in batch.schema.names:
+                columns = [_unpacked(batch.column("keys"), np.uint64), _unpacked(batch.column("counts"), np.int64)]
+                if "tables" in batch.schema.names:
+                    columns.append(_unpacked(batch.column("tables"), np.float32))
+                for keys, *values in zip(*columns, strict=True):
+                    add(tally, *_pair(keys), *values)
+            else:
+                add(tally, *(column.to_numpy() for column in batch.columns))
             yield from tally.batches()
         yield from tally.batches(last=True)
 
-    sums = rows.mapInArrow(run, ", ".join(["word long", *(f"{name} double" for name in names)]))
+    shape = ", ".join(["word long", *(f"{name} double" for name in names)])
+    sums = near.mapInArrow(run, shape).union(far.mapInArrow(run, shape))
     return sums.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
 
 
@@ -226,47 +290,68 @@ def _known(batch: pa.RecordBatch, held: tuple[np.ndarray, float, float]) -> tupl
     return word_n, parent, context_n, mass
 
 
-def fit(scratch: Scratch, pairs: DataFrame, numbers: Broadcast, held: int) -> tuple[DataFrame, Restaurants, int]:
-    """Mean tables of pairs seen more than once, the restaurants they give, and the number of known words.
+def fit(
+    scratch: Scratch, near: DataFrame, far: DataFrame, numbers: Broadcast, held: int
+) -> tuple[DataFrame, DataFrame, Restaurants, int]:
+    """Mean tables of all pairs, the restaurants they give, and the number of known words.
 
+    ``near`` has packed pairs of frequent words, ``far`` rows ``context, word, n`` of others.
     Each round seats the customers of all restaurants anew, given the parent's
     probabilities, and then those of the parent, whose customers are the tables below. The
     last round seats them several times. A pair seen once always has one table, so only
     the others are seated.
     """
 
-    def count(tally: Tally, batch: pa.RecordBatch) -> None:
-        context, word, n = (batch.column(c).to_numpy() for c in ("context", "word", "n"))
+    def count(tally: Tally, context: np.ndarray, word: np.ndarray, n: np.ndarray) -> None:
         one, once = np.ones(len(n)), (n == 1).astype(np.float64)
         tally.add(word, n=n, once_before=once, sent=one)
         tally.add(context, once_after=once, seated=one)
 
-    def move(tally: Tally, batch: pa.RecordBatch) -> None:
-        context, word, tables = (batch.column(c).to_numpy() for c in ("context", "word", "tables"))
-        tally.add(word, more_sent=tables)
-        tally.add(context, more_seated=tables)
+    def move(tally: Tally, context: np.ndarray, word: np.ndarray, n: np.ndarray, tables: np.ndarray) -> None:
+        often = n > 1
+        tally.add(word[often], more_sent=tables[often])
+        tally.add(context[often], more_seated=tables[often])
 
-    words = _tallied(pairs, held, ["n", "once_before", "sent", "once_after", "seated"], count)
+    words = _tallied(near, far, held, ["n", "once_before", "sent", "once_after", "seated"], count)
     words = scratch.keep(words.withColumn("top", F.lit(1.0)))
-    dishes, often = words.count() + 1, pairs.where("n > 1")
+    dishes, often = words.count() + 1, far.where("n > 1")
     for number in range(ROUNDS):
-        state, draws = Restaurants(words, dishes, held), SAMPLES if number == ROUNDS - 1 else 1
+        state, last = Restaurants(words, dishes, held), number == ROUNDS - 1
 
-        def seat_pairs(batches: Iterator[pa.RecordBatch], held=state.shared, number=number, draws=draws) -> Iterator[pa.RecordBatch]:
+        def mean_tables(context, word, n, new, number=number, draws=SAMPLES if last else 1) -> np.ndarray:
+            keys = _pair_hashes(*map(numbers.value.original, (context, word)))
+            return sum(seat(n, new, mix(keys + np.uint64(1000 * number + i))) for i in range(draws)) / draws
+
+        def seat_near(batches: Iterator[pa.RecordBatch], shared=state.shared, mean_tables=mean_tables) -> Iterator[pa.RecordBatch]:
+            table, base, total = shared.value
+            parent, mass = _probabilities(*table[1:], base, total)
+            for batch in batches:
+                found = []
+                for keys, n in zip(_unpacked(batch.column("keys"), np.uint64), _unpacked(batch.column("counts"), np.int64), strict=True):
+                    tables, often = np.ones(len(n), np.float32), np.flatnonzero(n > 1)
+                    context, word = _pair(keys[often])
+                    tables[often] = mean_tables(context, word, n[often], mass[context] * parent[word])
+                    found.append(tables.tobytes())
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], names=[*batch.schema.names, "tables"])
+
+        def seat_far(batches: Iterator[pa.RecordBatch], shared=state.shared, mean_tables=mean_tables) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 context, word, n = (batch.column(c).to_numpy() for c in ("context", "word", "n"))
-                _, parent, _, mass = _known(batch, held.value)
-                keys = _pair_hashes(*map(numbers.value.original, (context, word)))
-                tables = sum(seat(n, mass * parent, mix(keys + np.uint64(1000 * number + i))) for i in range(draws)) / draws
+                _, parent, _, mass = _known(batch, shared.value)
+                tables = mean_tables(context, word, n, mass * parent)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (context, word, n, tables)], names=["context", "word", "n", "tables"])
 
-        seated = state.join(often).mapInArrow(seat_pairs, "context long, word long, n long, tables double")
-        if draws > 1:
-            seated = scratch.keep(seated)
-        moved = _tallied(seated, held, ["more_sent", "more_seated"], move)
+        seated_near = near.mapInArrow(seat_near, f"{_PACKED}, tables binary")
+        seated_far = state.join(often).mapInArrow(seat_far, "context long, word long, n long, tables double")
+        if last:
+            seated_near, seated_far = scratch.keep(seated_near), scratch.keep(seated_far)
+        moved = _tallied(seated_near, seated_far, held, ["more_sent", "more_seated"], move)
+        before = words
         words = scratch.keep(_seat_words(words.join(moved, "word", "left"), numbers, state.base, number))
+        scratch.drop(before)
         state.shared.destroy()
-    return seated, Restaurants(words, dishes, held), dishes - 1
+    once = far.where("n = 1").withColumn("tables", F.lit(1.0))
+    return seated_near, seated_far.union(once), Restaurants(words, dishes, held), dishes - 1
 
 
 def _seat_words(words: DataFrame, numbers: Broadcast, base: float, number: int) -> DataFrame:
@@ -313,15 +398,25 @@ def score_texts(
     numbers = Common(frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy())
     shared, end = spark.sparkContext.broadcast(numbers), int(numbers.number(np.array([END]))[0])
 
+    size = training.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    buckets = 1 + size // BUCKET_BYTES
+
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, waiting = [], 0
 
-        def merged() -> pa.RecordBatch:
+        def merged() -> Iterator[pa.RecordBatch]:
             context, word = (np.concatenate(part) for part in zip(*found, strict=True))
+            found.clear()
+            both = shared.value.holds(context) & shared.value.holds(word)
+            keys, counts = np.unique(_key(context[both], word[both]), return_counts=True)
+            packs = _packed(buckets, keys, counts)
+            yield pa.RecordBatch.from_arrays([*packs.columns, *(pa.nulls(len(packs), pa.int64()) for _ in range(3))], names=names)
+            context, word = context[~both], word[~both]
             _, place, counts = np.unique(_pair_hashes(context, word), return_index=True, return_counts=True)
-            columns = [pa.array(c) for c in (context[place], word[place], counts)]
-            return pa.RecordBatch.from_arrays(columns, names=["context", "word", "n"])
+            blank = [pa.nulls(len(place), kind) for kind in (pa.int32(), pa.binary(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([*blank, *map(pa.array, (context[place], word[place], counts))], names=names)
 
+        names = ["bucket", "keys", "counts", "context", "word", "n"]
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column("text")):
                 tokens, first = _tokens(data, offsets)
@@ -329,34 +424,58 @@ def score_texts(
                 found.append((_before(words, first, end), words))
                 waiting += len(words)
                 if waiting > 2 * _FLUSH_WORDS:
-                    yield merged()
-                    found, waiting = [], 0
+                    yield from merged()
+                    waiting = 0
         if found:
-            yield merged()
-
-    pairs = training.select("text").mapInArrow(count_pairs, "context long, word long, n long")
-    pairs = scratch.keep(pairs.groupBy("context", "word").agg(F.sum("n").alias("n")))
-    often, state, known = fit(scratch, pairs, shared, common_words)
+            yield from merged()
+
+    counted = scratch.keep(training.select("text").mapInArrow(count_pairs, f"{_PACKED}, context long, word long, n long"))
+    packs = counted.where("bucket is not null").select("bucket", "keys", "counts")
+    near = scratch.keep(packs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_merge_packs, _PACKED))
+    far = scratch.keep(counted.where("bucket is null").groupBy("context", "word").agg(F.sum("n").alias("n")))
+    scratch.drop(counted)
+    near, far, state, known = fit(scratch, near, far, shared, common_words)
     train_tokens = int(state.words.agg(F.coalesce(F.sum("n"), F.lit(0.0))).first()[0])
     norm = float(np.log10(train_tokens + known + 1))
 
-    # what a pair's own customers add to its probability, before the parent's part
-    own = often.select("context", "word", "n", (F.col("n") - DISCOUNT * F.col("tables")).alias("own"))
-    both = F.col("word").between(0, common_words - 1) & F.col("context").between(0, common_words - 1)
-    sizes = sorted(((r.n, r["count"]) for r in own.where(both).groupBy("n").count().collect()), reverse=True)
-    fitting = np.searchsorted(np.cumsum([c for _, c in sizes]), common_pairs, side="right")
+    # tasks hold as many of the most frequent pairs as they may
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            columns = (_unpacked(batch.column(c), kind) for c, kind in (("keys", np.uint64), ("counts", np.int64), ("tables", np.float32)))
+            for keys, n, tables in zip(*columns, strict=True):
+                yield keys[n > 1], n[n > 1], tables[n > 1]
+
+    def count_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, n, _ in often(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(n, return_counts=True)], names=["n", "pairs"])
+
+    sizes = near.mapInArrow(count_sizes, "n long, pairs long").groupBy("n").agg(F.sum("pairs")).collect()
+    sizes = sorted(map(tuple, sizes), reverse=True)
+    fitting = int(np.searchsorted(np.cumsum([c for _, c in sizes]), common_pairs, side="right"))
     least = sizes[fitting - 1][0] if fitting else train_tokens + 1
-    top = own.where(both & (F.col("n") >= least)).toArrow().sort_by([("n", "descending"), ("context", "ascending"), ("word", "ascending")])
-    hashes = _pair_hashes(top["context"].to_numpy(), top["word"].to_numpy())
+
+    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n, tables in often(batches):
+            top = n >= least
+            columns = [keys[top].view(np.int64), n[top], n[top] - DISCOUNT * tables[top].astype(np.float64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "n", "own"])
+
+    top = near.mapInArrow(most_frequent, "key long, n long, own double").toArrow().sort_by([("n", "descending"), ("key", "ascending")])
+    hashes = _pair_hashes(*_pair(top["key"].to_numpy().view(np.uint64)))
     shared_pairs = spark.sparkContext.broadcast(Common(hashes, top["own"].to_numpy()))
     del top, hashes
 
-    def hash_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, _, _ in often(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(_pair_hashes(*_pair(keys)).view(np.int64))], names=["pair"])
+
+    def hash_far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _pair_hashes(batch.column("context").to_numpy(), batch.column("word").to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["pair"])
 
-    repeated = spark.sparkContext.broadcast(bit_table(often.mapInArrow(hash_pairs, "pair long"), OFTEN_BITS))
+    repeated = near.mapInArrow(hash_near, "pair long").union(far.where("n > 1").select("context", "word").mapInArrow(hash_far, "pair long"))
+    repeated = spark.sparkContext.broadcast(bit_table(repeated, OFTEN_BITS))
     held = state.shared
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -379,10 +498,13 @@ def score_texts(
                 # a pair of a training text that isn't marked occurs there and nowhere else
                 trained = np.repeat(batch.column(TRAINED).to_numpy(zero_copy_only=False)[low:high], np.diff(first))
                 once = rest & trained & ~marked(repeated.value, hashes)
-                near = np.flatnonzero(once & seen & (context >= 0) & (context < len(numbers.hashes)))
-                share = 1 - DISCOUNT + mass[context[near]] * parent[word[near]]
-                scores[near] = np.log10(share / (STRENGTH + table[0, context[near]]))
-                rest[near] = False
+                near = seen & numbers.holds(context)
+                done = np.flatnonzero(once & near)
+                share = 1 - DISCOUNT + mass[context[done]] * parent[word[done]]
+                scores[done] = np.log10(share / (STRENGTH + table[0, context[done]]))
+                asked = np.flatnonzero(rest & near & ~once)
+                keys, cuts = _key(context[asked], word[asked]), np.searchsorted(asked, first).tolist()
+                rest &= ~near
                 bounds = pa.array(np.concatenate([[0], np.cumsum(rest)])[first].astype(np.int32))
                 columns = [
                     pa.array(row + np.arange(high - low)),
@@ -390,6 +512,7 @@ def score_texts(
                     pa.array(np.add.reduceat(seen.astype(np.int64), first[:-1])),
                     pa.array(np.add.reduceat(np.where(seen, base_logs[place], 0), first[:-1])),
                     pa.array(np.add.reduceat(scores, first[:-1])),
+                    pa.array([keys[a:b].tobytes() for a, b in pairwise(cuts)], pa.binary()),
                     pa.ListArray.from_arrays(bounds, pa.array(context[rest])),
                     pa.ListArray.from_arrays(bounds, pa.array(word[rest])),
                     pa.ListArray.from_arrays(bounds, pa.array(once[rest])),
@@ -401,7 +524,8 @@ def score_texts(
                 keep = [name for name in batch.schema.names if name not in ("text", TRAINED)]
                 yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), *found.columns], names=[*keep, *names])
 
-    added = "row long, n_tokens long, n_known long, base_score double, score double, contexts array<long>, words array<long>, once array<boolean>"
+    added = "row long, n_tokens long, n_known long, base_score double, score double"
+    added += ", asked binary, contexts array<long>, words array<long>, once array<boolean>"
     names = [part.split()[0] for part in added.split(", ")]
     kept = documents.drop(*names, "train_tokens")
     others = kept.drop("text")
@@ -412,6 +536,46 @@ def score_texts(
     trained = F.coalesce(F.col(trained_column), F.lit(False)) if trained_column else F.lit(False)
     scored = scratch.keep(kept.withColumn(TRAINED, trained).mapInArrow(score, shape))
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def packs() -> pa.RecordBatch:
+            keys, rows = (np.concatenate(part) for part in zip(*waiting, strict=True))
+            return _packed(buckets, keys, rows)
+
+        for batch in batches:
+            asked = batch.column("asked")
+            keys = np.frombuffer(b"".join(asked.to_pylist()), np.uint64)
+            waiting.append((keys, np.repeat(batch.column("row").to_numpy(), pc.binary_length(asked).to_numpy() // 8)))
+            size += len(keys)
+            if size > _FLUSH_WORDS:
+                yield packs()
+                waiting, size = [], 0
+        if size:
+            yield packs()
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, base, total = held.value
+        parent, mass = _probabilities(*table[1:], base, total)
+        known, own = np.zeros(1, np.uint64), np.zeros(1)  # no key is 0 twice, and an own part of 0 adds nothing
+        bucket = None
+        for batch in batches:
+            for i in range(len(batch)):
+                keys, values = (np.frombuffer(batch.column(c)[i].as_buffer(), kind) for c, kind in (("keys", np.uint64), ("counts", np.int64)))
+                if batch.column("bucket")[i].as_py() != bucket:
+                    bucket, known, own = batch.column("bucket")[i].as_py(), np.zeros(1, np.uint64), np.zeros(1)
+                if batch.column("tables")[i].is_valid:
+                    tables = np.frombuffer(batch.column("tables")[i].as_buffer(), np.float32)
+                    known, own = keys.copy(), values - DISCOUNT * tables.astype(np.float64)
+                    continue
+                place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                context, word = _pair(keys)
+                share = np.where(known[place] == keys, own[place], 0) + mass[context] * parent[word]
+                rows, inverse = np.unique(values, return_inverse=True)
+                sums = np.bincount(inverse, np.log10(share / (STRENGTH + table[0, context])))
+                nothing = np.zeros(len(rows))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (rows, nothing.astype(np.int64), nothing, sums)], names=more_names)
+
     def score_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             word_n, parent, context_n, mass = _known(batch, held.value)
@@ -423,17 +587,24 @@ def score_texts(
                 pa.array(np.where(rare, np.log10(word_n + 1), 0)),
                 pa.array(np.log10((own + mass * parent) / (STRENGTH + context_n))),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "more_known", "more_base", "more_score"])
+            yield pa.RecordBatch.from_arrays(columns, names=more_names)
+
+    more_names = ["row", "more_known", "more_base", "more_score"]
+    more_shape = "row long, more_known long, more_base double, more_score double"
+    questions = scored.select("row", "asked").mapInArrow(ask, _PACKED).withColumn("tables", F.lit(None).cast("binary"))
+    # each bucket's pairs come before the questions about them
+    met = near.union(questions).repartition("bucket").sortWithinPartitions("bucket", F.col("tables").isNull())
+    near_more = scratch.keep(met.mapInArrow(look_up, more_shape))
+    scratch.drop(near)
 
-    all_own = own.drop("n").unionByName(pairs.where("n = 1").select("context", "word", F.lit(1 - DISCOUNT).alias("own")))
     pairs_left = F.arrays_zip(F.col("contexts").alias("context"), F.col("words").alias("word"), F.col("once").alias("once"))
     rest = scored.select("row", F.inline(pairs_left)).toDF("row", "context", "word", "once")
     # one key of 64 bits is sorted much faster than two
     pair = F.xxhash64("context", "word").alias("pair")
-    all_own = all_own.select(pair, "own")
-    asked = rest.where("not once").select("row", "context", "word", pair).join(all_own, "pair", "left").drop("pair").fillna({"own": 0.0})
+    own = far.select(pair, (F.col("n") - DISCOUNT * F.col("tables")).alias("own"))
+    asked = rest.where("not once").select("row", "context", "word", pair).join(own, "pair", "left").drop("pair").fillna({"own": 0.0})
     rest = asked.unionByName(rest.where("once").drop("once").withColumn("own", F.lit(1 - DISCOUNT)))
-    more = state.join(rest).mapInArrow(score_rest, "row long, more_known long, more_base double, more_score double")
+    more = state.join(rest).mapInArrow(score_rest, more_shape).union(near_more)
     more = more.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("more_known", "more_base", "more_score")))
     sums = {
         "n_known": F.col("n_known") + F.coalesce("more_known", F.lit(0)),
