@@ -64,18 +64,20 @@ class VectorPacker:
     def __init__(self, limits: tuple[int, int, int]):
         self.limits = np.array(limits, np.float64)
         self.waiting: list[tuple[object, int, int, int]] = []  # example, start, length, loss-free ids at its start
+        self.tokens = 0  # of all waiting pieces
         self.sequences = 0
 
     def add(self, example, length: int, prompt: int) -> Iterator[list[tuple[object, int, int]]]:
         """Take in an example; yields the sequences that are full, as lists of (example, start, length)."""
         self.waiting.append((example, 0, length, prompt))
-        if len(self.waiting) >= POOL:
-            yield from self.fill(POOL // 2)
+        self.tokens += length
+        if len(self.waiting) >= POOL and self.tokens >= 2 * self.limits[0]:
+            yield from self.fill(POOL // 2, int(self.limits[0]))
 
-    def fill(self, leave: int = 0) -> Iterator[list[tuple[object, int, int]]]:
-        """Fill sequences until at most ``leave`` pieces wait."""
+    def fill(self, leave: int = 0, tokens: int = 0) -> Iterator[list[tuple[object, int, int]]]:
+        """Fill sequences until at most ``leave`` pieces or ``tokens`` tokens wait."""
         demand = np.array([self._demand(*piece[1:]) for piece in self.waiting], np.float64).reshape(-1, 3)
-        while len(self.waiting) > leave:
+        while len(self.waiting) > leave and self.tokens > tokens:
             room, sequence = self.limits.copy(), []
             while len(self.waiting) and room[0] >= 1 and room[1] >= 1:
                 fits = (demand <= room).all(axis=1)
@@ -99,6 +101,7 @@ class VectorPacker:
                     rest = (example, start + length, self.waiting[chosen][2] - length, prompt)
                     self.waiting[chosen], demand[chosen] = rest, self._demand(*rest[1:])
                 sequence.append((example, start, length))
+                self.tokens -= length
             self.sequences += 1
             yield sequence
 
@@ -111,7 +114,7 @@ def pack_documents(
     documents: DataFrame,
     vocabulary: str,
     max_tokens: int = 2048,
-    max_segments: int = 64,
+    max_segments: int | None = None,
     max_loss_tokens: int | None = None,
     end_id: int = 1,
     prompt_column: str | None = None,
@@ -123,14 +126,16 @@ def pack_documents(
     that goes before a document's own and bears no loss. Returns one row per piece:
     where it starts in its document, its length, ``ids`` (little-endian 32-bit), the
     document's length, its sequence and its offset there. A document may be cut, and
-    each of its ids lies in exactly one piece.
+    each of its ids lies in exactly one piece. ``max_segments`` and ``max_loss_tokens``
+    limit the pieces and the loss-bearing tokens of a sequence, for instruction data;
+    they can leave sequences partly empty. An empty table gives no rows.
 
     Each task packs the rows it reads, so nothing is shuffled and only the last
     sequence of a task can have room left.
     """
     with open(vocabulary, "rb") as file:
         ranks = file.read()
-    limits = (max_tokens, max_segments, max_loss_tokens or max_tokens)
+    limits = (max_tokens, max_segments or max_tokens, max_loss_tokens or max_tokens)
     columns = [F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")]
     columns.append((F.coalesce(prompt_column, F.lit("")) if prompt_column else F.lit("")).alias("prompt"))
 

@@ -79,15 +79,19 @@ def _spread_labels(linked: np.ndarray) -> np.ndarray:
         rows = lower
 
 
-def _linked(cosine: float):
-    """Mapper of two blocks to the first block's link counts and edges that connect what is linked."""
+def _linked(cosine: float, grid: ProductGrid, visits: int):
+    """Mapper of two blocks to link counts and edges that connect what is linked.
+
+    A pair counts for both ends. The end in the second block counts it itself if its own
+    search visits the other one's cell, and is told of it here if not.
+    """
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for queries, rows in zip(frame.queries, frame.rows, strict=True):
                 names, ids = (np.array([x["id"] for x in side], np.int64) for side in (queries, rows))
                 left, right = (_unit(x["vector"] for x in side) for side in (queries, rows))
-                copies = np.array([x["copies"] for x in rows], np.int64)
+                copies, query_copies = (np.array([x["copies"] for x in side], np.int64) for side in (rows, queries))
                 near = left @ right.T
                 linked = near >= cosine + 1e-9
                 a, b = np.nonzero(~linked & (near >= cosine - 1e-9))
@@ -98,7 +102,10 @@ def _linked(cosine: float):
                     row_labels, column_labels = _spread_labels(linked[np.ix_(a, b)])
                     counts = linked[a] @ copies
                     yield pd.DataFrame({"a": names[a], "b": names[a][row_labels], "links": counts})
-                    yield pd.DataFrame({"a": ids[b], "b": names[a][column_labels], "links": 0})
+                    visited = grid.traversal(right[b])[:, :visits]
+                    unseen = ~(visited[None] == grid.cells(left[a])[:, None, None]).any(axis=2)
+                    told = query_copies[a] @ (linked[np.ix_(a, b)] & unseen)
+                    yield pd.DataFrame({"a": ids[b], "b": names[a][column_labels], "links": told})
 
     return compare
 
@@ -153,8 +160,8 @@ def linked_vectors(
 
     routed = scratch.keep(distinct.mapInPandas(route, columns))
     loads = {r.cell: r["count"] for r in routed.groupBy("cell").count().collect()}
-    blocks = packed(placed, sizes, "rows", "copies").join(packed(routed, loads, "queries"), "cell")
-    found = scratch.keep(blocks.select("queries", "rows").mapInPandas(_linked(cosine), "a long, b long, links long"))
+    blocks = packed(placed, sizes, "rows", "copies").join(packed(routed, loads, "queries", "copies"), "cell")
+    found = scratch.keep(blocks.select("queries", "rows").mapInPandas(_linked(cosine, grid, visits), "a long, b long, links long"))
 
     labels = components(spark, found.select("a", "b"))
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))

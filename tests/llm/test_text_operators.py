@@ -4,6 +4,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from cardwatch.llm.language_model import score_texts
@@ -39,6 +40,27 @@ def test_every_token_is_packed_once(spark):
         assert end <= 2048
 
 
+@pytest.mark.parametrize("words", [(1, 2), (1, 29), (5, 4000)])
+def test_sequences_have_little_padding(spark, words):
+    rng = np.random.default_rng(1)
+    rows = [(i, "the " * int(rng.integers(*words))) for i in range(9000 if words[1] < 100 else 300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = pack_documents(frame, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken").toPandas()
+    filled = found.groupby("sequence_id").length.sum()
+    assert filled.max() <= 2048 and (filled < 2048).sum() <= 1
+
+
+def test_limits_of_instruction_data(spark):
+    rows = [(i, "answer " * (i % 300), "question " * (i % 70)) for i in range(800)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, prompt string").coalesce(1)
+    vocabulary = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    found = pack_documents(frame, vocabulary, max_segments=8, max_loss_tokens=1000, prompt_column="prompt").toPandas()
+    free = found.doc_tokens - found.doc_id % 300 - 1
+    found["loss"] = found.length - np.clip(free - found.start, 0, found.length)
+    sums = found.groupby("sequence_id").agg({"length": "sum", "loss": "sum", "doc_id": "count"})
+    assert sums.length.max() <= 2048 and sums.loss.max() <= 1010 and sums.doc_id.max() <= 8
+
+
 def test_long_white_space_and_names_of_special_tokens_are_encoded():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")

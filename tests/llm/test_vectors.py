@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cardwatch.llm import vector_links
 from cardwatch.llm.nearest_vectors import nearest_vectors
 from cardwatch.llm.vector_links import linked_vectors
 
@@ -76,3 +77,20 @@ def test_links_are_all_pairs_above_the_cosine(spark, frame, points):
 def test_links_without_rows(spark, frame):
     assert linked_vectors(spark, frame.limit(0)).count() == 0
     assert linked_vectors(spark, frame.where("vec_id >= 9000")).count() == 5
+
+
+def test_both_ends_count_a_link(spark, monkeypatch):
+    # pairs of vectors just above the cosine, with a search that visits too few cells for many of them
+    monkeypatch.setattr(vector_links.ProductGrid, "calibrate", lambda self, points, cosine: 3)
+    monkeypatch.setattr(vector_links, "CELL_ROWS", 16)
+    rng = np.random.default_rng(11)
+    first = rng.normal(size=(1500, 32))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside = rng.normal(size=first.shape)
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    second = 0.951 * first + np.sqrt(1 - 0.951**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(np.stack([first, second], axis=1).reshape(-1, 32))]
+    found = linked_vectors(spark, spark.createDataFrame(rows, SHAPE)).toPandas().set_index("vec_id").sort_index()
+    ends = found.n_links.to_numpy().reshape(-1, 2)
+    assert (ends[:, 0] == ends[:, 1]).all() and 100 < ends[:, 0].sum() < 1500
+    assert ((found.component_id != found.index) == ((found.n_links > 0) & (found.index % 2 == 1))).all()
