@@ -20,13 +20,17 @@ from cardwatch.sources.topic import Topic, publish_json, read_published
 TYPED_COLUMNS = ["source", "record_no", *WIRE_FIELDS, "ingest_ts"]
 
 
-def ingest_landed_deliveries(lines: DataFrame, out_dir: str, clock: Column | None = None) -> dict[str, str]:
+def ingest_landed_deliveries(
+    lines: DataFrame, out_dir: str, clock: Column | None = None, delivery: str = "landed"
+) -> dict[str, str]:
     """Type every landed record, archive the typed rows and quarantine the rest.
 
     Writes ``typed`` (Parquet), ``quarantine`` (source, record_no, raw text)
     and ``archive`` (headerless CSV of the eight wire fields, apart from any
     landing folder) below ``out_dir``; returns the paths.  Records are parsed
     once: the typed table is written first and the archive is made from it.
+    The tables hold the last ``delivery``, the archive all of them; ingesting one
+    again replaces its lines there.
     """
     # parse once: both the typed rows and the quarantine read the persisted records
     records = with_ingest_time(landed_records(lines), clock).persist()
@@ -38,7 +42,7 @@ def ingest_landed_deliveries(lines: DataFrame, out_dir: str, clock: Column | Non
     finally:
         records.unpersist()
     spark = lines.sparkSession
-    append_csv_archive(spark.read.parquet(paths["typed"]), paths["archive"])
+    append_csv_archive(spark.read.parquet(paths["typed"]), paths["archive"], delivery)
     return paths
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.operators import scored as R
 from cardwatch.plans.tables import table
@@ -39,6 +40,11 @@ def run_fraud_dashboard(spark: SparkSession, tables_dir: str, predicate: Column
     return R.fraud_dashboard(_current(spark, tables_dir), predicate)
 
 
+def run_filtered_fraud_dashboard(spark: SparkSession, tables_dir: str, predicate: str = "trx_amount > 120") -> DataFrame:
+    """All four panels over the current documents that meet one shared ``predicate``."""
+    return run_fraud_dashboard(spark, tables_dir, F.expr(predicate))
+
+
 def run_dashboard_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved (empty) shared filter applied to current documents, panel fields fetched."""
     return R.dashboard_filter(_current(spark, tables_dir))
@@ -94,14 +100,17 @@ NIGHT_COUNT_BY_CLIENT_SQL = f"""
 SELECT client_id, count(*) FILTER (WHERE on_night = 1) AS night_count FROM ({CURRENT_DOCUMENTS_SQL}) GROUP BY client_id
 """
 
-DASHBOARD_PANELS_SQL = f"""
-WITH cur AS ({CURRENT_DOCUMENTS_SQL})
+PANELS_SQL = """
 SELECT '1' AS panel, client_id AS group_id, avg(prediction) AS value FROM cur GROUP BY client_id
 UNION ALL SELECT '2', client_id, max(trx_amount) FROM cur GROUP BY client_id
 UNION ALL SELECT '3', terminal_id, avg(trx_amount) FROM cur GROUP BY terminal_id
 UNION ALL SELECT '4', client_id, CAST(count(*) FILTER (WHERE on_night = 1) AS DOUBLE) FROM cur GROUP BY client_id
 """
 
+DASHBOARD_PANELS_SQL = f"WITH cur AS ({CURRENT_DOCUMENTS_SQL}) {PANELS_SQL}"
+
+FILTERED_PANELS_SQL = f"WITH cur AS (SELECT * FROM ({CURRENT_DOCUMENTS_SQL}) WHERE trx_amount > 120) {PANELS_SQL}"
+
 PANEL_FIELDS_SQL = f"""
 SELECT trx_id, client_id, terminal_id, trx_amount, on_night, prediction FROM ({CURRENT_DOCUMENTS_SQL})
 """

@@ -3,7 +3,9 @@ record exports and plain text lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,19 +68,24 @@ def _type_of(df: DataFrame, name: str):
     return None
 
 
-def append_csv_archive(df: DataFrame, path: str) -> None:
+def append_csv_archive(df: DataFrame, path: str, delivery: str | None = None) -> None:
     """Append rows as headerless CSV lines of the eight wire fields in fixed order.
 
-    Nulls are written as empty fields.  Existing files are never overwritten,
-    so appending the same rows twice doubles every line.  Keep ``path`` apart
+    Nulls are written as empty fields.  With the name of a ``delivery`` the rows replace
+    what an earlier attempt archived under that name, so a retry doubles nothing;
+    without one, appending the same rows twice doubles every line.  Keep ``path`` apart
     from any landing folder, or archived lines would be ingested again.
     """
-    wire_projection(df).write.mode("append").option("header", False).csv(path)
+    rows = wire_projection(df).write.option("header", False)
+    if delivery is None:
+        rows.mode("append").csv(path)
+    else:
+        rows.mode("overwrite").csv(f"{path}/delivery={quote(delivery, safe='')}")
 
 
 def read_csv_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read the CSV archive back with the eight wire fields."""
-    return spark.read.option("header", False).schema(WIRE_SCHEMA).csv(path)
+    return spark.read.option("header", False).option("recursiveFileLookup", True).schema(WIRE_SCHEMA).csv(path)
 
 
 def masked_wire_projection(df: DataFrame) -> DataFrame:
@@ -103,11 +110,27 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MASKED_SCHEMA).json(path)
 
 
+def one_line(value: Column) -> Column:
+    """The value without line ends: they become ``\\n`` and ``\\r``, and a backslash is doubled."""
+    for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        value = F.replace(value, F.lit(plain), F.lit(written))
+    return value
+
+
+def original_value(line: Column) -> Column:
+    """The value that :func:`one_line` made ``line`` from."""
+    # doubled backslashes part the line, so that what is left of them can't be mistaken
+    parts = F.split(line, r"\\\\", -1)
+    ends = F.transform(parts, lambda x: F.replace(F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(ends, "\\")
+
+
 def write_text_lines(df: DataFrame, path: str, column: str = "value", mode: str = "append") -> None:
-    """Write each non-null value as one line of UTF-8 text."""
-    df.select(F.col(column).cast("string").alias("value")).where(F.col("value").isNotNull()).write.mode(mode).text(path)
+    """Write each non-null value as one line of UTF-8 text; see :func:`one_line` for line ends in it."""
+    values = df.select(one_line(F.col(column).cast("string")).alias("value"))
+    values.where(F.col("value").isNotNull()).write.mode(mode).text(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files back, one row per line."""
-    return spark.read.text(path)
+    """The values that :func:`write_text_lines` wrote, one row each."""
+    return spark.read.text(path).select(original_value(F.col("value")).alias("value"))

@@ -9,12 +9,12 @@ their raw text before scoring.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch.schemas import WIRE_FIELDS, WIRE_SCHEMA
-from cardwatch.sources.records import is_json_object
+from cardwatch.sources.records import is_json_object, json_object
 
 DECODED_FIELDS = WIRE_FIELDS + ["at_timestamp"]
 
@@ -22,17 +22,6 @@ DECODED_FIELDS = WIRE_FIELDS + ["at_timestamp"]
 _MESSAGE = T.StructType([*WIRE_SCHEMA.fields, T.StructField("@timestamp", T.StringType())])
 
 
-def _strict_object(text: Column) -> Column:
-    """The body as one JSON object, or null if it holds anything else beside it.
-
-    The parser stops at the end of an object, so the body is read as the one element of
-    an array; text after it then breaks the array or adds an element.
-    """
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", options)
-    return F.when(F.size(alone) == 1, F.from_json(text, _MESSAGE, options))
-
-
 def decode_message(messages: DataFrame, keep: list[str] | None = None, value: str = "value") -> DataFrame:
     """Decode ``value`` (string or UTF-8 bytes) into the nine-field stream record.
 
@@ -44,7 +33,7 @@ def decode_message(messages: DataFrame, keep: list[str] | None = None, value: st
     text = F.col(value).cast("string")
     # decode once into a column, then read its fields; non-objects (arrays,
     # scalars, junk) decode to all nulls
-    staged = messages.select(*keep, _strict_object(text).alias("__msg"))
+    staged = messages.select(*keep, json_object(text, _MESSAGE).alias("__msg"))
     decoded = F.col("__msg")
     return staged.select(
         *keep,

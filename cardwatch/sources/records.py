@@ -66,9 +66,32 @@ def csv_text_fields(cleaned: Column, n: int = len(WIRE_FIELDS)) -> list[Column]:
     return [F.nullif(F.get(parts, i), F.lit("")) for i in range(n)]
 
 
+#: Only standard JSON counts; the parser would also take single quotes and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of body 5b1e7c"
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is a valid JSON object (not an array, scalar or junk)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one valid JSON object and nothing else.
+
+    The parser stops where an object ends. So the text is read as the first of two elements
+    of an array, the other one being a known text: anything after the object breaks
+    the array or puts something else in that place.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", STRICT_JSON)
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (F.size(pair) == 2) & (F.get(pair, F.lit(1)) == _END), F.lit(False))
+
+
+def json_object(text: Column, schema) -> Column:
+    """The text as a record of ``schema``, or null if it isn't one valid JSON object."""
+    return F.when(is_json_object(text), F.from_json(text, schema, STRICT_JSON))
+
+
+def json_array(text: Column) -> Column:
+    """The texts of a JSON array's elements, or null if the text isn't one valid JSON array."""
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{_END}"]]')), "array<array<string>>", STRICT_JSON)
+    whole = text.rlike(r"^[ \t\r\n]*\[") & (F.size(pair) == 2) & (F.get(F.get(pair, F.lit(1)), F.lit(0)) == _END)
+    return F.when(whole, F.get(pair, F.lit(0)))
 
 
 def typed_records(df, text: str):
@@ -79,7 +102,7 @@ def typed_records(df, text: str):
     c = F.col(text)
     staged = df.select(
         "*",
-        F.when(is_json_object(c), F.from_json(c, TEXT_RECORD_SCHEMA)).alias("__obj"),
+        json_object(c, TEXT_RECORD_SCHEMA).alias("__obj"),
         F.split(clean_line(c), ",", -1).alias("__csv"),
     )
     from_json_fields = json_record_fields(F.col("__obj"), c)

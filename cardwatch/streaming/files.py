@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.schemas import WIRE_FIELDS
 from cardwatch.session import local_path, path_exists
+from cardwatch.sources.files import one_line
 from cardwatch.sources.keyed import stream_writer
 from cardwatch.sources.landed import non_blank_csv_lines
 from cardwatch.sources.records import clean_line, csv_text_fields, typed_from_text_fields
@@ -122,9 +123,10 @@ def text_lines_source(spark: SparkSession, root: str, sink: str, checkpoint: str
 def text_lines_sink(messages: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Write each non-null message value as one line of text below ``out_dir``.
 
+    :func:`cardwatch.sources.files.read_text_lines` gives the values back, also those with line ends.
     The file sink's commit log makes the output exactly-once across restarts.
     """
-    values = messages.select(F.col("value").cast("string").alias("value")).where(F.col("value").isNotNull())
+    values = messages.select(one_line(F.col("value").cast("string")).alias("value")).where(F.col("value").isNotNull())
     run(values.writeStream.format("text").option("path", out_dir).outputMode("append"), checkpoint)
 
 

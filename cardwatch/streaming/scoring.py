@@ -8,6 +8,8 @@ streamed result equals scoring the same rows as one batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +100,8 @@ def score_to_index(
     until_caught_up: bool = True,
     preview_rows: int = 0,
     summaries: str | None = None,
+    observe: Callable[[DataFrame, DataFrame, str], None] | None = None,
+    carry: list[str] | None = None,
 ):
     """Decode, quarantine, score and upsert each micro-batch of topic messages.
 
@@ -107,8 +111,11 @@ def score_to_index(
     Undecodable or incomplete messages go to ``quarantine`` with their raw value.
 
     The first ``preview_rows`` scored rows of each batch are printed, and with
-    ``summaries`` the statistics of each batch are stored below that folder.
+    ``summaries`` the statistics of each batch are stored below that folder. ``observe``
+    gets each batch's decoded rows, its scored rows with their probability, and the name
+    of a folder that a repeated batch has again; both hold the ``carry`` columns of the messages.
     """
+    carry = carry or []
     features = _feature_names(model)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -117,13 +124,15 @@ def score_to_index(
         batch = batch.persist()
         try:
             part = f"writer={stream_writer(batch)}/batch_id={batch_id}"
-            decoded = decode_message(batch, keep=[*index.order, "value"])
+            decoded = decode_message(batch, keep=[*index.order, *carry, "value"])
             flagged = with_quarantine_reason(decoded, features).persist()
             bad = flagged.where(F.col("reason").isNotNull()).select(*index.order, "value", "reason")
             bad.write.mode("overwrite").parquet(f"{quarantine}/{part}")
             good = flagged.where(F.col("reason").isNull()).drop("reason", "value")
             scored = score_decoded(good, model, keep=index.order)
             index.write_batch(scored, batch_id, stream_writer(batch))
+            if observe:
+                observe(good, score_decoded(good, model, keep=[*index.order, *carry, "probability"]), part)
             if preview_rows:
                 scored.select(*SCORED_OUTPUT).show(preview_rows, truncate=False)
             if summaries:

@@ -4,11 +4,13 @@ import pytest
 
 from cardwatch.functions.amounts import round_amount
 from cardwatch.functions.time import epoch_ms_to_datetime
+from cardwatch.plans.ingest import ingest_landed_deliveries
 from cardwatch.plans.landed_jobs import run_json_records_ingest
 from cardwatch.plans.model_jobs import run_assemble_features
 from cardwatch.plans.stream_jobs import message_stream
+from cardwatch.sources.files import read_csv_archive, read_text_lines, write_text_lines
 from cardwatch.sources.landed import json_parse, json_records_ingest, landed_records, split_typable
-from cardwatch.sources.messages import decode_message
+from cardwatch.sources.messages import decode_message, with_quarantine_reason
 from cardwatch.streaming.runner import run
 
 
@@ -39,6 +41,47 @@ def test_only_whole_objects_decode(spark, body, amount):
     assert decode_message(frame).first().TRX_AMOUNT == amount
 
 
+WHOLE = '{"TRX_ID":1,"TRX_AMOUNT":2.5}'
+BROKEN = [WHOLE + " junk", WHOLE + WHOLE, WHOLE + "," + WHOLE, "{'TRX_ID':1,'TRX_AMOUNT':2.5}", WHOLE + "],[" + WHOLE, "{", "[]", '"{"', None]
+
+
+def test_every_parser_wants_whole_json(spark):
+    frame = spark.createDataFrame(list(enumerate([WHOLE, f" {WHOLE}\n", *BROKEN])), "msg_offset long, value string")
+    good = {r.msg_offset for r in json_parse(frame).where("TRX_ID = 1").collect()}
+    assert good == {0, 1} == {r.msg_offset for r in decode_message(frame).where("TRX_ID = 1").collect()}
+    flagged = with_quarantine_reason(decode_message(frame, keep=["msg_offset", "value"]))
+    assert {r.msg_offset for r in flagged.where("reason = 'undecodable'").collect()} == set(range(2, 2 + len(BROKEN)))
+
+    arrays = [f"[{WHOLE}]", f"[{WHOLE}] junk", f"[{WHOLE}],[{WHOLE}]", f"[{WHOLE}]],[[{WHOLE}]", "[{'TRX_ID':1}]", WHOLE]
+    lines = spark.createDataFrame([("a.json", i, text) for i, text in enumerate(arrays, 1)], "source string, line_no long, line string")
+    records, broken = json_records_ingest(lines)
+    assert [r.line_no for r in records.collect()] == [1] and broken.count() == 5
+    texts = [("b.txt", 1, WHOLE + " junk"), ("c.txt", 1, WHOLE)]
+    good, bad = split_typable(landed_records(spark.createDataFrame(texts, lines.schema)))
+    assert [r.source for r in good.collect()] == ["c.txt"] and bad.count() == 1
+
+
+def test_landed_lines_are_read_once(spark, workdir):
+    rows = [("a.json", 1, f"[{WHOLE}]"), ("b.txt", 1, WHOLE), ("c.csv", 1, "3,0,1,1,4.5,0,0.0,0")]
+    spark.createDataFrame(rows, "source string, line_no long, line string").write.parquet(f"{workdir}/lines")
+    records = landed_records(spark.read.parquet(f"{workdir}/lines"), work=f"{workdir}/parsed")
+    assert {path.rsplit("/", 2)[-2] for path in records.inputFiles()} == {"parsed"} and records.count() == 3
+
+
+def test_an_archived_delivery_replaces_its_first_attempt(spark, workdir):
+    rows = [("c.csv", 1, "3,0,1,1,4.5,0,0.0,0"), ("c.csv", 2, "4,0,1,1,4.5,0,0.0,0")]
+    lines = spark.createDataFrame(rows, "source string, line_no long, line string")
+    for delivery, part in (("night 1/2", lines.limit(1)), ("night 1/2", lines.where("line_no = 1")), ("night 2", lines)):
+        paths = ingest_landed_deliveries(part, workdir, delivery=delivery)
+    assert sorted(r.TRX_ID for r in read_csv_archive(spark, paths["archive"]).collect()) == [3, 3, 4]
+
+
+def test_values_with_line_ends_stay_whole(spark, workdir):
+    values = ["a\nb", "a\\nb", "\\\n\\\\r\r\n", "", "\\", "plain", None]
+    write_text_lines(spark.createDataFrame([(v,) for v in values], "value string"), f"{workdir}/lines")
+    assert sorted(r.value for r in read_text_lines(spark, f"{workdir}/lines").collect()) == sorted(values[:-1])
+
+
 def test_no_landed_record_is_lost(spark):
     rows = [
         ("a.json", 1, '\t[{"TRX_ID":1,"TRX_AMOUNT":2.5}, 7, null, {"TRX_ID":2,"TRX_AMOUNT":3}]'),
