@@ -28,20 +28,22 @@ from cardwatch.llm.scratch import Scratch
 from cardwatch.llm.words import cut_words, mix, text_blocks
 
 #: Frequent words and pairs that every task holds; others are joined, with the same result.
-COMMON_WORDS = 1 << 19
-COMMON_PAIRS = 1 << 20
-_SLOTS = 1 << 22
-_FLUSH_WORDS = 2_000_000
+COMMON_WORDS = 1 << 18
+COMMON_PAIRS = 1 << 19
+_SLOTS = 1 << 21
+_FLUSH_WORDS = 1_500_000
 
 DISCOUNT, STRENGTH = 0.7, 5.0
 #: Rounds after which the parent is seated anew, and seatings of the last one that are averaged.
 ROUNDS, SAMPLES = 2, 4
 #: Bits that mark pairs seen more than once, by hash. A full table only means more lookups.
-OFTEN_BITS = 1 << 27
+OFTEN_BITS = 1 << 26
 
 TRAINED = "__trained"
 #: Text whose pairs make one bucket, on average.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
+#: Bytes that a task hands over at once; rows of packed arrays are large.
+BATCH_BYTES = 8 << 20
 _PACKED = "bucket int, keys binary, counts binary"
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -392,7 +394,7 @@ def score_texts(
     ``trained_column`` may name a boolean that tells which rows are in ``training``, too:
     their pairs are known to be there, which saves most lookups.
     """
-    scratch = Scratch(spark, "language-model")
+    scratch = Scratch(spark, "language-model", BATCH_BYTES)
     counted = training.select("text").mapInArrow(_count_words, "word long, n long")
     frequent = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(common_words).toArrow()
     numbers = Common(frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy())
@@ -423,7 +425,7 @@ def score_texts(
                 words = shared.value.number(tokens)
                 found.append((_before(words, first, end), words))
                 waiting += len(words)
-                if waiting > 2 * _FLUSH_WORDS:
+                if waiting > _FLUSH_WORDS:
                     yield from merged()
                     waiting = 0
         if found:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwatch.session import fresh_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Scratch:
@@ -17,20 +18,27 @@ class Scratch:
     written, so the disk holds one step's shuffle at a time.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
+    def __init__(self, spark: SparkSession, label: str, batch_bytes: int | None = None):
+        """``batch_bytes`` limits the Arrow batches that Python functions of the steps get."""
         self.spark = spark
+        self._settings = {_SHUFFLE_CLEANUP: "true"} | ({_BATCH_BYTES: str(batch_bytes)} if batch_bytes else {})
         self.folder = fresh_folder(spark, label)
         self._tables: list[tuple[DataFrame, str]] = []
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Write ``frame`` and return it as read from the shared folder."""
         path = f"{self.folder}/{len(self._tables):03d}"
-        before = self.spark.conf.get(_SHUFFLE_CLEANUP, "false")
-        self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        before = {name: self.spark.conf.get(name, None) for name in self._settings}
         try:
+            for name, value in self._settings.items():
+                self.spark.conf.set(name, value)
             frame.write.parquet(path)
         finally:
-            self.spark.conf.set(_SHUFFLE_CLEANUP, before or "false")
+            for name, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(name)
+                else:
+                    self.spark.conf.set(name, value)
         kept = self.spark.read.schema(frame.schema).parquet(path)
         self._tables.append((kept, path))
         return kept
