@@ -295,9 +295,9 @@ def _known(batch: pa.RecordBatch, held: tuple[np.ndarray, float, float]) -> tupl
 def fit(
     scratch: Scratch, near: DataFrame, far: DataFrame, numbers: Broadcast, held: int
 ) -> tuple[DataFrame, DataFrame, Restaurants, int]:
-    """Mean tables of all pairs, the restaurants they give, and the number of known words.
+    """Mean tables of pairs, the restaurants they give, and the number of known words.
 
-    ``near`` has packed pairs of frequent words, ``far`` rows ``context, word, n`` of others.
+    The second table leaves out pairs seen once. ``near`` has packed pairs of frequent words, ``far`` rows ``context, word, n`` of others.
     Each round seats the customers of all restaurants anew, given the parent's
     probabilities, and then those of the parent, whose customers are the tables below. The
     last round seats them several times. A pair seen once always has one table, so only
@@ -352,8 +352,8 @@ def fit(
         words = scratch.keep(_seat_words(words.join(moved, "word", "left"), numbers, state.base, number))
         scratch.drop(before)
         state.shared.destroy()
-    once = far.where("n = 1").withColumn("tables", F.lit(1.0))
-    return seated_near, seated_far.union(once), Restaurants(words, dishes, held), dishes - 1
+    scratch.drop(near)
+    return seated_near, seated_far, Restaurants(words, dishes, held), dishes - 1
 
 
 def _seat_words(words: DataFrame, numbers: Broadcast, base: float, number: int) -> DataFrame:
@@ -436,7 +436,7 @@ def score_texts(
     near = scratch.keep(packs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_merge_packs, _PACKED))
     far = scratch.keep(counted.where("bucket is null").groupBy("context", "word").agg(F.sum("n").alias("n")))
     scratch.drop(counted)
-    near, far, state, known = fit(scratch, near, far, shared, common_words)
+    near, often_far, state, known = fit(scratch, near, far, shared, common_words)
     train_tokens = int(state.words.agg(F.coalesce(F.sum("n"), F.lit(0.0))).first()[0])
     norm = float(np.log10(train_tokens + known + 1))
 
@@ -476,7 +476,7 @@ def score_texts(
             found = _pair_hashes(batch.column("context").to_numpy(), batch.column("word").to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["pair"])
 
-    repeated = near.mapInArrow(hash_near, "pair long").union(far.where("n > 1").select("context", "word").mapInArrow(hash_far, "pair long"))
+    repeated = near.mapInArrow(hash_near, "pair long").union(often_far.select("context", "word").mapInArrow(hash_far, "pair long"))
     repeated = spark.sparkContext.broadcast(bit_table(repeated, OFTEN_BITS))
     held = state.shared
 
@@ -578,19 +578,6 @@ def score_texts(
                 nothing = np.zeros(len(rows))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (rows, nothing.astype(np.int64), nothing, sums)], names=more_names)
 
-    def score_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word_n, parent, context_n, mass = _known(batch, held.value)
-            word, own = batch.column("word").to_numpy(), batch.column("own").to_numpy()
-            rare = (word < 0) | (word >= common_words)
-            columns = [
-                batch.column("row"),
-                pa.array((rare & (word_n > 0)).astype(np.int64)),
-                pa.array(np.where(rare, np.log10(word_n + 1), 0)),
-                pa.array(np.log10((own + mass * parent) / (STRENGTH + context_n))),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=more_names)
-
     more_names = ["row", "more_known", "more_base", "more_score"]
     more_shape = "row long, more_known long, more_base double, more_score double"
     questions = scored.select("row", "asked").mapInArrow(ask, _PACKED).withColumn("tables", F.lit(None).cast("binary"))
@@ -599,14 +586,32 @@ def score_texts(
     near_more = scratch.keep(met.mapInArrow(look_up, more_shape))
     scratch.drop(near)
 
+    # pairs with a rare word: first what their own customers add, then the parent's part, then the context's
     pairs_left = F.arrays_zip(F.col("contexts").alias("context"), F.col("words").alias("word"), F.col("once").alias("once"))
     rest = scored.select("row", F.inline(pairs_left)).toDF("row", "context", "word", "once")
     # one key of 64 bits is sorted much faster than two
     pair = F.xxhash64("context", "word").alias("pair")
-    own = far.select(pair, (F.col("n") - DISCOUNT * F.col("tables")).alias("own"))
+    once = far.where("n = 1").select(pair, F.lit(1 - DISCOUNT).alias("own"))
+    own = often_far.select(pair, (F.col("n") - DISCOUNT * F.col("tables")).alias("own")).union(once)
     asked = rest.where("not once").select("row", "context", "word", pair).join(own, "pair", "left").drop("pair").fillna({"own": 0.0})
+    asked = scratch.keep(asked)
+    scratch.drop(far)
+    scratch.drop(often_far)
     rest = asked.unionByName(rest.where("once").drop("once").withColumn("own", F.lit(1 - DISCOUNT)))
-    more = state.join(rest).mapInArrow(score_rest, more_shape).union(near_more)
+    _, base, total = held.value
+    parent = (F.col("sent") - DISCOUNT * F.col("top") + base) / total
+    ranked = state.words.select("word", F.when(~F.col("word").between(0, common_words - 1), F.col("n")).alias("rare_n"), parent.alias("parent"))
+    rest = rest.join(ranked, "word", "left").drop("word").fillna({"parent": base / total})
+    parented = scratch.keep(rest)
+    scratch.drop(asked)
+    mass = state.words.select(F.col("word").alias("context"), F.col("n").alias("context_n"), (STRENGTH + DISCOUNT * F.col("seated")).alias("mass"))
+    met = parented.join(mass, "context", "left").fillna({"context_n": 0.0, "mass": STRENGTH})
+    more = met.select(
+        "row",
+        F.col("rare_n").isNotNull().cast("long").alias("more_known"),
+        F.log10(F.coalesce("rare_n", F.lit(0.0)) + 1).alias("more_base"),
+        F.log10((F.col("own") + F.col("mass") * F.col("parent")) / (STRENGTH + F.col("context_n"))).alias("more_score"),
+    ).union(near_more)
     more = more.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("more_known", "more_base", "more_score")))
     sums = {
         "n_known": F.col("n_known") + F.coalesce("more_known", F.lit(0)),
