@@ -14,6 +14,7 @@ are most of all pairs, travel as packed arrays.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -31,7 +32,7 @@ from cardwatch.llm.words import cut_words, mix, text_blocks
 COMMON_WORDS = 1 << 18
 COMMON_PAIRS = 1 << 19
 _SLOTS = 1 << 21
-_FLUSH_WORDS = 1_500_000
+_FLUSH_WORDS = 1_000_000
 
 DISCOUNT, STRENGTH = 0.7, 5.0
 #: Rounds after which the parent is seated anew, and seatings of the last one that are averaged.
@@ -229,12 +230,17 @@ class Tally:
         yield pa.RecordBatch.from_arrays([pa.array(words), *map(pa.array, values)], names=["word", *self.names])
 
 
-def _tallied(near: DataFrame, far: DataFrame, held: int, names: list[str], add: Callable[..., None]) -> DataFrame:
-    """Sum by word what ``add`` tells of arrays of pairs: context, word, count and, if there, tables."""
+def _tallied(
+    near: DataFrame, far: DataFrame, held: int, names: list[str], add: Callable[..., None], first: tuple[Callable, Callable] = (iter, iter)
+) -> DataFrame:
+    """Sum by word what ``add`` tells of arrays of pairs: context, word, count and, if there, tables.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``first`` has a function that near and far batches go through before, in the same Python process.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch], before: Callable) -> Iterator[pa.RecordBatch]:
         tally = Tally(held, names)
-        for batch in batches:
+        for batch in before(batches):
             if "keys" in batch.schema.names:
                 columns = [_unpacked(batch.column("keys"), np.uint64), _unpacked(batch.column("counts"), np.int64)]
                 if "tables" in batch.schema.names:
@@ -247,7 +253,8 @@ def _tallied(near: DataFrame, far: DataFrame, held: int, names: list[str], add:
         yield from tally.batches(last=True)
 
     shape = ", ".join(["word long", *(f"{name} double" for name in names)])
-    sums = near.mapInArrow(run, shape).union(far.mapInArrow(run, shape))
+    near, far = (rows.mapInArrow(partial(run, before=before), shape) for rows, before in zip((near, far), first, strict=True))
+    sums = near.union(far)
     return sums.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
 
 
@@ -343,11 +350,13 @@ def fit(
                 tables = mean_tables(context, word, n, mass * parent)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (context, word, n, tables)], names=["context", "word", "n", "tables"])
 
-        seated_near = near.mapInArrow(seat_near, f"{_PACKED}, tables binary")
-        seated_far = state.join(often).mapInArrow(seat_far, "context long, word long, n long, tables double")
+        sums = ["more_sent", "more_seated"]
         if last:
-            seated_near, seated_far = scratch.keep(seated_near), scratch.keep(seated_far)
-        moved = _tallied(seated_near, seated_far, held, ["more_sent", "more_seated"], move)
+            seated_near = scratch.keep(near.mapInArrow(seat_near, f"{_PACKED}, tables binary"))
+            seated_far = scratch.keep(state.join(often).mapInArrow(seat_far, "context long, word long, n long, tables double"))
+            moved = _tallied(seated_near, seated_far, held, sums, move)
+        else:
+            moved = _tallied(near, state.join(often), held, sums, move, (seat_near, seat_far))
         before = words
         words = scratch.keep(_seat_words(words.join(moved, "word", "left"), numbers, state.base, number))
         scratch.drop(before)
