@@ -181,8 +181,8 @@ def _unpacked(blobs: pa.Array, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(blob.as_buffer(), kind) for blob in blobs]
 
 
-def _merge_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by bucket, one for each bucket, with the counts of equal keys summed."""
+def _merge_packs(batches: Iterator[pa.RecordBatch], kind: type = np.int64) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by bucket, one for each bucket, with the counts (of type ``kind``) of equal keys summed."""
     last, waiting = None, []
 
     def merged() -> pa.RecordBatch:
@@ -194,7 +194,7 @@ def _merge_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array([last], pa.int32()), *(pa.array([b], pa.binary()) for b in blobs)], names=["bucket", "keys", "counts"])
 
     for batch in batches:
-        for row in zip(batch.column("bucket").to_pylist(), _unpacked(batch.column("keys"), np.uint64), _unpacked(batch.column("counts"), np.int64), strict=True):
+        for row in zip(batch.column("bucket").to_pylist(), _unpacked(batch.column("keys"), np.uint64), _unpacked(batch.column("counts"), kind), strict=True):
             if row[0] != last and waiting:
                 yield merged()
                 waiting = []
@@ -569,7 +569,13 @@ def score_texts(
         table, base, total = held.value
         parent, mass = _probabilities(*table[1:], base, total)
         known, own = np.zeros(1, np.uint64), np.zeros(1)  # no key is 0 twice, and an own part of 0 adds nothing
-        bucket = None
+        bucket, waiting, size = None, [], 0
+
+        def packs() -> pa.RecordBatch:
+            rows, sums = (np.concatenate(part) for part in zip(*waiting, strict=True))
+            rows, place = np.unique(rows, return_inverse=True)
+            return _packed(buckets, rows.view(np.uint64), np.bincount(place, sums))
+
         for batch in batches:
             for i in range(len(batch)):
                 keys, values = (np.frombuffer(batch.column(c)[i].as_buffer(), kind) for c, kind in (("keys", np.uint64), ("counts", np.int64)))
@@ -583,17 +589,29 @@ def score_texts(
                 context, word = _pair(keys)
                 share = np.where(known[place] == keys, own[place], 0) + mass[context] * parent[word]
                 rows, inverse = np.unique(values, return_inverse=True)
-                sums = np.bincount(inverse, np.log10(share / (STRENGTH + table[0, context])))
-                nothing = np.zeros(len(rows))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (rows, nothing.astype(np.int64), nothing, sums)], names=more_names)
+                waiting.append((rows, np.bincount(inverse, np.log10(share / (STRENGTH + table[0, context])))))
+                size += len(rows)
+                if size > _FLUSH_WORDS:
+                    yield packs()
+                    waiting, size = [], 0
+        if size:
+            yield packs()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for merged in _merge_packs(batches, np.float64):
+            rows, sums = (_unpacked(merged.column(c), kind)[0] for c, kind in (("keys", np.int64), ("counts", np.float64)))
+            nothing = np.zeros(len(rows))
+            columns = [pa.array(c) for c in (rows, nothing.astype(np.int64), nothing, sums)]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "more_known", "more_base", "more_score"])
 
-    more_names = ["row", "more_known", "more_base", "more_score"]
-    more_shape = "row long, more_known long, more_base double, more_score double"
     questions = scored.select("row", "asked").mapInArrow(ask, _PACKED).withColumn("tables", F.lit(None).cast("binary"))
     # each bucket's pairs come before the questions about them
     met = near.union(questions).repartition("bucket").sortWithinPartitions("bucket", F.col("tables").isNull())
-    near_more = scratch.keep(met.mapInArrow(look_up, more_shape))
+    # a text has pairs in most buckets; its sums travel packed, too, and become one row
+    near_more = scratch.keep(met.mapInArrow(look_up, _PACKED))
     scratch.drop(near)
+    near_more = near_more.repartition("bucket").sortWithinPartitions("bucket")
+    near_more = near_more.mapInArrow(add_up, "row long, more_known long, more_base double, more_score double")
 
     # pairs with a rare word: first what their own customers add, then the parent's part, then the context's
     pairs_left = F.arrays_zip(F.col("contexts").alias("context"), F.col("words").alias("word"), F.col("once").alias("once"))
