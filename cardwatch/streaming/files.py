@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.schemas import WIRE_FIELDS
@@ -54,22 +54,43 @@ def line_stream(spark: SparkSession, root: str, glob: str | None = None, max_fil
     return raw.select(_relative_source(root).alias("source"), "value")
 
 
-def numbered_line_stream(spark: SparkSession, root: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Stream of ``(source, line_no, line)`` with 1-based line numbers.
-
-    Line numbers need the file's order, so each file is read whole and split;
-    use it for delivery-sized files.
-    """
-    reader = spark.readStream.option("recursiveFileLookup", True)
+def placed_line_stream(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Stream of lines with the part of the file they come from, for :func:`numbered_lines`."""
+    reader = spark.readStream.option("recursiveFileLookup", True).option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    raw = reader.text(root, wholetext=True)
-    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    return raw.select(
-        _relative_source(root).alias("source"), F.posexplode(F.split(body, r"\r?\n", -1)).alias("__pos", "line")
-    ).select("source", (F.col("__pos") + 1).cast("long").alias("line_no"), "line")
+    return reader.text(root).select(
+        _relative_source(root).alias("source"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.col("_metadata.file_size").alias("size"),
+        "value",
+    )
+
+
+def numbered_lines(batch: DataFrame) -> DataFrame:
+    """Turn a micro-batch of :func:`placed_line_stream` into ``(source, line_no, line)``, numbered from 1.
+
+    Spark splits large files. Lines are numbered within each part, and the lines of
+    earlier parts are added from a small table with one row per part. ``\\r\\n`` ends a line
+    like ``\\n``. The line reader drops a byte-order mark at the start of a file; it is put
+    back where the file is longer than its lines.
+    """
+    placed = batch.withColumn("__row", F.monotonically_increasing_id())
+    parts = placed.groupBy("source", "part").agg(
+        F.min("__row").alias("__first"),
+        F.count("*").alias("__lines"),
+        F.sum(F.octet_length("value") + 1).alias("__bytes"),
+        F.first("size").alias("__size"),
+    )
+    of_file = Window.partitionBy("source")
+    before = F.sum("__lines").over(of_file.orderBy("part")) - F.col("__lines")
+    # the last line may lack its end, which makes up for one byte of the mark
+    marked = F.col("__size") - F.sum("__bytes").over(of_file) >= 2
+    parts = parts.select("source", "part", (before - F.col("__first") + 1).alias("__shift"), marked.alias("__marked"))
+    line_no = F.col("__row") + F.col("__shift")
+    line = F.regexp_replace("value", r"\r\z", "")
+    line = F.when(F.col("__marked") & (line_no == 1), F.concat(F.lit("\ufeff"), line)).otherwise(line)
+    return placed.join(parts, ["source", "part"]).select("source", line_no.alias("line_no"), line.alias("line"))
 
 
 def csv_file_stream(
@@ -110,14 +131,15 @@ def _read_log(spark: SparkSession, path: str, cols: list[str], schema: str = "so
 
 
 def text_lines_source(spark: SparkSession, root: str, sink: str, checkpoint: str) -> DataFrame:
-    """Turn every line of the text files below ``root`` into a message ``value``.
+    """Turn every line of the text files below ``root`` into a message ``value``, unchanged."""
+    ensure_apart(root, sink, checkpoint)
 
-    Files are read whole and split, because the line reader drops a byte-order
-    mark at the start of a file and the lines must pass through unchanged.
-    """
-    lines = numbered_line_stream(spark, root).select(F.col("line").alias("value"))
-    run(lines.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.schema(lines.schema).parquet(sink)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = numbered_lines(batch).select(F.col("line").alias("value"))
+        lines.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    run(placed_line_stream(spark, root).writeStream.foreachBatch(write), checkpoint)
+    return _read_log(spark, sink, ["value"], "value string")
 
 
 def text_lines_sink(messages: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -164,12 +186,12 @@ def csv_landing_to_topic(
     published again).
     """
     ensure_apart(root, out_dir, checkpoint, *([topic.folder] if topic.folder else []))
-    lines = numbered_line_stream(spark, root, "*.csv")
+    lines = placed_line_stream(spark, root, "*.csv")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch = batch.persist()
+        batch = numbered_lines(batch).persist()
         try:
             batch.groupBy("source").agg(F.count(F.lit(1)).alias("n_lines")).write.mode("overwrite").parquet(
                 f"{out_dir}/completed/batch_id={batch_id}"

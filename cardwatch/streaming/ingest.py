@@ -20,7 +20,7 @@ from cardwatch.sources.files import wire_projection
 from cardwatch.sources.keyed import stream_writer
 from cardwatch.sources.landed import landed_records, split_typable
 from cardwatch.sources.topic import Topic, to_messages, publish
-from cardwatch.streaming.files import ensure_apart, numbered_line_stream
+from cardwatch.streaming.files import ensure_apart, numbered_lines, placed_line_stream
 from cardwatch.streaming.runner import run
 
 TYPED_COLUMNS = ["source", "record_no", *WIRE_FIELDS, "ingest_ts"]
@@ -44,12 +44,12 @@ def ingest_stream(
     batch on standard output.
     """
     ensure_apart(root, out_dir, checkpoint, *([topic.folder] if topic.folder else []))
-    lines = numbered_line_stream(spark, root)
+    lines = placed_line_stream(spark, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        records = with_ingest_time(landed_records(batch), clock).persist()
+        records = with_ingest_time(landed_records(numbered_lines(batch)), clock).persist()
         try:
             typed, bad = split_typable(records)
             typed = typed.select(*TYPED_COLUMNS)

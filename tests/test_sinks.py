@@ -78,3 +78,14 @@ def test_jdbc_creates_and_appends(spark):
     jdbc.append_jdbc(df, url, table, props)
     back = jdbc.read_jdbc(spark, url, table, props).collect()
     assert sorted((r[0], r[1]) for r in back) == [(1, "a"), (1, "a"), (2, None), (2, None)]
+
+
+def test_jdbc_reads_by_ranges(spark):
+    url = "jdbc:derby:memory:cardwatch_tests;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    table = f"T_{uuid.uuid4().hex[:8].upper()}"
+    rows = [(i % 40, str(i)) for i in range(100)] + [(None, "none")]
+    jdbc.append_jdbc(spark.createDataFrame(rows, "msg_offset long, value string"), url, table, props)
+    back = jdbc.read_jdbc(spark, url, table, props, split_by="msg_offset", parts=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)

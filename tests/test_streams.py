@@ -55,6 +55,36 @@ def test_text_lines_round_trip(spark, workdir):
     assert sorted(r.value for r in got.collect()) == ["", "a", "a", "b"]
 
 
+def test_lines_of_split_files_keep_their_numbers(spark, workdir):
+    # made-up lines; the first file is cut into many parts
+    files = {
+        "a/long.txt": ["\ufefffirst", *(f"line {i} " + "x" * (i % 90) for i in range(3000)), ""],
+        "b+c.txt": ["one\r", "", "three"],
+        "d.txt": ["\ufeffonly"],
+    }
+    for name, lines in files.items():
+        land(f"{workdir}/landing", name, lines)
+    with open(f"{workdir}/landing/d.txt", "r+b") as file:
+        file.seek(-1, os.SEEK_END)
+        file.truncate()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        seen = []
+
+        def write(batch, batch_id):
+            seen.append(batch.select("source", "part").distinct().count())
+            SF.numbered_lines(batch).write.parquet(f"{workdir}/numbered/{batch_id}")
+
+        run(SF.placed_line_stream(spark, f"{workdir}/landing").writeStream.foreachBatch(write), f"{workdir}/ck")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert max(seen) > 10
+    found = spark.read.parquet(f"{workdir}/numbered/0").collect()
+    expected = [(name, i, line.rstrip("\r")) for name, lines in files.items() for i, line in enumerate(lines, 1)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_csv_landing_to_topic(spark, workdir):
     landing = f"{workdir}/landing"
     land(landing, "a.csv", ["1,1000,1,2,5.5,7,0,1", "2,1000,1,2,,7,0,1", "", "1,1000,1,2,5.5,7,0,1"])
