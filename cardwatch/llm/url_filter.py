@@ -15,8 +15,8 @@ RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-DEPTH = 4
 MOST_BRANCHES = 32
+SECTION_URLS = 4
 SMOOTHING = 4.0
 
 
@@ -42,20 +42,32 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def path_templates(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Turn the segments of each host's paths into templates, level by level.
 
-    ``nodes`` has ``host``, ``segments`` and ``urls``. A place under which more than
-    ``MOST_BRANCHES`` different segments follow is variable: they become one ``*``.
+    ``nodes`` has ``host``, ``segments`` and the numbers of ``urls`` and of those ``allowed`` and
+    ``blocked``. A place under which more than ``MOST_BRANCHES`` different segments follow, with
+    fewer than ``SECTION_URLS`` urls each, is variable: they become one ``*``. A template is
+    taken further for as long as its urls, on any host, have both labels, however deep that is.
     """
-    nodes = scratch.keep(nodes.withColumn("template", F.lit("")))
-    for level in range(1, DEPTH + 1):
-        segment = F.get("segments", F.lit(level - 1))
-        nodes = nodes.withColumn("segment", segment)
-        branches = nodes.groupBy("host", "template").agg(F.approx_count_distinct("segment", 0.02).alias("branches"))
-        name = F.when(F.col("branches") > MOST_BRANCHES, F.lit("*")).otherwise(F.col("segment"))
-        step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), name))
-        nodes = nodes.join(branches, ["host", "template"]).withColumn("template", F.concat("template", step))
+    nodes, level = scratch.keep(nodes.withColumn("template", F.lit(""))), 0
+    while True:
+        nodes = nodes.withColumn("segment", F.get("segments", F.lit(level)))
+        places = nodes.groupBy("host", "template").agg(
+            F.approx_count_distinct("segment", 0.02).alias("branches"),
+            *(F.sum(name).alias(name) for name in ("urls", "allowed", "blocked")),
+        )
+        places = scratch.keep(places)
+        mixed = places.groupBy("template").agg(*(F.sum(name).alias(name) for name in ("branches", "allowed", "blocked")))
+        mixed = mixed.where("branches > 0 and allowed > 0 and blocked > 0").select("template")
+        if mixed.isEmpty():
+            return nodes.drop("segment")
+        variable = (F.col("branches") > MOST_BRANCHES) & (F.col("branches") * SECTION_URLS > F.col("urls"))
+        parted = places.join(mixed, "template").select("host", "template", variable.alias("variable"))
+        name = F.when(F.col("variable"), F.lit("*")).otherwise(F.col("segment"))
+        # null where the place isn't taken further or the path ends
+        step = F.when(F.col("variable").isNotNull(), F.concat(F.lit("/"), name))
+        step = F.when(F.col("segment").isNotNull(), step)
+        nodes = nodes.join(parted, ["host", "template"], "left").withColumn("template", F.concat("template", F.coalesce(step, F.lit(""))))
         # each level reads the one before twice, so it is stored
-        nodes = scratch.keep(nodes.drop("branches", "segment"))
-    return nodes
+        nodes, level = scratch.keep(nodes.drop("variable", "segment")), level + 1
 
 
 def template_verdicts(nodes: DataFrame) -> DataFrame:
@@ -105,10 +117,12 @@ def judge_urls(
     split = split.withColumn("ruled", table[F.col("rule")])
     # a segment with a digit is variable wherever it stands
     named = F.filter(F.split("path", "/"), lambda x: x != "")
-    segments = F.slice(F.transform(named, lambda x: F.when(x.rlike("[0-9]"), "*").otherwise(x)), 1, DEPTH)
+    segments = F.transform(named, lambda x: F.when(x.rlike("[0-9]"), "*").otherwise(x))
     split = split.withColumn("segments", segments)
     nodes = split.groupBy("host", "segments").agg(
-        F.count_if(F.col("ruled") == "allow").alias("allowed"), F.count_if(F.col("ruled") == "block").alias("blocked")
+        F.count("*").alias("urls"),
+        F.count_if(F.col("ruled") == "allow").alias("allowed"),
+        F.count_if(F.col("ruled") == "block").alias("blocked"),
     )
     scratch = Scratch(pages.sparkSession, "url-filter")
     nodes = path_templates(nodes, scratch)
