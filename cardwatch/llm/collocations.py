@@ -1,8 +1,9 @@
 """Phrases whose words occur together more often than their parts suggest.
 
-The texts are mined in shards. A phrase that is frequent in all texts is frequent in at
-least one shard, measured by that shard's share of the text, so each shard is mined alone
-and the phrases it finds are candidates. A second pass counts every candidate in all texts.
+A phrase is frequent only if its parts are. So phrases are counted by their hashes, one
+length after another, and only where all shorter parts are frequent. Every pass shuffles
+at most one small entry for each word of the texts, however many phrases turn out frequent.
+A last pass counts the phrases themselves, for those whose hashes are frequent.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from cardwatch.llm.words import cut_words, mix, spans, text_blocks
 
 #: Bytes at which a text falls into pieces; no phrase goes beyond its piece.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
-#: A task mines shards of this many words up to twice as many. Larger shards have a higher local support.
-SHARD_WORDS = 3_000_000
-#: Text that is counted at once in the second pass.
+#: Occurrences of phrases that a task tallies at once.
+TALLIED_PHRASES = 6_000_000
+#: Hashes of 32 bits are summed in slices that agree in all but these last bits.
+SLICE_BITS = 22
+#: Text that is counted at once in the last pass.
 COUNT_BYTES = 6 << 20
-#: Bits of the table that holds candidates. A full table only lets more phrases be counted.
+#: Bits of the table that holds frequent phrases. A full table only lets more phrases be counted.
 FILTER_BITS = 1 << 26
 
 _ENDS = np.zeros(256, dtype=bool)
@@ -71,54 +74,78 @@ class _Growing:
         self.values = values[more] * self.words.dtype.type(_ODD) + self.words[self.places + self.length - 1]
 
 
-def mine(hashes: np.ndarray, left: np.ndarray, least: int, longest: int) -> Iterator[np.ndarray]:
-    """Hashes of all phrases of up to ``longest`` words that occur at least ``least`` times."""
-    phrases = _Growing(hashes, left)
-    for length in range(1, longest + 1):
-        values = np.sort(phrases.values)
-        if not len(values):
-            return
-        first = np.flatnonzero(values[1:] != values[:-1]).astype(np.int32) + 1
-        first = np.concatenate([[0], first, [len(values)]], dtype=np.int32)
-        frequent = values[first[:-1][np.diff(first) >= least]]
-        del values, first
-        yield frequent
-        if length < longest:
-            slots = np.zeros(1 << 23, bool)
-            last = frequent.dtype.type(len(slots) - 1)
-            slots[frequent & last] = True
-            phrases.grow(slots[phrases.values & last])
-
-
-def _candidates(texts: DataFrame, min_count: int, longest: int) -> np.ndarray:
-    """A bit table with the hashes of phrases that are frequent in some shard."""
-    total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+def _tallies(values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often each hash of 32 bits occurs, in one row for each slice of the hashes."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+    counts, values = np.diff(first, append=len(values)).astype(np.int32), values[first]
+    numbers, starts = np.unique(values >> SLICE_BITS, return_index=True)
+    values &= (1 << SLICE_BITS) - 1
+    ranges = list(zip(starts, [*starts[1:], len(values)], strict=True))
+    columns = [pa.array([part[low:high].tobytes() for low, high in ranges], pa.binary()) for part in (values, counts)]
+    yield pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int32)), *columns], names=["slice", "hashes", "counts"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, words, sizes = [], 0, []
 
-        def shard(blocks: int) -> Iterator[pa.RecordBatch]:
-            # of counts below their shard's share of min_count, the sum is below min_count
-            least = max(1, -(-min_count * sum(sizes[:blocks]) // total))
-            hashes, left = (np.concatenate(part) for part in zip(*waiting[:blocks], strict=True))
-            del waiting[:blocks], sizes[:blocks]
-            for found in mine(hashes, left, least, longest):
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], names=["phrase"])
+def _added(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Different hashes in order, and the sums of their counts."""
+    hashes, counts = (np.concatenate(part) for part in zip(*tallies, strict=True))
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+    return hashes[first], np.add.reduceat(counts[order], first, dtype=np.int64)
 
-        for batch in batches:
-            for low, high, data, offsets in text_blocks(batch.column("text")):
-                _, _, hashes, left = _cut(data, offsets, batch.column("lang").slice(low, high - low))
-                waiting.append((hashes.astype(np.uint32), np.minimum(left, longest).astype(np.uint8)))
-                sizes.append(len(data))
-                words += len(hashes)
-                if words >= 2 * SHARD_WORDS:
-                    # half stays, so that the last shard isn't a small one, whose support would be low
-                    yield from shard(max(1, len(waiting) // 2))
-                    words = sum(len(hashes) for hashes, _ in waiting)
-        if words:
-            yield from shard(len(waiting))
 
-    return bit_table(texts.mapInArrow(run, "phrase long"), FILTER_BITS)
+def _frequent(scratch: Scratch, texts: DataFrame, min_count: int, longest: int) -> np.ndarray:
+    """A bit table with the hashes of all phrases that occur at least ``min_count`` times."""
+    table = np.zeros(FILTER_BITS // 64, np.uint64)
+
+    for length in range(1, longest + 1):
+        shared = scratch.spark.sparkContext.broadcast(table)
+
+        def count(batches: Iterator[pa.RecordBatch], length=length, shared=shared) -> Iterator[pa.RecordBatch]:
+            waiting, size = [], 0
+            for batch in batches:
+                for low, high, data, offsets in text_blocks(batch.column("text")):
+                    _, _, hashes, left = _cut(data, offsets, batch.column("lang").slice(low, high - low))
+                    phrases = _Growing(hashes.astype(np.uint32), left)
+                    while phrases.length < length:
+                        phrases.grow(marked(shared.value, phrases.values))
+                    waiting.append(phrases.values)
+                    size += len(phrases.values)
+                    if size >= TALLIED_PHRASES:
+                        yield from _tallies(np.concatenate(waiting))
+                        waiting, size = [], 0
+            if size:
+                yield from _tallies(np.concatenate(waiting))
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current, waiting, size = 0, [], 0  # rows come by slice
+
+            def found() -> pa.RecordBatch:
+                hashes, counts = _added(waiting)
+                return pa.RecordBatch.from_arrays([pa.array(hashes[counts >= min_count].astype(np.int64) + (current << SLICE_BITS))], names=["phrase"])
+
+            for batch in batches:
+                for number, hashes, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                    if number != current and waiting:
+                        yield found()
+                        waiting, size = [], 0
+                    current = number
+                    waiting.append((np.frombuffer(hashes, np.uint32), np.frombuffer(counts, np.int32)))
+                    size += len(waiting[-1][0])
+                    if size > 2 << SLICE_BITS:
+                        waiting = [_added(waiting)]
+                        size = len(waiting[0][0])
+            if waiting:
+                yield found()
+
+        tallies = texts.mapInArrow(count, "slice int, hashes binary, counts binary")
+        frequent = tallies.repartition("slice").sortWithinPartitions("slice").mapInArrow(add, "phrase long")
+        more = bit_table(scratch.keep(frequent), FILTER_BITS)
+        if not more.any():
+            break
+        table = table | more
+    return table
 
 
 def _slices(plain: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -130,13 +157,13 @@ def _slices(plain: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(plain[places[kept]]))
 
 
-def phrase_counts(spark: SparkSession, texts: DataFrame, min_count: int, longest: int) -> DataFrame:
+def phrase_counts(scratch: Scratch, texts: DataFrame, min_count: int, longest: int) -> DataFrame:
     """Exact counts of all phrases with at least ``min_count`` occurrences, by language.
 
     ``texts`` has ``lang`` and ``text`` without nulls. Returns ``lang, length, phrase, n``;
     the row of length 0 has the number of all words of the language.
     """
-    shared = spark.sparkContext.broadcast(_candidates(texts, min_count, longest))
+    shared = scratch.spark.sparkContext.broadcast(_frequent(scratch, texts, min_count, longest))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
@@ -188,7 +215,7 @@ def collocations(
     """
     scratch = Scratch(spark, "collocations")
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    counts = scratch.keep(phrase_counts(spark, texts, min_count, longest))
+    counts = scratch.keep(phrase_counts(scratch, texts, min_count, longest))
     totals = counts.where("length = 0").select("lang", F.col("n").alias("total"))
     parts = counts.where("length > 0").select("lang", "phrase", "n")
     phrases = counts.where("length > 1").withColumnRenamed("n", "a")
