@@ -112,6 +112,13 @@ def test_text_models_take_odd_texts(spark):
     assert score_quality(spark, frame, labels.limit(0)).where("score < 0.3").count() == 0
 
 
+def test_every_label_counts_for_quality(spark):
+    # made up: one bad text among 60,000 labelled ones
+    rows = spark.range(60_000).selectExpr("id doc_id", "if(id = 5, '#$%& {{}} <<>>', concat('plain words ', id % 7)) text")
+    rated = score_quality(spark, rows, rows.selectExpr("doc_id", "int(doc_id != 5) quality"))
+    assert [r.doc_id for r in rated.where("score < 0.3").collect()] == [5]
+
+
 def test_pairs_of_rare_words_are_learnt(spark):
     # 3,000 made-up words, each always followed by the next
     chains = [(" ".join(f"w{(i + k) % 3000}" for k in range(30)),) for i in range(0, 3000, 10)]
