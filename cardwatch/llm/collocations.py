@@ -23,7 +23,7 @@ from cardwatch.llm.words import cut_words, mix, spans, text_blocks
 #: Bytes at which a text falls into pieces; no phrase goes beyond its piece.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Occurrences of phrases that a task tallies at once.
-TALLIED_PHRASES = 6_000_000
+SHARD_WORDS = 6_000_000
 #: Hashes of 32 bits are summed in slices that agree in all but these last bits.
 SLICE_BITS = 22
 #: Text that is counted at once in the last pass.
@@ -112,7 +112,7 @@ def _frequent(scratch: Scratch, texts: DataFrame, min_count: int, longest: int)
                         phrases.grow(marked(shared.value, phrases.values))
                     waiting.append(phrases.values)
                     size += len(phrases.values)
-                    if size >= TALLIED_PHRASES:
+                    if size >= SHARD_WORDS:
                         yield from _tallies(np.concatenate(waiting))
                         waiting, size = [], 0
             if size:

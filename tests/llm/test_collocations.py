@@ -66,6 +66,13 @@ def test_equals_counting_every_phrase(spark, rows, monkeypatch, cover, shard):
     assert sorted(map(tuple, found.collect())) == expected(rows, 12, 5, cover, 40)
 
 
+def test_only_phrases_frequent_in_all_texts_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(C, "SHARD_WORDS", 500)
+    texts = spark.range(2000).selectExpr("'en' lang", "concat('the of. a', id, ' b', id) text")
+    table = C._frequent(C.Scratch(spark, "phrases"), texts, 100, 5)
+    assert np.bitwise_count(table).sum() == 3  # the, of, the of
+
+
 def test_no_rows(spark):
     frame = spark.createDataFrame([], SHAPE)
     assert C.collocations(spark, frame).count() == 0
