@@ -87,7 +87,8 @@ class PreferenceRanking:
             if np.abs(step).max() < 1e-3:
                 break
         # as many documents lie below the limit as are bad
-        ranking.limit = float(np.mean(around_rank(labelled.mapInArrow(ranking._margins, "margin double"), count - good)))
+        under, above = around_rank(labelled.mapInArrow(ranking._margins, "margin double"), count - good)
+        ranking.limit = under + (above - under) * good / count
         return ranking
 
     def _scaled(self, features: np.ndarray) -> np.ndarray:
