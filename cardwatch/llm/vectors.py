@@ -5,6 +5,8 @@ from __future__ import annotations
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,15 @@ def shape(rows: DataFrame, *more: str) -> str:
     return ", ".join(["id long", f"vector {rows.schema['vector'].dataType.simpleString()}", *more])
 
 
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Usable vectors of one length as the rows of a matrix, in single precision only if they are stored so."""
+    lengths = pc.min_max(pc.list_value_length(vectors)).as_py()
+    if lengths["min"] != lengths["max"]:
+        raise ValueError(f"vectors have {lengths['min']} to {lengths['max']} components")
+    values = np.asarray(pc.list_flatten(vectors))
+    return values.astype(np.float32 if values.dtype == np.float32 else np.float64, copy=False).reshape(len(vectors), -1)
+
+
 def sample_matrix(rows: DataFrame, count: int, limit: int) -> np.ndarray:
     """About ``limit`` vectors at most, evenly drawn, to fit an index on."""
     drawn = rows if count <= limit else rows.where(F.pmod(F.xxhash64("id"), F.lit(count)) < limit)

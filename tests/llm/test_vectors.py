@@ -1,8 +1,10 @@
 """Vector search and vector links against exact comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cardwatch.llm import nearest_vectors as search_module
 from cardwatch.llm import vector_links
 from cardwatch.llm.nearest_vectors import nearest_vectors
 from cardwatch.llm.vector_links import linked_vectors
@@ -46,6 +48,34 @@ def test_nearest_vectors_are_found(spark, frame, points):
     assert hits >= 0.95 * 20 * len(queries)
 
 
+def test_all_clusters_give_the_exact_neighbours(spark, frame, points, monkeypatch):
+    # several groups of rows and slices of queries; most rows are in clusters that every query visits
+    monkeypatch.setattr(search_module, "GROUP_BYTES", 1 << 13)
+    monkeypatch.setattr(search_module, "TILE_ROWS", 100)
+    monkeypatch.setattr(search_module.ClusterTree, "calibrate", lambda self, points, k, recall: len(self.leaf_centres))
+    found = nearest_vectors(spark, frame, frame.where("vec_id % 20 = 0"), k=20).orderBy("query_id", "rank").toPandas()
+    exact = points.astype(np.float64)
+    for query, own in found.groupby("query_id"):
+        scores = (exact * exact[query]).sum(axis=1)
+        scores[query] = -np.inf
+        assert own.vec_id.tolist() == np.lexsort((np.arange(len(scores)), -scores))[:20].tolist()
+    assert found.query_id.unique().tolist() == list(range(0, len(points), 20))
+
+
+def test_a_query_brings_back_one_list_however_many_clusters_it_visits():
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(3000, 8)).astype(np.float32)
+    leaf = np.arange(3000) % 300
+    rows = pa.table({"id": np.arange(3000), "vector": pa.array(vectors.tolist(), pa.list_(pa.float32())), "leaf": leaf})
+    every = np.packbits(np.ones(300, bool)).tobytes()
+    asked = rows.select(["id", "vector"]).slice(0, 40).append_column("leaves", pa.array([every] * 40))
+    found = search_module.search(rows, asked, 5)
+    assert found["query_id"].to_pylist() == list(range(40))
+    scores = vectors.astype(np.float64) @ vectors[:40].T.astype(np.float64)
+    scores[np.arange(40), np.arange(40)] = -np.inf
+    assert [[x["vec_id"] for x in row] for row in found["found"].to_pylist()] == np.argsort(-scores, axis=0)[:5].T.tolist()
+
+
 def test_few_candidates(spark):
     rows = [(i, [1.0, float(i)], "x") for i in range(4)]
     frame = spark.createDataFrame(rows, SHAPE)
