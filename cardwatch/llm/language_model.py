@@ -123,12 +123,17 @@ def _before(words: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
 
 def _draw(trials: np.ndarray, chance: np.ndarray, keys: np.ndarray, step: int) -> np.ndarray:
     """Binomial numbers that depend only on ``keys`` and ``step``, not on the order of rows."""
-    first, second = ((mix(keys + np.uint64(2 * step + i)) >> np.uint64(11)) * 2.0**-53 + 2.0**-54 for i in (0, 1))
-    chance = np.minimum(chance, 1 - 1e-9)
-    mean = trials * chance
-    normal = np.sqrt(-2 * np.log(first)) * np.cos(2 * np.pi * second)
-    drawn = np.clip(np.rint(mean + normal * np.sqrt(mean * (1 - chance))), 0, trials).astype(np.int64)
-    low = np.flatnonzero(mean < 50)
+
+    def even(keys: np.ndarray, number: int) -> np.ndarray:
+        return (mix(keys + np.uint64(2 * step + number)) >> np.uint64(11)) * 2.0**-53 + 2.0**-54
+
+    first, chance = even(keys, 0), np.minimum(chance, 1 - 1e-9)
+    if trials.max(initial=0) <= 1:
+        return ((first > 1 - chance) & (trials > 0)).astype(np.int64)
+    mean, drawn = trials * chance, np.zeros(len(keys), np.int64)
+    low, high = np.flatnonzero(mean < 50), np.flatnonzero(mean >= 50)
+    normal = np.sqrt(-2 * np.log(first[high])) * np.cos(2 * np.pi * even(keys[high], 1))
+    drawn[high] = np.clip(np.rint(mean[high] + normal * np.sqrt(mean[high] * (1 - chance[high]))), 0, trials[high])
     left, trials, odds = first[low], trials[low], chance[low] / (1 - chance[low])
     term, number = (1 - chance[low]) ** trials, 0
     while len(low):
@@ -460,7 +465,8 @@ def score_texts(
         for _, n, _ in often(batches):
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(n, return_counts=True)], names=["n", "pairs"])
 
-    sizes = near.mapInArrow(count_sizes, "n long, pairs long").groupBy("n").agg(F.sum("pairs")).collect()
+    with scratch.limits():
+        sizes = near.mapInArrow(count_sizes, "n long, pairs long").groupBy("n").agg(F.sum("pairs")).collect()
     sizes = sorted(map(tuple, sizes), reverse=True)
     fitting = int(np.searchsorted(np.cumsum([c for _, c in sizes]), common_pairs, side="right"))
     least = sizes[fitting - 1][0] if fitting else train_tokens + 1
@@ -471,7 +477,9 @@ def score_texts(
             columns = [keys[top].view(np.int64), n[top], n[top] - DISCOUNT * tables[top].astype(np.float64)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "n", "own"])
 
-    top = near.mapInArrow(most_frequent, "key long, n long, own double").toArrow().sort_by([("n", "descending"), ("key", "ascending")])
+    with scratch.limits():
+        top = near.mapInArrow(most_frequent, "key long, n long, own double").toArrow()
+    top = top.sort_by([("n", "descending"), ("key", "ascending")])
     hashes = _pair_hashes(*_pair(top["key"].to_numpy().view(np.uint64)))
     shared_pairs = spark.sparkContext.broadcast(Common(hashes, top["own"].to_numpy()))
     del top, hashes
@@ -486,7 +494,8 @@ def score_texts(
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["pair"])
 
     repeated = near.mapInArrow(hash_near, "pair long").union(often_far.select("context", "word").mapInArrow(hash_far, "pair long"))
-    repeated = spark.sparkContext.broadcast(bit_table(repeated, OFTEN_BITS))
+    with scratch.limits():
+        repeated = spark.sparkContext.broadcast(bit_table(repeated, OFTEN_BITS))
     held = state.shared
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -495,10 +504,11 @@ def score_texts(
         parent, mass = _probabilities(*table[1:], base, total)
         base_logs = np.log10(table[0] + 1)
         for batch in batches:
-            parts = []
+            keep = [name for name in batch.schema.names if name not in ("text", TRAINED)]
             for low, high, data, offsets in text_blocks(batch.column("text")):
                 tokens, first = _tokens(data, offsets)
-                place, word = numbers.find(tokens), numbers.number(tokens)
+                place = numbers.find(tokens)
+                word = np.where(place >= 0, place, tokens.view(np.int64))
                 context = _before(word, first, end)
                 hashes = _pair_hashes(context, word)
                 pair = pairs.find(hashes)
@@ -528,12 +538,10 @@ def score_texts(
                     pa.ListArray.from_arrays(bounds, pa.array(word[rest])),
                     pa.ListArray.from_arrays(bounds, pa.array(once[rest])),
                 ]
-                parts.append(pa.RecordBatch.from_arrays(columns, names=names))
+                # block by block, as the answers take more room than the texts
+                others = (batch.column(name).slice(low, high - low) for name in keep)
+                yield pa.RecordBatch.from_arrays([*others, *columns], names=[*keep, *names])
                 row += high - low
-            if parts:
-                found = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
-                keep = [name for name in batch.schema.names if name not in ("text", TRAINED)]
-                yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), *found.columns], names=[*keep, *names])
 
     added = "row long, n_tokens long, n_known long, base_score double, score double"
     added += ", asked binary, contexts array<long>, words array<long>, once array<boolean>"
@@ -608,10 +616,11 @@ def score_texts(
     # each bucket's pairs come before the questions about them
     met = near.union(questions).repartition("bucket").sortWithinPartitions("bucket", F.col("tables").isNull())
     # a text has pairs in most buckets; its sums travel packed, too, and become one row
-    near_more = scratch.keep(met.mapInArrow(look_up, _PACKED))
+    answers = scratch.keep(met.mapInArrow(look_up, _PACKED))
     scratch.drop(near)
-    near_more = near_more.repartition("bucket").sortWithinPartitions("bucket")
-    near_more = near_more.mapInArrow(add_up, "row long, more_known long, more_base double, more_score double")
+    near_more = answers.repartition("bucket").sortWithinPartitions("bucket")
+    near_more = scratch.keep(near_more.mapInArrow(add_up, "row long, more_known long, more_base double, more_score double"))
+    scratch.drop(answers)
 
     # pairs with a rare word: first what their own customers add, then the parent's part, then the context's
     pairs_left = F.arrays_zip(F.col("contexts").alias("context"), F.col("words").alias("word"), F.col("once").alias("once"))

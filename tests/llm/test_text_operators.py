@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from cardwatch.llm import language_model
+from cardwatch.llm.bit_table import bit_table
 from cardwatch.llm.language_model import score_texts
 from cardwatch.llm.packing import encoder, pack_documents
 from cardwatch.llm.quality_ranker import score_quality
@@ -149,6 +151,22 @@ def test_scores_follow_their_formulas(spark):
     assert found.n_known.tolist() == [sum(counts[t] > 0 for t in own) for own in tokens]
 
 
+def test_steps_without_a_stored_table_limit_their_batches(spark, monkeypatch):
+    setting, seen = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    before = spark.conf.get(setting)
+
+    def watched(hashes, bits):
+        seen.append(spark.conf.get(setting))
+        return bit_table(hashes, bits)
+
+    monkeypatch.setattr(language_model, "bit_table", watched)
+    frame = documents(spark)
+    scored = score_texts(spark, frame, frame)
+    assert seen == [str(language_model.BATCH_BYTES)] and spark.conf.get(setting) == before
+    # what is left to run later, under the caller's settings, calls no Python
+    assert "MapInArrow" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_texts_to_score(spark):
     frame = documents(spark)
     assert score_texts(spark, frame.limit(0), frame).count() == 0
