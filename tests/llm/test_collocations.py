@@ -73,6 +73,17 @@ def test_only_phrases_frequent_in_all_texts_are_kept(spark, monkeypatch):
     assert np.bitwise_count(table).sum() == 3  # the, of, the of
 
 
+def test_counts_only_phrases_that_can_rank(spark, monkeypatch):
+    rows = [("the of the of", "en")] * 200 + [("the aa bb", "en"), ("aa bb of", "en")] * 6 + [("cc dd", "en")] * 7
+    counted, count = [], C.phrase_counts
+    monkeypatch.setattr(C, "phrase_counts", lambda *given, **named: counted.append(count(*given, **named)) or counted[-1])
+    frame = spark.createDataFrame([(i, t, g, "", 0) for i, (t, g) in enumerate(rows)], SHAPE)
+    found = C.collocations(spark, frame, min_count=5, most=2)
+    assert sorted(map(tuple, found.collect())) == expected(rows, 5, 5, 100, 2)
+    phrases = {row.phrase for part in counted for row in part.where("length > 0").collect()}
+    assert phrases == {"aa", "bb", "aa bb", "the aa bb", "aa bb of", "cc", "dd", "cc dd"}
+
+
 def test_no_rows(spark):
     frame = spark.createDataFrame([], SHAPE)
     assert C.collocations(spark, frame).count() == 0
